@@ -90,7 +90,10 @@ def histogram(df: DataFrame, value: str, edges: Column | None = None) -> DataFra
     """
     per_value = df.where(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
     if edges is None:
-        edges = per_value.agg(default_edges(F.min(value), F.max(value)).alias("e")).scalar()
+        # About ten edges: the one small row is fetched so that the edges
+        # become a literal the per-row bin expression can use.
+        row = per_value.agg(default_edges(F.min(value), F.max(value)).alias("e")).first()
+        edges = F.array(*[F.lit(float(e)) for e in (row["e"] if row and row["e"] else [])])
     total = per_value.agg(F.sum("_n")).scalar()
     counts = per_value.groupBy(right_closed_bin(edges, F.col(value)).alias("bin")).agg(
         F.sum("_n").cast("bigint").alias("count")
@@ -126,9 +129,11 @@ def quantile_boundaries(df: DataFrame, value: str, n: int = 4) -> Column:
         F.col("id").alias("i"), F.floor(F.col("id") * (total - 1) / n).alias("_p")
     )
     picked = positions.join(ranked, positions["_p"] == ranked["_pos"] - 1).select("i", value)
-    return picked.agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("i", value))), lambda s: s.getField(value))
-    ).scalar()
+    # n + 1 values: fetched as one small row and used as a literal.
+    row = picked.agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("i", value))), lambda s: s.getField(value)).alias("q")
+    ).first()
+    return F.array(*[F.lit(v) for v in (row["q"] or [])])
 
 
 def quantile_buckets(df: DataFrame, value: str, n: int = 4) -> DataFrame:
@@ -262,9 +267,14 @@ def stack_series(
     layers = df.select(layer).distinct()
     if xs is None:
         xs = df.agg(F.array_sort(F.collect_set(x)).alias("_xs")).scalar()
-    grid = layers.select(layer, F.explode(xs).alias(x))
-    cells = grid.join(df, [grid[x] == df[x], grid[layer].eqNullSafe(df[layer])], "left").select(
-        grid[x], grid[layer], F.coalesce(df[y].cast("double"), F.lit(0.0)).alias("y")
+    grid = layers.select(F.col(layer).alias("_gl"), F.explode(xs).alias("_gx"))
+    values = df.select(F.col(x).alias("_vx"), F.col(layer).alias("_vl"), F.col(y).alias("_vy"))
+    cells = grid.join(
+        values, (grid["_gx"] == values["_vx"]) & grid["_gl"].eqNullSafe(values["_vl"]), "left"
+    ).select(
+        F.col("_gx").alias(x),
+        F.col("_gl").alias(layer),
+        F.coalesce(F.col("_vy").cast("double"), F.lit(0.0)).alias("y"),
     )
     order = Window.partitionBy(x).orderBy(F.col(layer).asc_nulls_last())
     below = order.rowsBetween(Window.unboundedPreceding, -1)

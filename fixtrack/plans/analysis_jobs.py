@@ -387,3 +387,21 @@ def approx_fix_time_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def approx_heavy_assignees(spark: SparkSession, folder: str) -> DataFrame:
     """Assignees holding at least one percent of all assigned fixed issues."""
     return approx.heavy_assignees(fixed(tables(spark, folder)))
+
+
+TIME_TO_FIX_HISTOGRAM_SQL = with_inputs(
+    f""", d AS (SELECT {DAYS_SQL} AS days FROM fixed),
+s AS (SELECT min(days) AS lo, max(days) AS hi, CAST(max(days) - min(days) AS DOUBLE) AS span FROM d),
+b AS (SELECT lo, hi, span, power(10.0, floor(log10(span / 10))) AS base FROM s),
+st AS (SELECT lo, hi, CASE WHEN 10 * base / span <= 0.15 THEN base * 10
+                           WHEN 10 * base / span <= 0.35 THEN base * 5
+                           WHEN 10 * base / span <= 0.75 THEN base * 2 ELSE base END AS step FROM b),
+edges AS (SELECT row_number() OVER (ORDER BY k) - 1 AS bin, CAST(k AS DOUBLE) * step AS e
+          FROM st, range(CAST(ceil(lo / step) AS BIGINT), CAST(floor(hi / step) AS BIGINT) + 1) r(k)),
+binned AS (SELECT least(greatest((SELECT count(*) FROM edges WHERE e < d.days) - 1, 0),
+                        (SELECT count(*) - 2 FROM edges)) AS bin FROM d)
+SELECT CAST(a.bin AS INTEGER) AS bin, a.e AS lower, b.e AS upper, count(binned.bin) AS count,
+       count(binned.bin) / (SELECT count(*) FROM d) AS probability
+FROM edges a JOIN edges b ON b.bin = a.bin + 1 LEFT JOIN binned ON binned.bin = a.bin
+GROUP BY 1, 2, 3"""
+)

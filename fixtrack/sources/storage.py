@@ -168,3 +168,78 @@ def upsert(
 def append(spark: SparkSession, df: DataFrame, folder: str) -> None:
     """Plain append: one Spark job and one commit."""
     df.write.mode("append").parquet(folder)
+
+
+class BucketedTable:
+    """A keyed Parquet table split into hash buckets of its key.
+
+    An upsert reads and rewrites only the buckets its new rows fall into:
+    the merged rows of those buckets are first written to a fresh folder
+    (which cuts the lineage to the table being replaced), then copied over
+    the touched bucket partitions with dynamic partition overwrite. Other
+    buckets are never read or written. Merging is deterministic, so an
+    upsert interrupted at any point can simply be run again.
+    """
+
+    BUCKET = "bucket"
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: T.StructType,
+        keys: Sequence[str],
+        buckets: int = 64,
+    ):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+        self.keys = list(keys)
+        self.buckets = buckets
+
+    @property
+    def columns(self) -> list[str]:
+        return [f.name for f in self.schema.fields]
+
+    def bucket_of(self) -> Column:
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
+
+    def _stored_schema(self) -> T.StructType:
+        return T.StructType(self.schema.fields + [T.StructField(self.BUCKET, T.IntegerType())])
+
+    def _marker(self) -> str:
+        return f"{self.root}/_committed"
+
+    def read_with_buckets(self) -> DataFrame:
+        if read_marker(self.spark, self._marker()) is None:
+            return self.spark.createDataFrame([], self._stored_schema())
+        return self.spark.read.schema(self._stored_schema()).parquet(self.root)
+
+    def read(self) -> DataFrame:
+        return self.read_with_buckets().select(*self.columns)
+
+    def upsert(self, new_rows: DataFrame, order: Sequence[Column], scratch: str) -> None:
+        """Merge ``new_rows`` on the keys; the first row per key in ``order`` survives.
+
+        ``scratch`` is a folder this call may create for the merged buckets.
+        """
+        new = new_rows.select(*self.columns).withColumn(self.BUCKET, self.bucket_of())
+        # At most ``buckets`` small integers: listing them lets the scan of
+        # the stored table prune every untouched bucket folder.
+        touched = [r[0] for r in new.select(self.BUCKET).distinct().collect()]
+        if not touched:
+            return
+        old = self.read_with_buckets().where(F.col(self.BUCKET).isin(touched))
+        merged = merge_latest(old.unionByName(new), [self.BUCKET, *self.keys], order)
+        merged.repartition(self.BUCKET).write.mode("overwrite").parquet(scratch)
+        staged = self.spark.read.schema(self._stored_schema()).parquet(scratch)
+        (
+            staged.repartition(self.BUCKET)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(self.BUCKET)
+            .parquet(self.root)
+        )
+        # Dynamic partition overwrite leaves no _SUCCESS file; this marker
+        # says the table holds at least one committed upsert.
+        write_marker(self.spark, self._marker(), "committed")
