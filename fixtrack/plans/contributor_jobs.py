@@ -155,6 +155,15 @@ def log_totals_by_organization(spark: SparkSession, folder: str) -> DataFrame:
     return contribution_log.log_totals_by_organization(tables(spark, folder).fix_log)
 
 
+LOG_TOTALS_BY_ORGANIZATION_SQL = """
+SELECT nullif(regexp_replace(lower(organization), '[^\\p{L}\\p{N}]', '', 'g'), '') AS org_key,
+       count(*) AS entries, count(DISTINCT key) AS distinct_keys,
+       count(DISTINCT lower(regexp_replace(full_name, '^\\s+|\\s+$', '', 'g'))) AS people,
+       min(fixed_on) AS first_fix, max(fixed_on) AS last_fix
+FROM fix_log GROUP BY 1
+"""
+
+
 def reconcile_log_with_tracker(spark: SparkSession, folder: str) -> DataFrame:
     """Log people matched to contributors by display name, with both fix counts."""
     t = tables(spark, folder)

@@ -100,6 +100,37 @@ def serialize_rows(spark: SparkSession, folder: str, since: datetime.date = DEFA
     return serialize_facts(issues.accepted_facts(raw, since))
 
 
+def _escaped_sql(c: str) -> str:
+    return (
+        f"coalesce(replace(replace(replace(replace(CAST({c} AS VARCHAR), '\\', '\\\\'), chr(9), '\\t'), "
+        f"chr(10), '\\n'), chr(13), '\\r'), '\\N')"
+    )
+
+
+STAGED_LINE_SQL = " || chr(9) || ".join(
+    _escaped_sql(c)
+    for c in [
+        "project",
+        "id_value",
+        "key",
+        "assignee",
+        "reporter",
+        "strftime(CAST(created AS DATE), '%Y-%m-%d')",
+        "strftime(CAST(updated AS DATE), '%Y-%m-%d')",
+    ]
+)
+
+SERIALIZE_ROWS_SQL = f"""
+WITH accepted AS (
+    SELECT *, {ID_VALUE_SQL} AS id_value FROM tracker_issues
+    WHERE status IN ('Closed', 'Resolved') AND resolution = 'Fixed'
+      AND updated > TIMESTAMP '2010-10-01 00:00:00')
+SELECT project, key, {STAGED_LINE_SQL} AS line FROM accepted
+WHERE project IS NOT NULL AND key IS NOT NULL AND id_value IS NOT NULL
+  AND created IS NOT NULL AND updated IS NOT NULL
+"""
+
+
 def filter_period(spark: SparkSession, folder: str, since: datetime.date | None = DEFAULT_SINCE) -> DataFrame:
     """Fixed issues (extracted from 2000-01-01) updated on or after ``since``."""
     facts = fixed(tables(spark, folder), datetime.date(2000, 1, 1))

@@ -20,6 +20,7 @@ from fixtrack.functions.columns import DEFAULT_SINCE, day_of, parse_id
 from fixtrack.operators import contribution_log, contributors, issues, reports
 from fixtrack.operators.issues import FACT_COLUMNS
 from fixtrack.plans.inputs import fixed, tables, with_inputs
+from fixtrack.plans.issue_jobs import STAGED_LINE_SQL
 from fixtrack.sources import staging
 from fixtrack.sources.storage import (
     BucketedTable,
@@ -552,3 +553,49 @@ def nightly_refresh(
 
 
 NIGHTLY_REFRESH_SQL = BUILD_CONTRIBUTORS_SQL
+
+
+def _staged_fields_sql(line: str) -> str:
+    parts = ", ".join(
+        f"CASE WHEN parts[{i + 1}] <> '\\N' THEN parts[{i + 1}] END AS {name}"
+        for i, name in enumerate(FACT_COLUMNS)
+    )
+    return f"SELECT line_id, file_name, len(parts) AS fields, {parts} FROM (SELECT line_id, file_name, string_split({line}, chr(9)) AS parts FROM staged_lines)"
+
+
+_STAGED_ID_SQL = (
+    "CASE WHEN regexp_full_match(regexp_replace(id, '^\\s+|\\s+$', '', 'g'), '[+-]?[0-9]+') "
+    "THEN TRY_CAST(regexp_replace(id, '^\\s+|\\s+$', '', 'g') AS BIGINT) END"
+)
+
+
+def _staged_day_sql(c: str) -> str:
+    return f"CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST({c} AS DATE) END"
+
+
+READ_STAGING_SQL = f"""
+SELECT line_id, file_name, project, {_STAGED_ID_SQL} AS id, key, assignee, reporter,
+       {_staged_day_sql("created")} AS created, {_staged_day_sql("updated")} AS updated
+FROM ({_staged_fields_sql("regexp_replace(line, '\\r$', '')")})
+WHERE fields = 7
+"""
+
+LOAD_STAGED_BATCHES_SQL = f"""
+SELECT line_id, file_name, project, id_value AS id, key, assignee, reporter, created_day AS created,
+       updated_day AS updated
+FROM (
+    SELECT line_id, file_name, fields, project, key, id,
+           CASE WHEN assignee <> 'None' THEN assignee END AS assignee,
+           CASE WHEN reporter <> 'None' THEN reporter END AS reporter,
+           {_STAGED_ID_SQL} AS id_value,
+           {_staged_day_sql("created")} AS created_day, {_staged_day_sql("updated")} AS updated_day
+    FROM ({_staged_fields_sql("line")}))
+WHERE fields = 7 AND coalesce(project, '') <> '' AND coalesce(key, '') <> '' AND coalesce(id, '') <> ''
+  AND id_value IS NOT NULL AND created_day IS NOT NULL AND updated_day IS NOT NULL
+"""
+
+
+WRITE_STAGING_SQL = with_inputs(
+    "SELECT strftime((SELECT max(CAST(fetched_at AS DATE)) FROM tracker_issues), '%Y%m%d') || source || '.dat' "
+    f"AS file_name, {STAGED_LINE_SQL} AS line FROM accepted"
+)
