@@ -229,10 +229,15 @@ class BucketedTable:
         touched = [r[0] for r in new.select(self.BUCKET).distinct().collect()]
         if not touched:
             return
-        old = self.read_with_buckets().where(F.col(self.BUCKET).isin(touched))
-        merged = merge_latest(old.unionByName(new), [self.BUCKET, *self.keys], order)
-        merged.repartition(self.BUCKET).write.mode("overwrite").parquet(scratch)
-        staged = self.spark.read.schema(self._stored_schema()).parquet(scratch)
+        if read_marker(self.spark, self._marker()) is None:
+            # Nothing stored yet: the merged rows need no copy, since the
+            # write does not read the folder it replaces.
+            staged = merge_latest(new, [self.BUCKET, *self.keys], order)
+        else:
+            old = self.read_with_buckets().where(F.col(self.BUCKET).isin(touched))
+            merged = merge_latest(old.unionByName(new), [self.BUCKET, *self.keys], order)
+            merged.repartition(self.BUCKET).write.mode("overwrite").parquet(scratch)
+            staged = self.spark.read.schema(self._stored_schema()).parquet(scratch)
         (
             staged.repartition(self.BUCKET)
             .write.mode("overwrite")
