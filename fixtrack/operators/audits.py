@@ -83,25 +83,46 @@ def duplicate_fetch_report(union: DataFrame, sources: DataFrame) -> DataFrame:
     )
 
 
-def daily_fixes_with_lateness(
+def lateness_by_key(
     union: DataFrame, lateness_days: int = 30, since: datetime.date | None = DEFAULT_SINCE
 ) -> DataFrame:
-    """Fixed issues per project and day from rows that arrived on time.
+    """On-time and late fixed rows per (project, day, key).
 
     A row is on time when it was fetched at most ``lateness_days`` after its
-    update. The rule looks at each row alone, so the result does not depend
-    on the order in which rows arrive. Late rows are counted, not lost.
+    update. The rule looks at each row alone, so the counts do not depend on
+    the order in which rows arrive, and partial counts of separate batches
+    add up to the counts of their union.
     """
-    rows = filter_fixed(union, since).withColumn("day", F.to_date("updated")).withColumn(
-        "_on_time",
-        F.col("fetched_at") <= F.col("updated") + F.make_dt_interval(F.lit(lateness_days)),
+    on_time = F.col("fetched_at") <= F.col("updated") + F.make_dt_interval(F.lit(lateness_days))
+    return (
+        filter_fixed(union, since)
+        .withColumn("day", F.to_date("updated"))
+        .groupBy("project", "day", "key")
+        .agg(
+            F.count_if(on_time).alias("on_time_rows"),
+            F.count_if(~on_time).alias("late_rows"),
+        )
     )
-    on_time = F.col("_on_time")
-    per_day = rows.groupBy("project", "day").agg(
-        F.count_distinct(F.when(on_time, F.col("key"))).alias("fixed_issues"),
-        F.count_if(on_time).alias("_on_time_rows"),
-        F.count_if(~on_time).alias("dropped_late"),
+
+
+def daily_fixes_from_lateness(per_key: DataFrame) -> DataFrame:
+    """Fold per-key lateness counts (of one or many batches) into daily counts.
+
+    ``fixed_issues`` counts distinct keys with an on-time row; days with only
+    late rows are left out, since the report lists days with fixes.
+    """
+    per_day = per_key.groupBy("project", "day").agg(
+        F.count_distinct(F.when(F.col("on_time_rows") > 0, F.col("key"))).alias("fixed_issues"),
+        F.sum("on_time_rows").alias("_on_time_rows"),
+        F.sum("late_rows").cast("bigint").alias("dropped_late"),
     )
     return per_day.where(F.col("_on_time_rows") > 0).select(
         "project", "day", "fixed_issues", "dropped_late"
     )
+
+
+def daily_fixes_with_lateness(
+    union: DataFrame, lateness_days: int = 30, since: datetime.date | None = DEFAULT_SINCE
+) -> DataFrame:
+    """Fixed issues per project and day from rows that arrived on time; late rows counted."""
+    return daily_fixes_from_lateness(lateness_by_key(union, lateness_days, since))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fixtrack.functions.columns import DEFAULT_SINCE
-from fixtrack.operators import contributors, issues
+from fixtrack.operators import audits, contributors, issues
 from fixtrack.operators.issues import FACT_COLUMNS
 from fixtrack.plans.storage_jobs import (
     Store,
@@ -26,7 +26,7 @@ from fixtrack.plans.storage_jobs import (
     read_staged_issues,
     stage_extract,
 )
-from fixtrack.sources import staging
+from fixtrack.sources import extracts, staging
 from fixtrack.sources.storage import VersionedTable, exists
 from fixtrack.sources.tables import CONTRIBUTOR_SCHEMA, RAW_ISSUE_SCHEMA, Tables
 
@@ -46,6 +46,16 @@ COUNTS_SCHEMA = T.StructType(
     ]
 )
 
+LATENESS_SCHEMA = T.StructType(
+    [
+        T.StructField("project", T.StringType()),
+        T.StructField("day", T.DateType()),
+        T.StructField("key", T.StringType()),
+        T.StructField("on_time_rows", T.LongType()),
+        T.StructField("late_rows", T.LongType()),
+    ]
+)
+
 LOOKUP_SCHEMA = T.StructType(
     [
         T.StructField("name", T.StringType()),
@@ -209,6 +219,42 @@ def stream_project_totals(
     return totals.read()
 
 
+def stream_daily_fixes(
+    spark: SparkSession,
+    folder: str,
+    store: str | None = None,
+    landing: str | None = None,
+    lateness_days: int = 30,
+    since: datetime.date = DEFAULT_SINCE,
+    files_per_batch: int | None = None,
+) -> DataFrame:
+    """Daily fixed-issue counts with lateness, kept current from a stream of fetches.
+
+    A watermark would drop rows by the greatest event time seen so far,
+    which depends on arrival order; here a row is late by its own fetch and
+    update times. Each batch writes its on-time and late row counts per
+    (project, day, key) into its own partition (a replayed batch overwrites
+    it), and the daily counts fold all partitions. After every row has
+    arrived the result equals the batch job, whatever the order or batching.
+    """
+    t = Tables(spark, folder)
+    s = open_store(spark, store, "stream-daily")
+    sources = t.issue_sources
+    per_key_path = s.path("lateness_by_key")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        union = extracts.union_sources(batch, sources)
+        audits.lateness_by_key(union, lateness_days, since).write.mode("overwrite").parquet(
+            f"{per_key_path}/batch={batch_id}"
+        )
+
+    _run(_fetch_stream_of(spark, folder, landing, files_per_batch), handle, s.path("_checkpoints/daily_fixes"))
+    if not exists(spark, per_key_path):
+        return audits.daily_fixes_from_lateness(spark.createDataFrame([], LATENESS_SCHEMA))
+    per_key = spark.read.schema(LATENESS_SCHEMA).parquet(per_key_path)
+    return audits.daily_fixes_from_lateness(per_key)
+
+
 def stream_contributor_lookup(
     spark: SparkSession,
     folder: str,

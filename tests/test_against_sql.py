@@ -83,6 +83,7 @@ STORED = [
     (streams.stream_issue_upserts, storage_jobs.INGEST_FIXED_ISSUES_SQL),
     (streams.stream_project_totals, report_jobs.TOTALS_BY_PROJECT_SQL),
     (streams.stream_contributor_lookup, storage_jobs.BUILD_CONTRIBUTORS_SQL),
+    (streams.stream_daily_fixes, issue_jobs.DAILY_FIXES_WITH_LATENESS_SQL),
 ]
 
 

@@ -100,3 +100,23 @@ def test_stream_restart_matches_one_run(spark, odd, store, tmp_path):
 
     got = rows(streams.stream_project_totals(spark, odd, totals_store, landing=landing, files_per_batch=2))
     assert got == rows(totals_by_project(fixed(tables(spark, odd))))
+
+
+def test_daily_fixes_stream_ignores_arrival_order(spark, odd, store, tmp_path):
+    from fixtrack.plans import issue_jobs
+
+    landing = str(tmp_path / "landing")
+    raw = tables(spark, odd).tracker_issues
+    # Newest fetches land first, so a watermark would have dropped the older rows.
+    raw.orderBy(F.col("fetched_at").desc()).repartitionByRange(5, F.col("fetched_at").desc()).write.parquet(landing)
+    files = sorted(glob.glob(f"{landing}/*.parquet"))
+    assert len(files) > 1
+    part = str(tmp_path / "partial")
+    os.makedirs(part)
+    os.link(files[0], f"{part}/{os.path.basename(files[0])}")
+    streams.stream_daily_fixes(spark, odd, store, landing=part, files_per_batch=1)
+    for f in files[1:]:
+        os.link(f, f"{part}/{os.path.basename(f)}")
+    got = rows(streams.stream_daily_fixes(spark, odd, store, landing=part, files_per_batch=1))
+    assert got == rows(issue_jobs.daily_fixes_with_lateness(spark, odd))
+    assert sum(r[3] for r in got.elements()) > 0
