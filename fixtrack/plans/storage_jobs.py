@@ -356,9 +356,13 @@ def dated_source_snapshots(
 
 
 def write_snapshots(extracts: DataFrame, path: str) -> None:
-    """Replace the stored extract of every (run_date, source) present in ``extracts``."""
+    """Replace the stored extract of every (run_date, source) present in ``extracts``.
+
+    A source may deliver most rows of a day; the rebalance hint lets adaptive
+    execution split such a partition over several tasks and files.
+    """
     (
-        extracts.repartition("run_date", "source")
+        extracts.hint("rebalance", "run_date", "source")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("run_date", "source")

@@ -236,10 +236,13 @@ class BucketedTable:
         else:
             old = self.read_with_buckets().where(F.col(self.BUCKET).isin(touched))
             merged = merge_latest(old.unionByName(new), [self.BUCKET, *self.keys], order)
-            merged.repartition(self.BUCKET).write.mode("overwrite").parquet(scratch)
+            merged.write.mode("overwrite").parquet(scratch)
             staged = self.spark.read.schema(self._stored_schema()).parquet(scratch)
+        # Rebalancing on the bucket keeps each bucket's rows together in few
+        # files, while adaptive execution splits a bucket too large for one
+        # task and merges small ones.
         (
-            staged.repartition(self.BUCKET)
+            staged.hint("rebalance", self.BUCKET)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(self.BUCKET)
