@@ -150,6 +150,14 @@ def nest_issues(spark: SparkSession, folder: str) -> DataFrame:
     return reshape.nest(fixed(tables(spark, folder)), "project", "assignee", "key", "assignees", "keys")
 
 
+NEST_ISSUES_SQL = with_inputs(
+    """, per_assignee AS (
+    SELECT project, assignee, list_sort(list(DISTINCT key)) AS keys FROM fixed GROUP BY project, assignee)
+SELECT project, list({'assignee': assignee, 'keys': keys} ORDER BY assignee ASC NULLS LAST) AS assignees
+FROM per_assignee GROUP BY project"""
+)
+
+
 def nest_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Matched fixed issues counted per organization, nested under the project."""
     return reshape.nest_rollup(
@@ -157,6 +165,16 @@ def nest_rollup(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+NEST_ROLLUP_SQL = with_inputs(
+    """, per_org AS (
+    SELECT project, organization, count(*) AS fixed_issues FROM matched GROUP BY project, organization)
+SELECT project,
+       list({'organization': organization, 'fixed_issues': fixed_issues} ORDER BY organization ASC NULLS LAST)
+           AS organizations
+FROM per_org GROUP BY project"""
+)
+
+
 def flatten_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """The nested project and organization counts back as one row per leaf."""
     return reshape.flatten(nest_rollup(spark, folder), "project", "organizations")
@@ -190,6 +208,39 @@ def subtree_totals(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+CONTRIBUTOR_LEAVES_SQL = """, leaves AS (
+    SELECT project, organization, assignee AS username, count(*) AS value
+    FROM matched GROUP BY project, organization, assignee)"""
+
+CONTRIBUTOR_HIERARCHY_SQL = with_inputs(
+    CONTRIBUTOR_LEAVES_SQL
+    + """, nodes AS (
+    SELECT [project, organization, username] AS path, value FROM leaves
+    UNION ALL SELECT DISTINCT [project, organization], CAST(NULL AS BIGINT) FROM leaves
+    UNION ALL SELECT DISTINCT [project], CAST(NULL AS BIGINT) FROM leaves
+    UNION ALL SELECT CAST([] AS VARCHAR[]), CAST(NULL AS BIGINT))
+SELECT path, CAST(len(path) AS INTEGER) AS depth,
+       CASE WHEN len(path) > 0 THEN path[1:len(path) - 1] END AS parent,
+       value, len(path) = 3 AS leaf
+FROM nodes"""
+)
+
+SUBTREE_TOTALS_SQL = with_inputs(
+    CONTRIBUTOR_LEAVES_SQL
+    + """
+SELECT [project, organization, username] AS path, 3 AS depth, value AS total,
+       value / sum(value) OVER (PARTITION BY project, organization) AS share
+FROM leaves
+UNION ALL
+SELECT [project, organization], 2, sum(value), sum(value) / sum(sum(value)) OVER (PARTITION BY project)
+FROM leaves GROUP BY project, organization
+UNION ALL
+SELECT [project], 1, sum(value), sum(value) / sum(sum(value)) OVER () FROM leaves GROUP BY project
+UNION ALL
+SELECT CAST([] AS VARCHAR[]), 0, coalesce(sum(value), 0), 1.0 FROM leaves"""
+)
+
+
 def _links_and_attributes(spark: SparkSession, folder: str):
     t = tables(spark, folder)
     edges = graphs.links(fixed(t))

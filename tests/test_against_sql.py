@@ -53,7 +53,11 @@ CASES = [
     (analysis_jobs.rescale_days, analysis_jobs.RESCALE_DAYS_SQL),
     (analysis_jobs.assignee_first_seen_index, analysis_jobs.ASSIGNEE_FIRST_SEEN_INDEX_SQL),
     (analysis_jobs.stack_fixes_by_organization, analysis_jobs.STACK_FIXES_BY_ORGANIZATION_SQL),
+    (analysis_jobs.nest_issues, analysis_jobs.NEST_ISSUES_SQL),
+    (analysis_jobs.nest_rollup, analysis_jobs.NEST_ROLLUP_SQL),
     (analysis_jobs.flatten_rollup, analysis_jobs.FLATTEN_ROLLUP_SQL),
+    (analysis_jobs.contributor_hierarchy, analysis_jobs.CONTRIBUTOR_HIERARCHY_SQL),
+    (analysis_jobs.subtree_totals, analysis_jobs.SUBTREE_TOTALS_SQL),
     (analysis_jobs.collaboration_degree, analysis_jobs.COLLABORATION_DEGREE_SQL),
     (analysis_jobs.organization_link_rollup, analysis_jobs.ORGANIZATION_LINK_ROLLUP_SQL),
     (analysis_jobs.organization_matrix, analysis_jobs.ORGANIZATION_MATRIX_SQL),
