@@ -192,5 +192,23 @@ def organization_share_by_month(joined: DataFrame) -> DataFrame:
     )
 
 
+def activity_by_organization(joined: DataFrame) -> DataFrame:
+    """Per organization and month, contributors with a fixed issue and their fixed issues.
+
+    Rows are counted per (organization, month, assignee) first, so a
+    contributor with many fixes reaches the second shuffle as one row per
+    map task. Contributors without an organization form the NULL group.
+    """
+    per_person = (
+        joined.withColumn("month", month_of("updated"))
+        .groupBy("organization", "month", "assignee")
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    return per_person.groupBy("organization", "month").agg(
+        F.count(F.lit(1)).alias("active_contributors"),
+        F.sum("_n").cast("bigint").alias("fixed_issues"),
+    )
+
+
 def fix_days(fixed: DataFrame) -> DataFrame:
     return days_to_fix(fixed)

@@ -409,6 +409,18 @@ FROM (SELECT CAST(date_trunc('month', updated) AS DATE) AS month, organization,
 )
 
 
+def contributor_activity_by_organization(spark: SparkSession, folder: str) -> DataFrame:
+    """Per organization and month, active contributors and their fixed issues."""
+    return activity.activity_by_organization(matched(tables(spark, folder)))
+
+
+CONTRIBUTOR_ACTIVITY_BY_ORGANIZATION_SQL = with_inputs(
+    """SELECT organization, CAST(date_trunc('month', updated) AS DATE) AS month,
+       count(DISTINCT assignee) AS active_contributors, count(*) AS fixed_issues
+FROM matched GROUP BY 1, 2"""
+)
+
+
 def reporter_assignee_pairs(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
     """Per project, the ``n`` reporter and assignee pairs with most fixed issues."""
     return activity.reporter_assignee_pairs(fixed(tables(spark, folder)), n)

@@ -69,6 +69,7 @@ CASES = [
     (analysis_jobs.quarterly_top_contributors, analysis_jobs.QUARTERLY_TOP_CONTRIBUTORS_SQL),
     (analysis_jobs.organization_share_by_month, analysis_jobs.ORGANIZATION_SHARE_BY_MONTH_SQL),
     (analysis_jobs.reporter_assignee_pairs, analysis_jobs.REPORTER_ASSIGNEE_PAIRS_SQL),
+    (analysis_jobs.contributor_activity_by_organization, analysis_jobs.CONTRIBUTOR_ACTIVITY_BY_ORGANIZATION_SQL),
     (storage_jobs.read_staging, storage_jobs.READ_STAGING_SQL),
 ]
 
