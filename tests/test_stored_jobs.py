@@ -120,3 +120,15 @@ def test_daily_fixes_stream_ignores_arrival_order(spark, odd, store, tmp_path):
     got = rows(streams.stream_daily_fixes(spark, odd, store, landing=part, files_per_batch=1))
     assert got == rows(issue_jobs.daily_fixes_with_lateness(spark, odd))
     assert sum(r[3] for r in got.elements()) > 0
+
+
+def test_report_bundle_matches_each_report(spark, odd, store):
+    from fixtrack.plans import issue_jobs, report_jobs
+
+    bundle = {r["report"]: r for r in storage_jobs.report_bundle(spark, odd, store).collect()}
+    assert set(bundle) == set(storage_jobs.REPORT_NAMES)
+    for name, row in bundle.items():
+        stored = rows(spark.read.parquet(row["path"]))
+        assert sum(stored.values()) == row["rows"]
+        job = getattr(report_jobs, name, None) or getattr(issue_jobs, name)
+        assert stored == rows(job(spark, odd))
