@@ -32,7 +32,7 @@ from fixtrack.sources.storage import (
     upsert,
     write_marker,
 )
-from fixtrack.sources.tables import CONTRIBUTOR_SCHEMA, FACT_SCHEMA, Tables
+from fixtrack.sources.tables import CONTRIBUTOR_SCHEMA, FACT_SCHEMA, RAW_ISSUE_SCHEMA, Tables
 
 # The stored fixed-issue table keeps the full timestamps of each version so
 # that a later load can tell which version of an issue is the latest.
@@ -506,6 +506,14 @@ class RefreshFailed(RuntimeError):
         self.failed = failed
 
 
+# A staged extract: the raw columns and the reject reason, with ``source``
+# (the partition column) last.
+STAGED_EXTRACT_SCHEMA = T.StructType(
+    [f for f in RAW_ISSUE_SCHEMA.fields if f.name != "source"]
+    + [T.StructField("reject_reason", T.StringType()), T.StructField("source", T.StringType())]
+)
+
+
 def nightly_refresh(
     spark: SparkSession,
     folder: str,
@@ -516,7 +524,8 @@ def nightly_refresh(
     """Load fixed issues from every source, then rebuild the contributors.
 
     Progress is kept as markers in the store, per run: each source's extract
-    is staged once, the upsert of all staged rows runs once, and the
+    is staged once (all pending sources in one scan of the exports, or one
+    source at a time when that scan fails, to tell which source failed), the upsert of all staged rows runs once, and the
     contributor step starts only after every source has been staged and
     upserted. Running the same ``run`` again after a stop resumes where it
     stopped. If any source fails, :class:`RefreshFailed` is raised after the
@@ -527,23 +536,42 @@ def nightly_refresh(
     s = open_store(spark, store, "nightly")
     run = run or datetime.date.today().isoformat()
     extract_root = s.path(f"_runs/{run}/extract")
-    failed: dict[str, str] = {}
     # The configured sources: a small configuration table.
-    for (name,) in t.issue_sources.select("name").orderBy("name").collect():
-        if s.done(run, f"extract/{name}"):
-            continue
-        try:
-            one = t.issue_sources.where(F.col("name") == name)
-            rows = issues.qualifying_rows(t.tracker_issues.where(F.col("source") == name), one, since)
-            issues.split_rejects(rows).drop("source").write.mode("overwrite").parquet(
-                f"{extract_root}/source={name}"
-            )
+    names = [name for (name,) in t.issue_sources.select("name").orderBy("name").collect()]
+    pending = [name for name in names if not s.done(run, f"extract/{name}")]
+
+    def stage(batch: list[str]) -> None:
+        one = t.issue_sources.where(F.col("name").isin(batch))
+        rows = issues.qualifying_rows(t.tracker_issues.where(F.col("source").isin(batch)), one, since)
+        (
+            issues.split_rejects(rows)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("source")
+            .parquet(extract_root)
+        )
+        for name in batch:
             s.mark(run, f"extract/{name}")
-        except Exception as error:
-            failed[name] = type(error).__name__
+
+    failed: dict[str, str] = {}
+    if pending:
+        try:
+            # One scan of the exports stages every pending source.
+            stage(pending)
+        except Exception:
+            # Stage one source at a time to find and report the failing ones.
+            for name in pending:
+                try:
+                    stage([name])
+                except Exception as error:
+                    failed[name] = type(error).__name__
     if failed:
         raise RefreshFailed(failed)
-    staged = spark.read.parquet(extract_root) if children(spark, extract_root) else None
+    staged = (
+        spark.read.schema(STAGED_EXTRACT_SCHEMA).parquet(extract_root)
+        if children(spark, extract_root)
+        else None
+    )
     if not s.done(run, "upsert") and staged is not None:
         _write_outcome(s, run, staged, t.issue_sources)
         accepted = staged.where(F.col("reject_reason").isNull())

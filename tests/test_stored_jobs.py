@@ -40,7 +40,8 @@ def test_nightly_refresh_resumes_without_reloading(spark, odd, store, monkeypatc
 
     def failing_once(df):
         calls.append(1)
-        if outage["on"] and len(calls) == 3:
+        # The joint stage of all sources fails, then the stage of the second source alone.
+        if outage["on"] and len(calls) in (1, 3):
             raise RuntimeError("made-up outage of one source")
         return real(df)
 
