@@ -39,7 +39,9 @@ def global_row_number(
 ) -> DataFrame:
     """Adds ``out``: the 1-based position of each row in ``order``.
 
-    Rows equal in every order column get distinct, arbitrary positions.
+    Rows equal in every order column get distinct, arbitrary positions; they
+    share one range partition, so an order with many ties should go through
+    :func:`running_total_before` over counts per distinct value instead.
     """
     n = _partitions(df, partitions)
     shared_folder(df.sparkSession)
@@ -58,6 +60,36 @@ def global_row_number(
     )
 
 
+def running_total_before(
+    df: DataFrame,
+    order: Sequence[Column],
+    weight: str,
+    out: str = "_before",
+    partitions: int | None = None,
+) -> DataFrame:
+    """Adds ``out``: the sum of ``weight`` over all rows before each row in ``order``.
+
+    Meant for rows unique in ``order`` (such as one row per distinct value
+    with its count), so the range partitions are even. Each slice sums its
+    own rows, and the slice totals, one row per partition, are added in.
+    """
+    n = _partitions(df, partitions)
+    shared_folder(df.sparkSession)
+    ordered = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    tagged = ordered.withColumn("_mid", F.monotonically_increasing_id()).checkpoint(eager=True)
+    tagged = tagged.withColumn("_slice", F.shiftright("_mid", _LOCAL_BITS))
+    sizes = tagged.groupBy("_slice").agg(F.sum(weight).alias("_w"))
+    before = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_slice", F.coalesce(F.sum("_w").over(before), F.lit(0)).alias("_offset"))
+    within = Window.partitionBy("_slice").orderBy("_mid").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        tagged.withColumn("_local", F.coalesce(F.sum(weight).over(within), F.lit(0)))
+        .join(F.broadcast(offsets), "_slice")
+        .withColumn(out, F.col("_offset") + F.col("_local"))
+        .drop("_mid", "_slice", "_local", "_offset")
+    )
+
+
 def group_row_number(
     df: DataFrame,
     group_cols: Sequence[str],

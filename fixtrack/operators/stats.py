@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fixtrack.operators.ordering import global_row_number
+from fixtrack.operators.ordering import global_row_number, running_total_before
 
 
 def summary_stats(df: DataFrame, group_cols: Sequence[str], value: str) -> DataFrame:
@@ -118,17 +118,20 @@ def histogram(df: DataFrame, value: str, edges: Column | None = None) -> DataFra
 def quantile_boundaries(df: DataFrame, value: str, n: int = 4) -> Column:
     """Scalar array q[0..n]: q[i] is the value at sorted position floor(i*(N-1)/n).
 
-    Positions come from a distributed row number over the values, so no task
-    sorts the whole column.
+    Rows are counted per distinct value first (combined map-side), and each
+    value's first position is the running total of the counts before it, so
+    a value held by many rows is one row here and no task sorts the column.
     """
-    values = df.where(F.col(value).isNotNull()).select(value)
-    ranked = global_row_number(values, [F.col(value).asc()], "_pos")
-    total = values.agg(F.count(F.lit(1))).scalar()
+    counts = df.where(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
+    placed = running_total_before(counts, [F.col(value).asc()], "_n", "_start")
+    total = counts.agg(F.sum("_n")).scalar()
     spark = df.sparkSession
     positions = spark.range(n + 1).select(
         F.col("id").alias("i"), F.floor(F.col("id") * (total - 1) / n).alias("_p")
     )
-    picked = positions.join(ranked, positions["_p"] == ranked["_pos"] - 1).select("i", value)
+    # n + 1 positions, each inside the run of rows of exactly one value.
+    inside = (positions["_p"] >= placed["_start"]) & (positions["_p"] < placed["_start"] + placed["_n"])
+    picked = placed.join(F.broadcast(positions), inside).select("i", value)
     # n + 1 values: fetched as one small row and used as a literal.
     row = picked.agg(
         F.transform(F.array_sort(F.collect_list(F.struct("i", value))), lambda s: s.getField(value)).alias("q")

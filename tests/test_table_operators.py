@@ -99,3 +99,29 @@ def test_matrix_is_symmetric(spark):
     attrs = spark.createDataFrame([("u", "X"), ("v", "Y")], "node string, organization string")
     got = {(r[0], r[1]): r[2] for r in adjacency_matrix(edges, attrs, "organization").collect()}
     assert got == {("X", "Y"): 2, ("Y", "X"): 2, ("X", "X"): 1}
+
+
+def test_running_total_before_matches_prefix_sums(spark):
+    from fixtrack.operators.ordering import running_total_before
+
+    rnd = random.Random(11)
+    data = [(v, rnd.randint(1, 9)) for v in rnd.sample(range(1000), 300)]
+    df = spark.createDataFrame(data, "v int, w int")
+    got = {r["v"]: r["before"] for r in running_total_before(df, [F.col("v")], "w", "before", partitions=4).collect()}
+    acc = 0
+    for v, w in sorted(data):
+        assert got[v] == acc
+        acc += w
+
+
+def test_quantile_buckets_with_one_value_holding_most_rows(spark):
+    # Made-up values: 0 holds most rows, as a same-day fix often does.
+    values = [0] * 70 + list(range(1, 31))
+    df = spark.createDataFrame([(v,) for v in values] + [(None,)], "x int")
+    ordered = sorted(values)
+    q = [ordered[(i * (len(ordered) - 1)) // 4] for i in range(5)]
+    expected = sorted(
+        min(max(sum(1 for b in q if b < v) - 1, 0), 3) if v is not None else 0 for v in values + [None]
+    )
+    got = sorted(r["bucket"] for r in quantile_buckets(df, "x", 4).collect())
+    assert got == expected
