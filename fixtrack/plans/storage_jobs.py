@@ -22,6 +22,7 @@ from fixtrack.operators.issues import FACT_COLUMNS
 from fixtrack.plans.inputs import fixed, tables, with_inputs
 from fixtrack.plans.issue_jobs import STAGED_LINE_SQL
 from fixtrack.sources import staging
+from fixtrack.sources.catalog import ORGANIZATION_REPORT_STATEMENT, create_tables
 from fixtrack.sources.storage import (
     BucketedTable,
     VersionedTable,
@@ -498,6 +499,38 @@ def report_bundle(
     return counted
 
 
+def catalog_organization_report(
+    spark: SparkSession,
+    folder: str,
+    store: str | None = None,
+    since: datetime.date | None = DEFAULT_SINCE,
+) -> DataFrame:
+    """Store the fixed issues and contributors, declare them in the catalog, and
+    run the organization report over them as Spark SQL with bind values.
+
+    This is how a report tool reads the stored tables: by name, with the cut-off
+    day passed as a value rather than pasted into the text. The result equals
+    ``totals_by_organization``.
+    """
+    t = tables(spark, folder)
+    s = open_store(spark, store, "catalog")
+    location = s.path(f"catalog/{uuid.uuid4().hex}")
+    facts = fixed(t)
+    facts.write.parquet(f"{location}/fixed_issues")
+    stored = spark.read.schema(FACT_SCHEMA).parquet(f"{location}/fixed_issues")
+    contributors.build_contributors(stored, t.directory_users, t.org_rules).write.parquet(f"{location}/contributors")
+    names = create_tables(spark, location, prefix=f"fixtrack_{uuid.uuid4().hex[:12]}")
+    args = {"issues": names["fixed_issues"], "people": names["contributors"], "since": since}
+    return spark.sql(ORGANIZATION_REPORT_STATEMENT, args=args)
+
+
+CATALOG_ORGANIZATION_REPORT_SQL = with_inputs(
+    "SELECT project, organization, count(*) AS total_issues, count(DISTINCT assignee) AS unique_contributors "
+    "FROM matched WHERE updated >= DATE '2010-10-01' GROUP BY project, organization "
+    "ORDER BY project NULLS LAST"
+)
+
+
 class RefreshFailed(RuntimeError):
     """Some sources could not be loaded; the others stay loaded."""
 

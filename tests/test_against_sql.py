@@ -85,6 +85,7 @@ STORED = [
     (storage_jobs.write_staging, storage_jobs.WRITE_STAGING_SQL),
     (storage_jobs.load_staged_batches, storage_jobs.LOAD_STAGED_BATCHES_SQL),
     (storage_jobs.nightly_refresh, storage_jobs.NIGHTLY_REFRESH_SQL),
+    (storage_jobs.catalog_organization_report, storage_jobs.CATALOG_ORGANIZATION_REPORT_SQL),
     (streams.stream_issue_upserts, storage_jobs.INGEST_FIXED_ISSUES_SQL),
     (streams.stream_project_totals, report_jobs.TOTALS_BY_PROJECT_SQL),
     (streams.stream_contributor_lookup, storage_jobs.BUILD_CONTRIBUTORS_SQL),
