@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fixtrack.functions.columns import FIXED_RESOLUTION, FIXED_STATUSES
-from fixtrack.operators.ordering import group_row_number
+from fixtrack.operators.ordering import running_total_before
 from fixtrack.sources.tables import RAW_ISSUE_COLUMNS
 
 # Row caps of one tracker request: saved filters and fixed-issue queries.
@@ -83,9 +83,12 @@ def cap_per_source(
     """Keep the first rows of each source in key order, up to its request cap.
 
     Only sources holding more rows than their cap are ranked; the others pass
-    through. Ranking is distributed over range partitions (see
-    ``group_row_number``), so a source that holds a third of all rows is
-    still split over many tasks.
+    through. The order covers every column, so only identical rows tie: they
+    are counted once with their number of copies (combined map-side), each
+    distinct row is placed by a running total of the copies before it over
+    range partitions (see ``running_total_before``), and at most the cap's
+    worth of copies is expanded again. A source holding a third of all rows,
+    or a group of copies that large, is still split over many tasks.
     """
     caps = sources.select(
         F.col("name").alias("source"),
@@ -97,8 +100,19 @@ def cap_per_source(
     over = sizes.join(caps, "source").where(F.col("_rows") > F.col("_cap")).select("source", "_cap")
     tagged = union.join(over, "source", "left")
     passing = tagged.where(F.col("_cap").isNull()).select(*UNION_COLUMNS)
-    capped = group_row_number(
-        tagged.where(F.col("_cap").isNotNull()), ["source"], cap_order(), "_rank"
+    copies = (
+        tagged.where(F.col("_cap").isNotNull())
+        .groupBy(*UNION_COLUMNS, "_cap")
+        .agg(F.count(F.lit(1)).alias("_copies"))
+    )
+    placed = running_total_before(copies, [F.col("source").asc(), *cap_order()], "_copies", "_before")
+    starts = placed.groupBy("source").agg(F.min("_before").alias("_start"))
+    room = F.least(F.col("_copies"), F.col("_cap") - (F.col("_before") - F.col("_start")))
+    kept = (
+        placed.join(starts, "source")
+        .withColumn("_keep", room.cast("int"))
+        .where(F.col("_keep") > 0)
+        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_keep"))))
+        .select(*UNION_COLUMNS)
     )
-    kept = capped.where(F.col("_rank") <= F.col("_cap")).select(*UNION_COLUMNS)
     return passing.unionByName(kept)

@@ -125,3 +125,29 @@ def test_quantile_buckets_with_one_value_holding_most_rows(spark):
     )
     got = sorted(r["bucket"] for r in quantile_buckets(df, "x", 4).collect())
     assert got == expected
+
+
+def test_cap_per_source_with_a_hot_group_of_copies(spark):
+    # Made-up extract: one row is copied 60 times and sits across the cap.
+    ts = datetime.datetime(2011, 1, 1)
+    cols = "source string, project string, id string, key string, assignee string, reporter string, created timestamp_ntz, updated timestamp_ntz, status string, resolution string, fetched_at timestamp_ntz"
+    rows = [("f", "P", str(i), f"P-{i:03d}", None, None, ts, ts, "Open", None, ts) for i in range(20)]
+    rows += [("f", "P", "7", "P-007", "ann", None, ts, ts, "Open", None, ts)] * 60
+    rows += [("f", None, None, None, None, None, None, None, None, None, None)] * 3
+    rows += [("q", "Q", "1", "Q-1", None, None, ts, ts, "Closed", "Fixed", ts)] * 4
+    union = spark.createDataFrame(rows, cols)
+    sources = spark.createDataFrame([("f", "filter"), ("q", "query")], "name string, kind string")
+    out = cap_per_source(union, sources, filter_cap=40, query_cap=10)
+
+    names = [c.split()[0] for c in cols.split(", ")]
+    order = [names.index(c) for c in ["key", "project", "id", "assignee", "reporter", "created", "updated",
+                                      "status", "resolution", "fetched_at"]]
+
+    def order_key(r):
+        # Ascending with NULLs last, column by column, as the cap orders rows.
+        return tuple((r[i] is None, r[i] if r[i] is not None else 0) for i in order)
+
+    f_rows = sorted((r for r in rows if r[0] == "f"), key=order_key)
+    expected = sorted(map(repr, f_rows[:40] + [r for r in rows if r[0] == "q"]))
+    got = sorted(repr(tuple(r)) for r in out.collect())
+    assert got == expected
