@@ -218,6 +218,21 @@ class BucketedTable:
     def read(self) -> DataFrame:
         return self.read_with_buckets().select(*self.columns)
 
+    def _merge(self, old: DataFrame, new: DataFrame, order: Sequence[Column]) -> DataFrame:
+        """Stored rows of the touched buckets merged with the new rows.
+
+        Stored rows whose key has no new row pass through as they are; only
+        the contested keys go through the ordering. One left join flags them:
+        adaptive execution broadcasts the batch's keys when the batch is
+        small, so the stored rows are then read without a shuffle.
+        """
+        keys = [self.BUCKET, *self.keys]
+        hits = new.select(*keys).distinct().withColumn("_hit", F.lit(True))
+        flagged = old.join(hits, keys, "left")
+        untouched = flagged.where(F.col("_hit").isNull()).drop("_hit")
+        contested = flagged.where(F.col("_hit")).drop("_hit").unionByName(new)
+        return untouched.unionByName(merge_latest(contested, keys, order))
+
     def upsert(self, new_rows: DataFrame, order: Sequence[Column], scratch: str) -> None:
         """Merge ``new_rows`` on the keys; the first row per key in ``order`` survives.
 
@@ -235,7 +250,7 @@ class BucketedTable:
             staged = merge_latest(new, [self.BUCKET, *self.keys], order)
         else:
             old = self.read_with_buckets().where(F.col(self.BUCKET).isin(touched))
-            merged = merge_latest(old.unionByName(new), [self.BUCKET, *self.keys], order)
+            merged = self._merge(old, new, order)
             merged.write.mode("overwrite").parquet(scratch)
             staged = self.spark.read.schema(self._stored_schema()).parquet(scratch)
         # Rebalancing on the bucket keeps each bucket's rows together in few
