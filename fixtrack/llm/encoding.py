@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 
 import numpy as np
 
@@ -45,8 +46,10 @@ class _Pieces(dict):
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= self._limit:
             self.clear()
-        tokens = self._tokenize(piece.encode().decode("latin-1").translate(self._letters))
-        ids = self[piece] = np.array([t.id for t in tokens], dtype="<u4").tobytes()
+        plain = piece.isascii() and piece.isprintable()
+        letters = piece.replace(" ", "Ġ") if plain else piece.encode().decode("latin-1").translate(self._letters)
+        tokens = [t.id for t in self._tokenize(letters)]
+        ids = self[piece] = struct.pack(f"<{len(tokens)}I", *tokens)
         return ids
 
 

@@ -24,13 +24,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fixtrack.llm.tables import map_batches, stored
+from fixtrack.llm.tables import map_batches
 
 _GRAM = 16
 _BYTES_AT_ONCE = 1 << 21
+_PIECES_AT_ONCE = 1 << 17
 _PLACE_BITS = np.uint64(28)
 _FACTOR = 0x9E3779B97F4A7C15  # odd, so it has an inverse among 64-bit integers
 
@@ -117,37 +119,48 @@ def _repeated_anchors(docs: DataFrame, length: int, filter_bits: int) -> np.ndar
 
 
 _PIECE = "anchor long, place int, _id long, _tie long, start int, stop int, piece binary"
+_PIECE_NAMES = [part.split()[0] for part in _PIECE.split(", ")]
+_PIECE_KINDS = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary()]
+
+
+def _piece_rows(rows: list[tuple]) -> pa.RecordBatch:
+    """Arrow rows of pieces; of equal ones only the first in corpus order keeps its text."""
+    rows.sort(key=lambda r: r[2:5])
+    firsts: dict[bytes, tuple] = {}
+    known = [firsts.setdefault(r[6], r[2:5]) != r[2:5] for r in rows]
+    # What is known to repeat is no longer compared, so it need not go where its anchor goes.
+    anchors = [r[3] ^ r[4] if k else r[0] for r, k in zip(rows, known)]
+    columns = [anchors, *list(zip(*rows))[1:]]
+    arrays = [pa.array(c, k) for c, k in zip(columns[:6], _PIECE_KINDS)]
+    arrays.append(pa.array(columns[6], pa.binary(), mask=np.array(known, dtype=bool)))
+    return pa.RecordBatch.from_arrays(arrays, _PIECE_NAMES)
 
 
 def _candidates(docs: DataFrame, length: int, filter_bits: int) -> DataFrame:
     """Pieces with a repeated anchor; a row without ``piece`` is known to repeat.
 
-    Of equal pieces in one batch only the first is sent on, so a passage that
-    very many documents share costs one row per batch.
+    Of equal pieces read together only the first is sent on with its text, so
+    a passage that very many documents share stays small in the shuffle.
     """
     bitmap = docs.sparkSession.sparkContext.broadcast(_repeated_anchors(docs, length, filter_bits))
 
-    def pick(batch: pa.RecordBatch) -> pa.RecordBatch:
-        bits, ids, ties = bitmap.value, batch.column(0).to_pylist(), batch.column(1).to_pylist()
-        rows = []
-        for at, group in _groups(batch.column(2).to_pylist()):
-            text, start, stop, anchor, place = _pieces(group, length)
-            slot = anchor % (1 << filter_bits)
-            hit = bits[slot >> 5] >> (slot & 31).astype(np.uint32) & 1 > 0
-            for i, a, b, h, p in zip(*(x[hit].tolist() for x in (text, start, stop, anchor, place))):
-                rows.append((ids[at + i], ties[at + i], a, b, h, p - a, group[i][a:b]))
-        rows.sort(key=lambda r: r[:3])
-        firsts: dict[bytes, tuple] = {}
-        known = [firsts.setdefault(r[6], r[:3]) != r[:3] for r in rows]
-        columns = [*zip(*rows)] or [()] * 7
-        kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int32(), pa.binary()]
-        by = [pa.array(c, k) for c, k in zip(columns, kinds)]
-        by[6] = pa.array(columns[6], pa.binary(), mask=np.array(known, dtype=bool))
-        return pa.RecordBatch.from_arrays(
-            [by[4], by[5], *by[:4], by[6]], ["anchor", "place", "_id", "_tie", "start", "stop", "piece"]
-        )
-
-    return stored(map_batches(_keyed(docs), pick, _PIECE), "pieces")
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits, rows = bitmap.value, []
+        for batch in batches:
+            ids, ties = batch.column(0).to_pylist(), batch.column(1).to_pylist()
+            for at, group in _groups(batch.column(2).to_pylist()):
+                text, start, stop, anchor, place = _pieces(group, length)
+                slot = anchor % (1 << filter_bits)
+                hit = bits[slot >> 5] >> (slot & 31).astype(np.uint32) & 1 > 0
+                for i, a, b, h, p in zip(*(x[hit].tolist() for x in (text, start, stop, anchor, place))):
+                    rows.append((h, p - a, ids[at + i], ties[at + i], a, b, group[i][a:b]))
+                if len(rows) > _PIECES_AT_ONCE:
+                    yield _piece_rows(rows)
+                    rows = []
+        if rows:
+            yield _piece_rows(rows)
+
+    return _keyed(docs).mapInArrow(pick, _PIECE)
 
 
 def equal_strings(text: np.ndarray, ends: np.ndarray, group: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -172,42 +185,65 @@ def equal_strings(text: np.ndarray, ends: np.ndarray, group: np.ndarray, length:
     return at, interval
 
 
+def _later_copies(table: pa.Table, length: int) -> pa.RecordBatch | None:
+    """The ranges of the pieces in ``table`` whose strings occur in an earlier one."""
+    # In the order of the corpus, so that the first of equal strings lies first.
+    table = table.sort_by([(c, "ascending") for c in ("_id", "_tie", "start")])
+    ids, ties, start, stop, anchor, place = (
+        table[c].to_numpy() for c in ("_id", "_tie", "start", "stop", "anchor", "place")
+    )
+    # Rows equal in id and text are one document.
+    own = np.append(True, (np.diff(ids) != 0) | (np.diff(ties) != 0) | (np.diff(start) != 0))
+    sizes = (stop - start).astype(np.int64)
+    begins = np.cumsum(sizes) - sizes
+    text = np.frombuffer(b"".join(table["piece"].to_pylist()), dtype=np.uint8)
+    count = np.where(own, sizes - length + 1, 0)
+    row = np.repeat(np.arange(len(ids)), count)
+    nth = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
+    # Equal strings have equal anchors at equal places.
+    order = np.lexsort((place[row] - nth, anchor[row]))
+    row, nth = row[order], nth[order]
+    apart = np.append(True, (np.diff(anchor[row]) != 0) | (np.diff(place[row] - nth) != 0))
+    found, equal = equal_strings(text, begins[row] + nth + length, np.cumsum(apart), length)
+    if not len(found):
+        return None
+    sets = np.flatnonzero(np.append(True, np.diff(equal) != 0))
+    first = np.repeat(np.minimum.reduceat(found, sets), np.diff(np.append(sets, len(found))))
+    later = np.sort(found[found != first])
+    if not len(later):
+        return None
+    row = np.searchsorted(begins, later, side="right") - 1
+    edge = np.flatnonzero(np.append(True, (np.diff(later) > 1) | (np.diff(row) != 0)))
+    a, b, row = later[edge], later[np.append(edge[1:], len(later)) - 1] + length, row[edge]
+    shift = start[row] - begins[row]
+    ranges = [ids[row], ties[row], (a + shift).astype(np.int32), (b + shift).astype(np.int32)]
+    return pa.RecordBatch.from_arrays([pa.array(x) for x in ranges], _RANGE_NAMES)
+
+
+_RANGE_NAMES = ["_id", "_tie", "start", "stop"]
+
+
 def _repeats(length: int):
     def resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        full = [b for b in batches if len(b)]
-        if not full:
-            return
-        # In the order of the corpus, so that the first of equal strings lies first.
-        table = pa.Table.from_batches(full).sort_by([(c, "ascending") for c in ("_id", "_tie", "start")])
-        ids, ties, start, stop, anchor, place = (
-            table[c].to_numpy() for c in ("_id", "_tie", "start", "stop", "anchor", "place")
-        )
-        # Rows equal in id and text are one document.
-        own = np.append(True, (np.diff(ids) != 0) | (np.diff(ties) != 0) | (np.diff(start) != 0))
-        sizes = (stop - start).astype(np.int64)
-        begins = np.cumsum(sizes) - sizes
-        text = np.frombuffer(b"".join(table["piece"].to_pylist()), dtype=np.uint8)
-        count = np.where(own, sizes - length + 1, 0)
-        row = np.repeat(np.arange(len(ids)), count)
-        nth = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
-        # Equal strings have equal anchors at equal places.
-        order = np.lexsort((place[row] - nth, anchor[row]))
-        row, nth = row[order], nth[order]
-        apart = np.append(True, (np.diff(anchor[row]) != 0) | (np.diff(place[row] - nth) != 0))
-        found, equal = equal_strings(text, begins[row] + nth + length, np.cumsum(apart), length)
-        if not len(found):
+        met = []
+        for batch in batches:
+            known = batch.column("piece").is_null()
+            yield batch.filter(known).select(_RANGE_NAMES)
+            met.append(batch.filter(pc.invert(known)))
+        table = pa.Table.from_batches(met) if met else None
+        if not table:
             return
-        sets = np.flatnonzero(np.append(True, np.diff(equal) != 0))
-        first = np.repeat(np.minimum.reduceat(found, sets), np.diff(np.append(sets, len(found))))
-        later = np.sort(found[found != first])
-        row = np.searchsorted(begins, later, side="right") - 1
-        edge = np.flatnonzero(np.append(True, (np.diff(later) > 1) | (np.diff(row) != 0)))
-        a, b, row = later[edge], later[np.append(edge[1:], len(later)) - 1] + length, row[edge]
-        shift = start[row] - begins[row]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(ids[row]), pa.array(ties[row]), pa.array((a + shift).astype(np.int32)), pa.array((b + shift).astype(np.int32))],
-            ["_id", "_tie", "start", "stop"],
-        )
+        # Anchors are compared on their own, a bounded number of pieces at a time.
+        table = table.take(pc.sort_indices(table["anchor"]))
+        anchor = table["anchor"].to_numpy()
+        begin = 0
+        while begin < len(anchor):
+            end = min(begin + _PIECES_AT_ONCE // 4, len(anchor))
+            end = int(np.searchsorted(anchor, anchor[end - 1], side="right"))
+            found = _later_copies(table.slice(begin, end - begin), length)
+            if found:
+                yield found
+            begin = end
 
     return resolve
 
@@ -223,11 +259,9 @@ def find_repeats(docs: DataFrame, length: int = 100, filter_bits: int = 27) -> D
     if length < 2 * _GRAM:
         raise ValueError(f"length has to be {2 * _GRAM} or more")
     docs = docs.drop("repeats")
-    pieces = _candidates(docs, length, filter_bits)
-    met = pieces.where("piece IS NOT NULL").repartition("anchor")
-    compared = met.mapInArrow(_repeats(length), "_id long, _tie long, start int, stop int")
-    known = pieces.where("piece IS NULL").select("_id", "_tie", "start", "stop")
-    ranges = compared.union(known).groupBy("_id", "_tie").agg(F.collect_set(F.struct("start", "stop")).alias("repeats"))
+    pieces = _candidates(docs, length, filter_bits).repartition("anchor")
+    found = pieces.mapInArrow(_repeats(length), "_id long, _tie long, start int, stop int")
+    ranges = found.groupBy("_id", "_tie").agg(F.collect_set(F.struct("start", "stop")).alias("repeats"))
     doc_id = F.coalesce(docs["doc_id"].cast("long"), F.lit(-(1 << 63)))
     return docs.join(ranges, (doc_id == ranges["_id"]) & (F.xxhash64(docs["text"]) == ranges["_tie"]), "left").select(
         *[docs[c] for c in docs.columns], "repeats"
