@@ -185,7 +185,7 @@ def equal_strings(text: np.ndarray, ends: np.ndarray, group: np.ndarray, length:
     return at, interval
 
 
-def _later_copies(table: pa.Table, length: int) -> pa.RecordBatch | None:
+def _later_copies(table: pa.Table, length: int) -> Iterator[pa.RecordBatch]:
     """The ranges of the pieces in ``table`` whose strings occur in an earlier one."""
     # In the order of the corpus, so that the first of equal strings lies first.
     table = table.sort_by([(c, "ascending") for c in ("_id", "_tie", "start")])
@@ -196,8 +196,13 @@ def _later_copies(table: pa.Table, length: int) -> pa.RecordBatch | None:
     own = np.append(True, (np.diff(ids) != 0) | (np.diff(ties) != 0) | (np.diff(start) != 0))
     sizes = (stop - start).astype(np.int64)
     begins = np.cumsum(sizes) - sizes
-    text = np.frombuffer(b"".join(table["piece"].to_pylist()), dtype=np.uint8)
-    count = np.where(own, sizes - length + 1, 0)
+    pieces = table["piece"].to_pylist()
+    text = np.frombuffer(b"".join(pieces), dtype=np.uint8)
+    # A piece equal to an earlier one repeats whole; only different ones need comparing.
+    firsts: dict[bytes, int] = {}
+    whole = own & np.fromiter((firsts.setdefault(p, i) != i for i, p in enumerate(pieces)), bool, len(pieces))
+    yield pa.RecordBatch.from_arrays([pa.array(x[whole]) for x in (ids, ties, start, stop)], _RANGE_NAMES)
+    count = np.where(own & ~whole, sizes - length + 1, 0)
     row = np.repeat(np.arange(len(ids)), count)
     nth = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
     # Equal strings have equal anchors at equal places.
@@ -206,18 +211,18 @@ def _later_copies(table: pa.Table, length: int) -> pa.RecordBatch | None:
     apart = np.append(True, (np.diff(anchor[row]) != 0) | (np.diff(place[row] - nth) != 0))
     found, equal = equal_strings(text, begins[row] + nth + length, np.cumsum(apart), length)
     if not len(found):
-        return None
+        return
     sets = np.flatnonzero(np.append(True, np.diff(equal) != 0))
     first = np.repeat(np.minimum.reduceat(found, sets), np.diff(np.append(sets, len(found))))
     later = np.sort(found[found != first])
     if not len(later):
-        return None
+        return
     row = np.searchsorted(begins, later, side="right") - 1
     edge = np.flatnonzero(np.append(True, (np.diff(later) > 1) | (np.diff(row) != 0)))
     a, b, row = later[edge], later[np.append(edge[1:], len(later)) - 1] + length, row[edge]
     shift = start[row] - begins[row]
     ranges = [ids[row], ties[row], (a + shift).astype(np.int32), (b + shift).astype(np.int32)]
-    return pa.RecordBatch.from_arrays([pa.array(x) for x in ranges], _RANGE_NAMES)
+    yield pa.RecordBatch.from_arrays([pa.array(x) for x in ranges], _RANGE_NAMES)
 
 
 _RANGE_NAMES = ["_id", "_tie", "start", "stop"]
@@ -240,9 +245,7 @@ def _repeats(length: int):
         while begin < len(anchor):
             end = min(begin + _PIECES_AT_ONCE // 4, len(anchor))
             end = int(np.searchsorted(anchor, anchor[end - 1], side="right"))
-            found = _later_copies(table.slice(begin, end - begin), length)
-            if found:
-                yield found
+            yield from _later_copies(table.slice(begin, end - begin), length)
             begin = end
 
     return resolve
