@@ -58,9 +58,11 @@ def _bundle(texts: list[str], dimensions: int) -> np.ndarray:
     alphabet, symbols = _ranked(symbols)
     n = len(alphabet)
     grams = (symbols[:-2] * n + symbols[1:-1]) * n + symbols[2:]
-    # An n-gram belongs to the text of its middle letter.
-    has_letter = np.maximum(symbols[:-2], np.maximum(symbols[1:-1], symbols[2:])) > 0
-    keys, counts = np.unique((owner[1:-1] * n**_NGRAM + grams)[has_letter], return_counts=True)
+    # An n-gram belongs to the text of its first letter; none may reach into the next text.
+    a, b, c = symbols[:-2] > 0, symbols[1:-1] > 0, symbols[2:] > 0
+    text = np.where(a, owner[:-2], np.where(b, owner[1:-1], owner[2:]))
+    inside = (a | b | c) & ~(a & c & (owner[:-2] != owner[2:]))
+    keys, counts = np.unique((text * n**_NGRAM + grams)[inside], return_counts=True)
     owner, (grams, places) = keys // n**_NGRAM, np.unique(keys % n**_NGRAM, return_inverse=True)
     vectors = np.stack([_letter_vector(int(c), dimensions) for c in alphabet])
     bound = (

@@ -110,7 +110,7 @@ def features(texts: list[bytes | None]) -> Iterator[Features]:
 class FollowTheLeader:
     """Logistic regression with per-coordinate rates and L1 and L2 penalties."""
 
-    def __init__(self, alpha: float = 0.5, beta: float = 1.0, l1: float = 0.3, l2: float = 0.1):
+    def __init__(self, alpha: float = 2.0, beta: float = 1.0, l1: float = 0.3, l2: float = 0.1):
         self.alpha, self.beta, self.l1, self.l2 = alpha, beta, l1, l2
         self.z = np.zeros((1 << FEATURE_BITS) + 1)  # the last entry is the intercept
         self.n = np.zeros_like(self.z)
@@ -130,17 +130,18 @@ class FollowTheLeader:
 
 
 def train_quality_model(
-    labelled: DataFrame, max_rows: int = 12_000, learners: int = 6, passes: int = 2
+    labelled: DataFrame, max_rows: int = 12_000, learner_rows: int = 2_000, passes: int = 2
 ) -> np.ndarray:
     """Weights learnt from ``text`` and ``quality`` (0 or 1) of ``labelled``.
 
     Learns from about ``max_rows`` rows picked by a hash of the text. They are
-    dealt over ``learners`` tasks that train side by side; the model is the
-    mean of their weights. Rows without a label teach nothing.
+    dealt over tasks of about ``learner_rows`` that train side by side; the
+    model is the mean of their weights. Rows without a label teach nothing.
     """
     known = labelled.where("quality IN (0, 1)").select("text", F.col("quality").cast("int").alias("quality"))
     place = F.pmod(F.xxhash64(F.coalesce("text", F.lit(""))), F.lit(1 << 30))
-    share = min(1.0, max_rows / max(1, known.count()))
+    rows = known.count()
+    share, learners = min(1.0, max_rows / max(1, rows)), max(1, min(max_rows, rows) // learner_rows)
     sample = known.where(place < int(share * (1 << 30))).withColumn("learner", place % learners)
 
     def train(table: pa.Table) -> pa.Table:
