@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fixtrack.operators.issues import days_to_fix
 
 # Right-closed bin edges for issues per contributor; the last bin is open.
 ACTIVITY_EDGES = (0, 1, 4, 16, 64, 256, 1024)
@@ -208,7 +207,3 @@ def activity_by_organization(joined: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("active_contributors"),
         F.sum("_n").cast("bigint").alias("fixed_issues"),
     )
-
-
-def fix_days(fixed: DataFrame) -> DataFrame:
-    return days_to_fix(fixed)

@@ -1,6 +1,6 @@
 """Approximate summaries with a fixed memory per group.
 
-Distinct counts use HyperLogLog++ sketches and quantiles use Greenwald-Khanna
+Distinct counts use HyperLogLog sketches that stay exact for small sets, and quantiles use Greenwald-Khanna
 summaries, both merged map-side, so the shuffle carries one small sketch per
 group and task whatever the group's size.
 """
@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from fixtrack.functions.columns import DEFAULT_SINCE
 from fixtrack.operators.issues import filter_period
 
-# Relative standard deviation of the distinct-count sketch.
-DISTINCT_RSD = 0.01
+# The sketch has 2**14 registers: a relative standard deviation of 0.8 percent.
+DISTINCT_BITS = 14
 # Accuracy of the quantile summary: rank error at most 1 / accuracy of N.
 QUANTILE_ACCURACY = 10_000
 
@@ -24,7 +24,9 @@ def approx_unique_contributors(fixed: DataFrame, since=DEFAULT_SINCE) -> DataFra
     rows = filter_period(fixed, since)
     return rows.groupBy("project").agg(
         F.count("assignee").alias("total_issues"),
-        F.approx_count_distinct("assignee", DISTINCT_RSD).alias("approx_contributors"),
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("assignee", F.lit(DISTINCT_BITS))), F.lit(0)).alias(
+            "approx_contributors"
+        ),
     )
 
 

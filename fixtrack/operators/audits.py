@@ -109,7 +109,7 @@ def daily_fixes_from_lateness(per_key: DataFrame) -> DataFrame:
     """Fold per-key lateness counts (of one or many batches) into daily counts.
 
     ``fixed_issues`` counts distinct keys with an on-time row; days with only
-    late rows are left out, since the report lists days with fixes.
+    late rows are left to :func:`late_only_days`, since the report lists days with fixes.
     """
     per_day = per_key.groupBy("project", "day").agg(
         F.count_distinct(F.when(F.col("on_time_rows") > 0, F.col("key"))).alias("fixed_issues"),
@@ -121,6 +121,14 @@ def daily_fixes_from_lateness(per_key: DataFrame) -> DataFrame:
     )
 
 
+def late_only_days(per_key: DataFrame) -> DataFrame:
+    """Late rows per project and day where no row was on time, so that none goes uncounted."""
+    per_day = per_key.groupBy("project", "day").agg(
+        F.sum("on_time_rows").alias("_on_time_rows"), F.sum("late_rows").cast("bigint").alias("late_rows")
+    )
+    return per_day.where(F.col("_on_time_rows") == 0).select("project", "day", "late_rows")
+
+
 def daily_fixes_with_lateness(
     union: DataFrame, lateness_days: int = 30, since: datetime.date | None = DEFAULT_SINCE
 ) -> DataFrame:

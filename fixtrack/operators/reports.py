@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fixtrack.functions.columns import DEFAULT_SINCE
-from fixtrack.operators.contributors import join_contributors
 from fixtrack.operators.issues import filter_period, list_fixed_issues
+from fixtrack.operators.ordering import group_row_number
 
 
 def per_project_assignee(fixed: DataFrame) -> DataFrame:
@@ -96,15 +96,19 @@ def contributor_rank_order() -> list[Column]:
 
 
 def rank_contributors(per_contributor: DataFrame) -> DataFrame:
-    """Number contributor groups per project by falling count, fixed tie-break."""
-    w = Window.partitionBy("project").orderBy(*contributor_rank_order())
-    return per_contributor.withColumn("rank", F.row_number().over(w))
+    """Number contributor groups per project by falling count, fixed tie-break.
+
+    The groups of a large project are ranked in many tasks.
+    """
+    ranked = group_row_number(per_contributor, ["project"], contributor_rank_order(), "rank")
+    return ranked.withColumn("rank", F.col("rank").cast("int"))
 
 
 def top_contributors(per_contributor: DataFrame, n: int = 5) -> DataFrame:
     """Top ``n`` contributor groups of each project (rank not returned)."""
+    w = Window.partitionBy("project").orderBy(*contributor_rank_order())
     return (
-        rank_contributors(per_contributor)
+        per_contributor.withColumn("rank", F.row_number().over(w))
         .where(F.col("rank") <= n)
         .select("project", "full_name", "organization", "fixed_issues")
     )
@@ -205,7 +209,3 @@ def per_source_counts(
     for c in zero:
         out = out.withColumn(c, F.coalesce(F.col(c), F.lit(0).cast("bigint")))
     return out
-
-
-def join_for_reports(fixed: DataFrame, contributors: DataFrame) -> DataFrame:
-    return join_contributors(fixed, contributors)

@@ -181,17 +181,18 @@ def ordinal_index(df: DataFrame, value: str, order: Sequence[str], out: str = "i
 TIME_UNITS = (("year", 365), ("month", 30), ("week", 7), ("day", 1))
 
 
-def _log_ceil(x: Column) -> Column:
-    return F.pow(F.lit(10.0), F.ceil(F.log10(x)))
+# Steps between ticks, by unit; the first that gives at most TICK_LIMIT ticks is taken, else the last.
+TICK_STEPS = {"year": (1, 2, 5, 10, 20, 50, 100, 200, 500, 1000), "month": (1, 3), "week": (1,), "day": (1,)}
+TICK_LIMIT = 10
 
 
 def time_grid(df: DataFrame, group_cols: Sequence[str], day: str) -> DataFrame:
     """Calendar tick boundaries spanning each group's days.
 
     The unit is the largest of year, month, week and day that fits three
-    times in the span. With more than ten units, months are thinned to
-    quarters and years to steps of 1, 2 or 5 times a power of ten, aligned
-    to multiples of the step. Weeks start on Sunday. Ticks are the unit
+    times in the span. Where that makes more than ten ticks, months are thinned
+    to quarters and years to the smallest sufficient round step, aligned to
+    multiples of the step. Weeks start on Sunday. Ticks are the unit
     boundaries after the floored first day, up to the last day.
     """
     span = df.groupBy(*group_cols).agg(F.min(day).alias("first_day"), F.max(day).alias("last_day"))
@@ -203,25 +204,13 @@ def time_grid(df: DataFrame, group_cols: Sequence[str], day: str) -> DataFrame:
         .otherwise("day")
     )
     span = span.withColumn("unit", unit)
-    units = (
-        F.when(F.col("unit") == "year", days / 365.0)
-        .when(F.col("unit") == "month", days / 30.0)
-        .when(F.col("unit") == "week", days / 7.0)
-        .otherwise(days.cast("double"))
-    )
-    span = span.withColumn("_units", units)
-    year_step = _log_ceil(F.col("_units") / 15)
-    year_step = (
-        F.when(F.col("_units") / year_step < 2, year_step / 5)
-        .when(F.col("_units") / year_step < 5, year_step / 2)
-        .otherwise(year_step)
-    )
-    step = (
-        F.when(F.col("_units") <= 10, F.lit(1))
-        .when(F.col("unit") == "month", F.lit(3))
-        .when(F.col("unit") == "year", F.greatest(F.lit(1), year_step.cast("int")))
-        .otherwise(F.lit(1))
-    ).cast("int")
+    step = F.lit(None).cast("int")
+    for name, length in TIME_UNITS:
+        steps = TICK_STEPS[name]
+        chosen = F.lit(steps[-1])
+        for size in reversed(steps[:-1]):
+            chosen = F.when(days <= TICK_LIMIT * size * length, size).otherwise(chosen)
+        step = F.when(F.col("unit") == name, chosen).otherwise(step)
     span = span.withColumn("step", step)
     fd = F.col("first_day")
     start = (

@@ -30,7 +30,6 @@ from fixtrack.sources.storage import (
     exists,
     new_run_folder,
     read_marker,
-    upsert,
     write_marker,
 )
 from fixtrack.sources.tables import CONTRIBUTOR_SCHEMA, FACT_SCHEMA, RAW_ISSUE_SCHEMA, Tables
@@ -49,7 +48,13 @@ SNAPSHOT_SCHEMA = T.StructType(
     [T.StructField("run_date", T.DateType()), T.StructField("source", T.StringType())] + FACT_SCHEMA.fields
 )
 
-CONTRIBUTOR_KEYS = ["username"]
+# A staged extract: the raw columns and the reject reason, with ``source``
+# (the partition column) last.
+STAGED_EXTRACT_SCHEMA = T.StructType(
+    [f for f in RAW_ISSUE_SCHEMA.fields if f.name != "source"]
+    + [T.StructField("reject_reason", T.StringType()), T.StructField("source", T.StringType())]
+)
+
 ISSUE_KEYS = ["project", "key"]
 
 
@@ -124,8 +129,9 @@ def stage_extract(raw: DataFrame, folder: str) -> DataFrame:
     Writing once cuts the lineage: later steps read these files, not the
     exports, so a retried task never sees a different extract.
     """
-    issues.split_rejects(raw).write.mode("overwrite").partitionBy("source").parquet(folder)
-    return raw.sparkSession.read.parquet(folder)
+    rejects = issues.split_rejects(raw).hint("rebalance", "source")
+    rejects.write.mode("overwrite").partitionBy("source").parquet(folder)
+    return raw.sparkSession.read.schema(STAGED_EXTRACT_SCHEMA).parquet(folder)
 
 
 def _audit(staged: DataFrame, sources: DataFrame) -> DataFrame:
@@ -163,7 +169,7 @@ def ingest_fixed_issues(
     staged = stage_extract(issues.qualifying_rows(t.tracker_issues, t.issue_sources, since), s.scratch("extract"))
     _write_outcome(s, run, staged, t.issue_sources)
     accepted = staged.where(F.col("reject_reason").isNull())
-    s.fixed_issues.upsert(issue_versions(accepted), issue_version_order(), s.scratch("merge"))
+    s.fixed_issues.upsert(issue_versions(accepted), issue_version_order())
     return s.fixed_issues.read().select(*FACT_COLUMNS)
 
 
@@ -175,14 +181,15 @@ def append_issue_load(
     folder: str,
     store: str | None = None,
     since: datetime.date = DEFAULT_SINCE,
-    run: str = "append",
+    run: str | None = None,
 ) -> DataFrame:
     """Load every accepted row by plain append, one commit per source.
 
     Each source's rows go to the partition (load, source) of the table, so
     resuming a stopped run rewrites that source's partition instead of
-    appending it twice; a second run with another ``run`` name appends again.
+    appending it twice. Every call appends, unless it names a ``run`` to resume.
     """
+    run = run or f"append-{uuid.uuid4().hex}"
     t = Tables(spark, folder)
     s = open_store(spark, store, "append")
     staged = stage_extract(issues.qualifying_rows(t.tracker_issues, t.issue_sources, since), s.scratch("extract"))
@@ -220,13 +227,11 @@ APPEND_ISSUE_LOAD_SQL = with_inputs(
 def store_contributors(
     spark: SparkSession, facts: DataFrame, directory: DataFrame, rules: DataFrame, s: Store, run: str
 ) -> DataFrame:
-    """Upsert the contributors of ``facts`` on username; list unknown assignees."""
-    built = contributors.build_contributors(facts, directory, rules)
-    version = s.contributors.latest()
-    if version is None:
-        s.contributors.write(built)
-    else:
-        upsert(s.contributors, built, CONTRIBUTOR_KEYS)
+    """Store the contributors of ``facts`` as the next version; list unknown assignees.
+
+    The table is rebuilt, not merged, so people without issues leave it.
+    """
+    s.contributors.write(contributors.build_contributors(facts, directory, rules))
     contributors.unknown_assignees(facts, directory).write.mode("overwrite").parquet(
         s.path(f"unknown_assignees/run={run}")
     )
@@ -254,11 +259,7 @@ def load_contributors(
     t = tables(spark, folder)
     s = open_store(spark, store, "load-contributors")
     facts = fixed(t)
-    rows = contributors.load_contributor_rows(facts, t.directory_users)
-    if s.contributors.latest() is None:
-        s.contributors.write(rows)
-    else:
-        upsert(s.contributors, rows, CONTRIBUTOR_KEYS)
+    s.contributors.write(contributors.load_contributor_rows(facts, t.directory_users))
     contributors.lookup_misses(facts, t.directory_users).write.mode("overwrite").parquet(
         s.path(f"unresolved_assignees/run={run}")
     )
@@ -352,10 +353,25 @@ def dated_source_snapshots(
         day_of("created").alias("created"),
         day_of("updated").alias("updated"),
     ).distinct()
-    write_snapshots(extracts, s.path("snapshots"))
+    path = s.path("snapshots")
+    if exists(spark, path):
+        extracts = extracts.unionByName(emptied_snapshots(t.tracker_issues, extracts, path), allowMissingColumns=True)
+    write_snapshots(extracts, path)
     return read_snapshots(spark, s.path("snapshots"))
 
 
+def emptied_snapshots(raw: DataFrame, extracts: DataFrame, path: str) -> DataFrame:
+    """Stored (run_date, source) extracts that were fetched again and now hold no row.
+
+    Written as one row without an issue, which readers skip, they replace the
+    earlier extract.
+    """
+    keys = ["run_date", "source"]
+    fetched = raw.select(F.to_date("fetched_at").alias("run_date"), "source")
+    stored = read_snapshots(raw.sparkSession, path).select(*keys).distinct()
+    return stored.join(fetched, keys, "left_semi").join(extracts, keys, "left_anti")
+
+
 def write_snapshots(extracts: DataFrame, path: str) -> None:
     """Replace the stored extract of every (run_date, source) present in ``extracts``.
 
@@ -372,7 +388,8 @@ def write_snapshots(extracts: DataFrame, path: str) -> None:
 
 
 def read_snapshots(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(SNAPSHOT_SCHEMA).parquet(path).select(*SNAPSHOT_SCHEMA.fieldNames())
+    rows = spark.read.schema(SNAPSHOT_SCHEMA).parquet(path).select(*SNAPSHOT_SCHEMA.fieldNames())
+    return rows.where(F.col("key").isNotNull())
 
 
 DATED_SOURCE_SNAPSHOTS_SQL = with_inputs(
@@ -411,8 +428,11 @@ def write_staging(
         day_of("created").alias("created"),
         day_of("updated").alias("updated"),
     )
-    staging.write_staging(facts, s.path("staging"), run_date)
-    return staging.read_staging_files(spark, s.path("staging"))
+    # A day written again gets a new version, which holds no file for a source without rows.
+    day = VersionedTable(spark, s.path(f"staging/{run_date:%Y%m%d}"), staging.STAGED_TEXT_SCHEMA)
+    target = day.next_folder()
+    staging.write_staging(facts, target, run_date)
+    return staging.read_staging_files(spark, target)
 
 
 def read_staging(spark: SparkSession, folder: str) -> DataFrame:
@@ -421,14 +441,15 @@ def read_staging(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_staged_batches(
-    spark: SparkSession, folder: str, store: str | None = None, run: str = "staged"
+    spark: SparkSession, folder: str, store: str | None = None, run: str | None = None
 ) -> DataFrame:
     """Parse staged lines, quarantine bad ones, append the good rows.
 
     Each load writes its own partition ``load=<run>`` of the staged-issue,
-    quarantine and count tables; rerunning a load replaces its partition
-    instead of doubling it, and another load appends next to it.
+    quarantine and count tables, and of the appended fixed issues. Every call
+    loads anew; naming the ``run`` of a stopped load replaces its partition.
     """
+    run = run or f"staged-{uuid.uuid4().hex}"
     s = open_store(spark, store, "staged")
     parsed_path = s.scratch("parsed")
     staging.parse_staged_lines(tables(spark, folder).staged_lines).write.parquet(parsed_path)
@@ -437,6 +458,11 @@ def load_staged_batches(
     staging.staged_counts(parsed).write.mode("overwrite").parquet(s.path(f"staged_counts/load={run}"))
     good = staging.good_staged_rows(parsed)
     good.write.mode("overwrite").parquet(s.path(f"staged_issues/load={run}"))
+    appended = good.select(*FACT_COLUMNS, F.lit(run).alias("load"), F.lit("staged").alias("source"))
+    (
+        appended.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .partitionBy("load", "source").parquet(s.path("fixed_issues_appended"))
+    )
     return read_staged_issues(spark, s.path("staged_issues"))
 
 
@@ -514,12 +540,10 @@ def catalog_organization_report(
     """
     t = tables(spark, folder)
     s = open_store(spark, store, "catalog")
-    location = s.path(f"catalog/{uuid.uuid4().hex}")
-    facts = fixed(t)
-    facts.write.parquet(f"{location}/fixed_issues")
-    stored = spark.read.schema(FACT_SCHEMA).parquet(f"{location}/fixed_issues")
-    contributors.build_contributors(stored, t.directory_users, t.org_rules).write.parquet(f"{location}/contributors")
-    names = create_tables(spark, location, prefix=f"fixtrack_{uuid.uuid4().hex[:12]}")
+    ingest_fixed_issues(spark, folder, s.root)
+    stored = s.fixed_issues.read().select(*FACT_COLUMNS)
+    store_contributors(spark, stored, t.directory_users, t.org_rules, s, "catalog")
+    names = create_tables(spark, s.root, prefix=f"fixtrack_{uuid.uuid4().hex[:12]}")
     args = {"issues": names["fixed_issues"], "people": names["contributors"], "since": since}
     return spark.sql(ORGANIZATION_REPORT_STATEMENT, args=args)
 
@@ -539,12 +563,10 @@ class RefreshFailed(RuntimeError):
         self.failed = failed
 
 
-# A staged extract: the raw columns and the reject reason, with ``source``
-# (the partition column) last.
-STAGED_EXTRACT_SCHEMA = T.StructType(
-    [f for f in RAW_ISSUE_SCHEMA.fields if f.name != "source"]
-    + [T.StructField("reject_reason", T.StringType()), T.StructField("source", T.StringType())]
-)
+def _refresh_to_resume(s: Store) -> str | None:
+    today = f"refresh-{datetime.date.today()}-"
+    runs = [name for name in children(s.spark, s.path("_progress")) if name.startswith(today)]
+    return next((name for name in runs if not s.done(name, "contributors")), None)
 
 
 def nightly_refresh(
@@ -561,13 +583,15 @@ def nightly_refresh(
     source at a time when that scan fails, to tell which source failed), the upsert of all staged rows runs once, and the
     contributor step starts only after every source has been staged and
     upserted. Running the same ``run`` again after a stop resumes where it
-    stopped. If any source fails, :class:`RefreshFailed` is raised after the
+    stopped; without ``run`` an unfinished run of the same day is resumed, else a
+    new one starts. If any source fails, :class:`RefreshFailed` is raised after the
     other sources have been staged, and the contributor step does not run.
     Returns the stored contributor table.
     """
     t = Tables(spark, folder)
     s = open_store(spark, store, "nightly")
-    run = run or datetime.date.today().isoformat()
+    run = run or _refresh_to_resume(s) or f"refresh-{datetime.date.today()}-{uuid.uuid4().hex}"
+    s.mark(run, "started")
     extract_root = s.path(f"_runs/{run}/extract")
     # The configured sources: a small configuration table.
     names = [name for (name,) in t.issue_sources.select("name").orderBy("name").collect()]
@@ -608,7 +632,7 @@ def nightly_refresh(
     if not s.done(run, "upsert") and staged is not None:
         _write_outcome(s, run, staged, t.issue_sources)
         accepted = staged.where(F.col("reject_reason").isNull())
-        s.fixed_issues.upsert(issue_versions(accepted), issue_version_order(), s.scratch("merge"))
+        s.fixed_issues.upsert(issue_versions(accepted), issue_version_order())
         s.mark(run, "upsert")
     if not s.done(run, "contributors"):
         facts = s.fixed_issues.read().select(*FACT_COLUMNS)

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from fixtrack.sources.storage import BucketedTable, VersionedTable
 from fixtrack.sources.tables import CONTRIBUTOR_SCHEMA, FACT_SCHEMA
 
 # The two stored tables and their declared schemas.
@@ -21,17 +22,28 @@ STORED_TABLES = {"fixed_issues": FACT_SCHEMA, "contributors": CONTRIBUTOR_SCHEMA
 def create_tables(spark: SparkSession, location: str, prefix: str = "fixtrack") -> dict[str, str]:
     """Declare ``<prefix>_fixed_issues`` and ``<prefix>_contributors`` over ``location``.
 
-    Each table reads the Parquet files under ``location/<table>``. A table
-    that is already declared is kept as it is, so running this again is a
-    no-op. Returns the catalog name of each table.
+    ``location`` is a store, of which the current rows are declared, or a
+    folder with plain Parquet files under ``location/<table>``. Names that are
+    already declared are pointed at ``location``; call this again after a load
+    to see its rows. Returns the catalog name of each table.
     """
     names = {}
     for table, schema in STORED_TABLES.items():
-        name = f"{prefix}_{table}"
-        if not spark.catalog.tableExists(name):
-            spark.catalog.createTable(
-                name, path=f"{location.rstrip('/')}/{table}", source="parquet", schema=schema
+        name, path = f"{prefix}_{table}", f"{location.rstrip('/')}/{table}"
+        if spark.catalog.tableExists(name):
+            kind = "VIEW" if spark.catalog.getTable(name).tableType == "VIEW" else "TABLE"
+            spark.sql(f"DROP {kind} {name}")
+        buckets = BucketedTable(spark, path, schema, []).manifest()
+        if buckets:
+            # The files of earlier loads lie in other partitions, which the filter prunes.
+            held = ", ".join(f"'{folder}/{bucket}'" for bucket, folder in sorted(buckets.items()))
+            spark.sql(
+                f"CREATE VIEW {name} AS SELECT {', '.join(schema.fieldNames())} FROM parquet.`{path}` "
+                f"WHERE concat('write=', write, '/', bucket) IN ({held})"
             )
+        else:
+            current = VersionedTable(spark, path, schema).latest_folder() or path
+            spark.catalog.createTable(name, path=current, source="parquet", schema=schema)
         names[table] = name
     return names
 

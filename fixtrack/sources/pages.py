@@ -30,7 +30,7 @@ Fetch = Callable[[int, int], Iterable[tuple]]
 
 
 def page_bounds(rows: int, page_size: int) -> list[tuple[int, int]]:
-    """(offset, limit) of every page of a search capped at ``rows`` rows."""
+    """(offset, limit) of every page of the first ``rows`` rows of a search."""
     if rows < 0 or page_size < 1:
         raise ValueError("rows must be >= 0 and page_size >= 1")
     return [(offset, min(page_size, rows - offset)) for offset in range(0, rows, page_size)]
@@ -39,7 +39,7 @@ def page_bounds(rows: int, page_size: int) -> list[tuple[int, int]]:
 def paged_source(fetch: Fetch, name: str, schema: T.StructType = PAGE_SCHEMA) -> type[DataSource]:
     """A data source class named ``name`` that reads pages through ``fetch``.
 
-    Options: ``rows`` (the request cap, required) and ``page_size``
+    Options: ``rows`` (the number expected, required) and ``page_size``
     (default 1000).
     """
 
@@ -49,14 +49,19 @@ def paged_source(fetch: Fetch, name: str, schema: T.StructType = PAGE_SCHEMA) ->
             self.page_size = int(options.get("page_size", 1000))
 
         def partitions(self):
-            return [InputPartition(bounds) for bounds in page_bounds(self.rows, self.page_size)]
+            pages = [InputPartition((*bounds, False)) for bounds in page_bounds(self.rows, self.page_size)]
+            return [*pages, InputPartition((self.rows, self.page_size, True))]
 
         def read(self, partition):
-            offset, limit = partition.value
-            for n, row in enumerate(fetch(offset, limit)):
-                if n >= limit:
+            offset, limit, to_the_end = partition.value
+            while True:
+                page = [tuple(row) for row in fetch(offset, limit)]
+                if len(page) > limit:
+                    raise ValueError(f"a page of {limit} rows at {offset} came with {len(page)}")
+                yield from page
+                if not to_the_end or not page:
                     break
-                yield tuple(row)
+                offset += len(page)
 
     class PagedSource(DataSource):
         @classmethod
@@ -80,6 +85,10 @@ def read_pages(
     name: str = "tracker_pages",
     schema: T.StructType = PAGE_SCHEMA,
 ) -> DataFrame:
-    """Read a paged search of at most ``rows`` rows as one DataFrame."""
+    """Read a whole paged search as one DataFrame.
+
+    ``rows`` is the number of rows expected. Their pages are read side by
+    side; one more partition reads whatever follows them, to the end.
+    """
     spark.dataSource.register(paged_source(fetch, name, schema))
     return spark.read.format(name).option("rows", rows).option("page_size", page_size).load()

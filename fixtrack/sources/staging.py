@@ -11,6 +11,7 @@ import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fixtrack.functions.columns import (
     NULL_MARKER,
@@ -53,24 +54,29 @@ def write_staging(batch: DataFrame, folder: str, run_date: datetime.date) -> Non
     """Write each source's facts as one staging file per run day and source.
 
     ``batch`` holds the fact columns and ``source``. A staging file is the
-    folder ``file_name=<YYYYMMDD><source>.dat``; rewriting a name replaces
-    that file only (dynamic partition overwrite), never appending to it.
+    folder ``file_name=<YYYYMMDD><source>.dat`` inside ``folder``, which holds
+    one write and nothing else.
     """
     lines = batch.select(
         staging_file_name(run_date, F.col("source")).alias("file_name"),
         serialize_line(batch).alias("value"),
     )
     (
-        lines.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        lines.hint("rebalance", "file_name")
+        .write.mode("overwrite")
         .partitionBy("file_name")
         .text(folder)
     )
 
 
+STAGED_TEXT_SCHEMA = T.StructType(
+    [T.StructField("value", T.StringType()), T.StructField("file_name", T.StringType())]
+)
+
+
 def read_staging_files(spark: SparkSession, folder: str) -> DataFrame:
     """Lines of written staging files as (file_name, line)."""
-    return spark.read.schema("value string, file_name string").text(folder).select(
+    return spark.read.schema(STAGED_TEXT_SCHEMA).text(folder).select(
         "file_name", F.col("value").alias("line")
     )
 

@@ -68,6 +68,11 @@ def children(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _path(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     """Create (or replace) a small marker file."""
     fs, p = _path(spark, path)
@@ -123,6 +128,14 @@ class VersionedTable:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(self._folder(version))
 
+    def latest_folder(self) -> str | None:
+        latest = self.latest()
+        return None if latest is None else self._folder(latest)
+
+    def next_folder(self) -> str:
+        """Where the next version goes, for writers of other formats than Parquet."""
+        return self._folder((self.latest() or 0) + 1)
+
     def write(self, df: DataFrame, version: int | None = None) -> int:
         """Write ``df`` as ``version`` (default: the next one) and return it."""
         if version is None:
@@ -140,31 +153,6 @@ def merge_latest(rows: DataFrame, keys: Sequence[str], order: Sequence[Column])
     return rows.withColumn("_keep", F.row_number().over(w)).where(F.col("_keep") == 1).drop("_keep")
 
 
-def upsert(
-    table: VersionedTable,
-    new_rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[Column] | None = None,
-    version: int | None = None,
-) -> int:
-    """Merge ``new_rows`` into ``table`` on ``keys`` and write the next version.
-
-    With ``order`` the first row per key in that order survives, old or new,
-    so merging the same rows again changes nothing. Without it new rows
-    replace old rows of the same key.
-    """
-    old = table.read()
-    cols = [f.name for f in table.schema.fields]
-    new_rows = new_rows.select(*cols)
-    if order is None:
-        merged = old.join(new_rows.select(*keys), list(keys), "left_anti").unionByName(
-            merge_latest(new_rows, keys, [F.lit(1)])
-        )
-    else:
-        merged = merge_latest(old.unionByName(new_rows), keys, order)
-    return table.write(merged, version)
-
-
 def append(spark: SparkSession, df: DataFrame, folder: str) -> None:
     """Plain append: one Spark job and one commit."""
     df.write.mode("append").parquet(folder)
@@ -173,12 +161,11 @@ def append(spark: SparkSession, df: DataFrame, folder: str) -> None:
 class BucketedTable:
     """A keyed Parquet table split into hash buckets of its key.
 
-    An upsert reads and rewrites only the buckets its new rows fall into:
-    the merged rows of those buckets are first written to a fresh folder
-    (which cuts the lineage to the table being replaced), then copied over
-    the touched bucket partitions with dynamic partition overwrite. Other
-    buckets are never read or written. Merging is deterministic, so an
-    upsert interrupted at any point can simply be run again.
+    An upsert reads only the buckets its new rows fall into and writes them
+    merged, once, into a folder of its own. A small manifest then names the
+    folder that holds each bucket. Until the new manifest is complete readers
+    keep using the one before, so an upsert stopped at any point leaves the
+    table as it was and can simply be run again.
     """
 
     BUCKET = "bucket"
@@ -204,16 +191,30 @@ class BucketedTable:
     def bucket_of(self) -> Column:
         return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
 
-    def _stored_schema(self) -> T.StructType:
-        return T.StructType(self.schema.fields + [T.StructField(self.BUCKET, T.IntegerType())])
-
-    def _marker(self) -> str:
-        return f"{self.root}/_committed"
-
-    def read_with_buckets(self) -> DataFrame:
-        if read_marker(self.spark, self._marker()) is None:
-            return self.spark.createDataFrame([], self._stored_schema())
-        return self.spark.read.schema(self._stored_schema()).parquet(self.root)
+    def manifest(self) -> dict[int, str]:
+        """The folder that holds each bucket, by the latest complete manifest."""
+        for name in reversed(children(self.spark, f"{self.root}/_manifests")):
+            lines = (read_marker(self.spark, f"{self.root}/_manifests/{name}") or "").split("\n")
+            if lines[-1] == "complete":
+                return {int(b): folder for b, folder in (line.split(" ") for line in lines[:-1])}
+        return {}
+
+    def _switch(self, manifest: dict[int, str]) -> None:
+        taken = children(self.spark, f"{self.root}/_manifests")
+        number = int(taken[-1]) + 1 if taken else 1
+        text = "\n".join([*(f"{b} {folder}" for b, folder in sorted(manifest.items())), "complete"])
+        write_marker(self.spark, f"{self.root}/_manifests/{number:08d}", text)
+
+    def read_with_buckets(self, buckets: Sequence[int] | None = None) -> DataFrame:
+        """The stored rows with their bucket; only the files of ``buckets``, if given, are read."""
+        stored = T.StructType(self.schema.fields + [T.StructField(self.BUCKET, T.IntegerType())])
+        manifest = self.manifest()
+        held = [b for b in manifest if buckets is None or b in set(buckets)]
+        if not held:
+            return self.spark.createDataFrame([], stored)
+        paths = [f"{self.root}/{manifest[b]}/{self.BUCKET}={b}" for b in held]
+        rows = self.spark.read.schema(stored).option("basePath", self.root).parquet(*paths)
+        return rows.select(*stored.fieldNames())
 
     def read(self) -> DataFrame:
         return self.read_with_buckets().select(*self.columns)
@@ -233,36 +234,16 @@ class BucketedTable:
         contested = flagged.where(F.col("_hit")).drop("_hit").unionByName(new)
         return untouched.unionByName(merge_latest(contested, keys, order))
 
-    def upsert(self, new_rows: DataFrame, order: Sequence[Column], scratch: str) -> None:
-        """Merge ``new_rows`` on the keys; the first row per key in ``order`` survives.
-
-        ``scratch`` is a folder this call may create for the merged buckets.
-        """
+    def upsert(self, new_rows: DataFrame, order: Sequence[Column]) -> None:
+        """Merge ``new_rows`` on the keys; the first row per key in ``order`` survives."""
         new = new_rows.select(*self.columns).withColumn(self.BUCKET, self.bucket_of())
-        # At most ``buckets`` small integers: listing them lets the scan of
-        # the stored table prune every untouched bucket folder.
+        # At most ``buckets`` small integers.
         touched = [r[0] for r in new.select(self.BUCKET).distinct().collect()]
         if not touched:
             return
-        if read_marker(self.spark, self._marker()) is None:
-            # Nothing stored yet: the merged rows need no copy, since the
-            # write does not read the folder it replaces.
-            staged = merge_latest(new, [self.BUCKET, *self.keys], order)
-        else:
-            old = self.read_with_buckets().where(F.col(self.BUCKET).isin(touched))
-            merged = self._merge(old, new, order)
-            merged.write.mode("overwrite").parquet(scratch)
-            staged = self.spark.read.schema(self._stored_schema()).parquet(scratch)
-        # Rebalancing on the bucket keeps each bucket's rows together in few
-        # files, while adaptive execution splits a bucket too large for one
-        # task and merges small ones.
-        (
-            staged.hint("rebalance", self.BUCKET)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(self.BUCKET)
-            .parquet(self.root)
-        )
-        # Dynamic partition overwrite leaves no _SUCCESS file; this marker
-        # says the table holds at least one committed upsert.
-        write_marker(self.spark, self._marker(), "committed")
+        folder = f"write=w{uuid.uuid4().hex}"
+        merged = self._merge(self.read_with_buckets(touched), new, order)
+        # Rebalancing keeps each bucket's rows together in few files, while
+        # adaptive execution splits a bucket too large for one task.
+        merged.hint("rebalance", self.BUCKET).write.partitionBy(self.BUCKET).parquet(f"{self.root}/{folder}")
+        self._switch(self.manifest() | dict.fromkeys(touched, folder))

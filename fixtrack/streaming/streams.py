@@ -27,7 +27,7 @@ from fixtrack.plans.storage_jobs import (
     stage_extract,
 )
 from fixtrack.sources import extracts, staging
-from fixtrack.sources.storage import VersionedTable, exists
+from fixtrack.sources.storage import VersionedTable, exists, is_folder
 from fixtrack.sources.tables import CONTRIBUTOR_SCHEMA, RAW_ISSUE_SCHEMA, Tables
 
 TOTALS_SCHEMA = T.StructType(
@@ -84,16 +84,16 @@ def read_fetch_stream(spark: SparkSession, path: str, glob: str | None = None, f
     return reader.parquet(path)
 
 
-def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool = True) -> None:
+def _run(stream: DataFrame, handler, checkpoint: str) -> None:
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    query = writer.start()
-    if available_now:
-        query.awaitTermination()
+    writer.trigger(availableNow=True).start().awaitTermination()
 
 
 def _fetch_stream_of(spark: SparkSession, folder: str, landing: str | None, files_per_batch: int | None) -> DataFrame:
     """Fetches from ``landing`` (default: the tracker export of ``folder``)."""
+    export = f"{folder}/tracker_issues.parquet"
+    if landing is None and is_folder(spark, export):
+        return read_fetch_stream(spark, export, None, files_per_batch)
     if landing is None:
         return read_fetch_stream(spark, folder, "tracker_issues.parquet", files_per_batch)
     return read_fetch_stream(spark, landing, None, files_per_batch)
@@ -110,7 +110,7 @@ def _upsert_batch(s: Store, batch: DataFrame, sources: DataFrame, since, batch_i
         s.path(f"rejected_issues/batch={batch_id}")
     )
     versions = issue_versions(staged.where(F.col("reject_reason").isNull()))
-    s.fixed_issues.upsert(versions, issue_version_order(), s.scratch("merge"))
+    s.fixed_issues.upsert(versions, issue_version_order())
     return versions
 
 
@@ -154,10 +154,10 @@ def stream_project_totals(
     """Per-project totals kept current while fetches stream in.
 
     The stored counts per (project, assignee) change by the difference
-    between the touched buckets of the fixed-issue table after and before
-    each batch's upsert, so a later version of an issue moves its count.
-    The rows of the touched buckets before the upsert are saved once per
-    batch, which keeps a replayed batch from applying its change twice.
+    between the batch's issues as stored after and before its upsert, so a
+    later version of an issue moves its count. The issues before the upsert
+    are saved once per batch, which keeps a replayed batch from applying its
+    change twice.
     """
     t = Tables(spark, folder)
     s = open_store(spark, store, "stream-totals")
@@ -169,22 +169,17 @@ def stream_project_totals(
     def handle(batch: DataFrame, batch_id: int) -> None:
         if s.done(f"batch={batch_id}", "totals"):
             return
+        q = issues.qualifying_rows(batch, sources, since)
+        # At most one small integer per bucket.
+        touched = [b for (b,) in q.select(table.bucket_of()).distinct().collect()]
         before_path = s.path(f"_batches/before/batch={batch_id}")
         if not s.done(f"batch={batch_id}", "before"):
-            q = issues.qualifying_rows(batch, sources, since)
-            touched = q.select(table.bucket_of().alias(table.BUCKET)).distinct()
-            table.read_with_buckets().join(touched, table.BUCKET, "left_semi").write.mode("overwrite").parquet(
-                before_path
-            )
+            rows = table.read_with_buckets(touched).join(q.select(*table.keys), table.keys, "left_semi")
+            rows.select("project", "key", "assignee").write.mode("overwrite").parquet(before_path)
             s.mark(f"batch={batch_id}", "before")
-        before = spark.read.schema(table._stored_schema()).parquet(before_path)
+        before = spark.read.schema("project string, key string, assignee string").parquet(before_path)
         _upsert_batch(s, batch, sources, since, batch_id)
-        touched = before.select(table.BUCKET).union(
-            issue_versions(issues.qualifying_rows(batch, sources, since)).select(
-                table.bucket_of().alias(table.BUCKET)
-            )
-        ).distinct()
-        after = table.read_with_buckets().join(touched, table.BUCKET, "left_semi")
+        after = table.read_with_buckets(touched).join(q.select(*table.keys), table.keys, "left_semi")
         delta = (
             _assignee_counts(after)
             .unionByName(_assignee_counts(before).withColumn("n", -F.col("n")))
@@ -234,7 +229,8 @@ def stream_daily_fixes(
     which depends on arrival order; here a row is late by its own fetch and
     update times. Each batch writes its on-time and late row counts per
     (project, day, key) into its own partition (a replayed batch overwrites
-    it), and the daily counts fold all partitions. After every row has
+    it), and the daily counts fold all partitions. Days with late rows only are
+    stored beside them as ``late_only_days``. After every row has
     arrived the result equals the batch job, whatever the order or batching.
     """
     t = Tables(spark, folder)
@@ -252,6 +248,7 @@ def stream_daily_fixes(
     if not exists(spark, per_key_path):
         return audits.daily_fixes_from_lateness(spark.createDataFrame([], LATENESS_SCHEMA))
     per_key = spark.read.schema(LATENESS_SCHEMA).parquet(per_key_path)
+    audits.late_only_days(per_key).write.mode("overwrite").parquet(s.path("late_only_days"))
     return audits.daily_fixes_from_lateness(per_key)
 
 
@@ -323,35 +320,36 @@ def stream_staged_files(
     store: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Load staged files as they land; each file name is loaded once.
+    """Load staged files as they land; each line of a file is loaded once.
 
     ``landing`` holds one folder ``file_name=<name>`` per staged file with
     the columns ``line_id`` and ``line``. Good rows and quarantined lines of
-    each batch go to that batch's partition; names loaded by an earlier
-    batch are skipped, so a file landing again under the same name adds
-    nothing.
+    each batch go to that batch's partition. A file may land in several parts;
+    lines loaded by an earlier batch are skipped, so a file landing again under
+    the same name adds nothing.
     """
     s = open_store(spark, store, "stream-staged")
-    loaded_path = s.path("loaded_files")
+    loaded_path = s.path("loaded_lines")
+    line_key = ["file_name", "line_id"]
 
     def loaded_before(batch_id: int) -> DataFrame:
-        schema = T.StructType([T.StructField("file_name", T.StringType()), T.StructField("batch", T.LongType())])
+        schema = "file_name string, line_id long, batch long"
         if not exists(spark, loaded_path):
             return spark.createDataFrame([], schema)
         return spark.read.schema(schema).parquet(loaded_path).where(F.col("batch") != batch_id)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.join(loaded_before(batch_id).select("file_name"), "file_name", "left_anti")
+        fresh = batch.join(loaded_before(batch_id).select(*line_key), line_key, "left_anti")
         parsed_path = s.path(f"_batches/parsed/batch={batch_id}")
         staging.parse_staged_lines(fresh).write.mode("overwrite").parquet(parsed_path)
         parsed = spark.read.parquet(parsed_path)
+        fresh.select(*line_key).write.mode("overwrite").parquet(f"{loaded_path}/batch={batch_id}")
         staging.quarantined_lines(parsed).write.mode("overwrite").parquet(
             s.path(f"quarantined_lines/batch={batch_id}")
         )
         staging.good_staged_rows(parsed).write.mode("overwrite").parquet(
             s.path(f"staged_issues/load={batch_id}")
         )
-        parsed.select("file_name").distinct().write.mode("overwrite").parquet(f"{loaded_path}/batch={batch_id}")
 
     reader = spark.readStream.schema(STAGED_FILE_SCHEMA)
     if files_per_batch:

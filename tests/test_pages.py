@@ -37,13 +37,19 @@ def test_pages_give_back_every_row_of_the_export(spark, data_root, page_size):
     total = pq.read_metadata(path).num_rows
     fetch = _search(path)
     got = read_pages(spark, fetch, rows=total + 5, page_size=page_size)
-    assert got.rdd.getNumPartitions() == len(page_bounds(total + 5, page_size))
+    assert got.rdd.getNumPartitions() == len(page_bounds(total + 5, page_size)) + 1
     want = spark.read.parquet(path).select(*[f.name for f in PAGE_SCHEMA.fields])
     assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect()))
 
 
-def test_the_cap_keeps_the_first_rows_of_the_search(spark, data_root):
+def test_a_search_longer_than_expected_is_read_to_its_end(spark, data_root):
     path = f"{data_root}/odd/tracker_issues.parquet"
-    fetch = _search(path)
-    got = read_pages(spark, fetch, rows=10, page_size=4)
-    assert sorted(repr(tuple(r)) for r in got.collect()) == sorted(map(repr, fetch(0, 10)))
+    total = pq.read_metadata(path).num_rows
+    got = read_pages(spark, _search(path), rows=10, page_size=400)
+    assert got.count() == total
+
+
+def test_a_page_with_surplus_rows_fails(spark):
+    blank = (None,) * len(PAGE_SCHEMA.fields)
+    with pytest.raises(Exception, match="came with 5"):
+        read_pages(spark, lambda offset, limit: [blank] * 5, rows=4, page_size=4).count()
