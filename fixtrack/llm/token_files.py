@@ -82,7 +82,7 @@ def write_token_files(
     (
         ordered.select(F.col("doc_id").cast("long"), "text")
         .mapInArrow(encode, _SCHEMA)
-        .write.option("compression", "zstd")
+        .write.option("compression", "snappy")
         .option("parquet.block.size", str(row_group_bytes))
         .parquet(folder)
     )
