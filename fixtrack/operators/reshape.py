@@ -21,29 +21,42 @@ def _sorted_entries(entries: Column, key: str, fields: Sequence[str]) -> Column:
     return F.transform(F.array_sort(tagged), lambda e: F.struct(*[e.getField(f).alias(f) for f in fields]))
 
 
-def nest(df: DataFrame, outer: str, inner: str, leaf: str, entries: str, leaves: str) -> DataFrame:
-    """One row per ``outer`` value with entries per ``inner`` value and sorted distinct leaves.
-
-    Leaves are de-duplicated and sorted per (outer, inner) group first, so
-    the outer collect gathers one entry per inner value, not one per row.
+def _fold(groups: DataFrame, keys: Sequence[str], names: Sequence[str]) -> DataFrame:
+    """Folds one row per combination of ``keys`` into one row per value of the first key."""
+    if len(keys) != len(names) or not keys:
+        raise ValueError("there must be one name for each key")
+    for depth in range(len(keys) - 1, 0, -1):
+        entry = [keys[depth], names[depth]]
+        gathered = _sorted_entries(F.collect_list(F.struct(*entry)), keys[depth], entry)
+        groups = groups.groupBy(*keys[:depth]).agg(gathered.alias(names[depth - 1]))
+    return groups
+
+
+def nest(df: DataFrame, keys: Sequence[str], leaf: str, names: Sequence[str]) -> DataFrame:
+    """One row per value of the first key, with nested entries for each further key.
+
+    ``names[i]`` names the array below ``keys[i]``; the last one holds the
+    sorted distinct values of ``leaf``. Leaves are de-duplicated per
+    combination of keys first, so each level gathers one entry per key value,
+    not one per row.
     """
-    inner_groups = df.groupBy(outer, inner).agg(F.array_sort(F.collect_set(leaf)).alias(leaves))
-    return inner_groups.groupBy(outer).agg(
-        _sorted_entries(F.collect_list(F.struct(inner, leaves)), inner, [inner, leaves]).alias(entries)
-    )
+    return _fold(df.groupBy(*keys).agg(F.array_sort(F.collect_set(leaf)).alias(names[-1])), keys, names)
 
 
-def nest_rollup(df: DataFrame, outer: str, inner: str, entries: str, measure: str) -> DataFrame:
-    """Row count per (outer, inner) leaf, nested under ``outer``; no subtotals."""
-    leaves = df.groupBy(outer, inner).agg(F.count(F.lit(1)).alias(measure))
-    return leaves.groupBy(outer).agg(
-        _sorted_entries(F.collect_list(F.struct(inner, measure)), inner, [inner, measure]).alias(entries)
-    )
+def nest_rollup(df: DataFrame, keys: Sequence[str], names: Sequence[str]) -> DataFrame:
+    """As :func:`nest`, with the row count of each combination of keys as its leaf; no subtotals."""
+    return _fold(df.groupBy(*keys).agg(F.count(F.lit(1)).alias(names[-1])), keys, names)
 
 
-def flatten(nested: DataFrame, outer: str, entries: str) -> DataFrame:
-    """One row per entry of each outer row, one column per level."""
-    return nested.select(outer, F.explode(entries).alias("_e")).select(outer, "_e.*")
+def flatten(nested: DataFrame, entries: Sequence[str]) -> DataFrame:
+    """One row per innermost entry, one column per level.
+
+    ``entries`` names the arrays of entries from the outermost inwards.
+    """
+    for name in entries:
+        outer = [c for c in nested.columns if c != name]
+        nested = nested.select(*outer, F.explode(name).alias("_e")).select(*outer, "_e.*")
+    return nested
 
 
 def hierarchy(leaves: DataFrame, levels: Sequence[str], value: str) -> DataFrame:

@@ -147,7 +147,7 @@ FROM grid"""
 
 def nest_issues(spark: SparkSession, folder: str) -> DataFrame:
     """Fixed issues nested by project, then assignee, with sorted keys."""
-    return reshape.nest(fixed(tables(spark, folder)), "project", "assignee", "key", "assignees", "keys")
+    return reshape.nest(fixed(tables(spark, folder)), ["project", "assignee"], "key", ["assignees", "keys"])
 
 
 NEST_ISSUES_SQL = with_inputs(
@@ -161,7 +161,7 @@ FROM per_assignee GROUP BY project"""
 def nest_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Matched fixed issues counted per organization, nested under the project."""
     return reshape.nest_rollup(
-        matched(tables(spark, folder)), "project", "organization", "organizations", "fixed_issues"
+        matched(tables(spark, folder)), ["project", "organization"], ["organizations", "fixed_issues"]
     )
 
 
@@ -177,7 +177,7 @@ FROM per_org GROUP BY project"""
 
 def flatten_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """The nested project and organization counts back as one row per leaf."""
-    return reshape.flatten(nest_rollup(spark, folder), "project", "organizations")
+    return reshape.flatten(nest_rollup(spark, folder), ["organizations"])
 
 
 FLATTEN_ROLLUP_SQL = with_inputs(

@@ -57,8 +57,14 @@ def extract_source(raw: DataFrame, sources: DataFrame, name: str | Column, kind:
 
 
 def extract_by_query(raw: DataFrame, sources: DataFrame, name: str | Column) -> DataFrame:
-    """Fixed issues a query-kind source delivers after its start day."""
-    return extract_source(raw, sources, name, "query")
+    """Fixed issues a query-kind source delivers after its start day.
+
+    The predicate is applied to the raw rows before the join, with the start
+    day as a scalar, so that the scan can skip what does not qualify.
+    """
+    wanted = F.lit(name) if isinstance(name, str) else name
+    since = sources.where((F.col("name") == wanted) & (F.col("kind") == "query")).agg(F.min("since")).scalar()
+    return extract_source(raw.where(query_predicate(since)), sources, name, "query")
 
 
 def extract_by_saved_filter(raw: DataFrame, sources: DataFrame, name: str | Column) -> DataFrame:
