@@ -22,7 +22,7 @@ def monthly_fixes_by_project(fixed: DataFrame) -> DataFrame:
     """Per project and month: fixed issues, assigned ones, distinct assignees.
 
     Months between a project's first and last month with no issue appear
-    with zeros; the month spine is generated per project with ``sequence``.
+    with zeros: each month is followed by the empty ones before the next.
     """
     per = (
         fixed.withColumn("month", month_of("updated"))
@@ -34,14 +34,17 @@ def monthly_fixes_by_project(fixed: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("assignee").isNotNull(), F.col("_n")).otherwise(0)).cast("bigint").alias("assigned"),
         F.count("assignee").alias("contributors"),
     )
-    spine = counts.groupBy("project").agg(
-        F.explode(F.sequence(F.min("month"), F.max("month"), F.expr("INTERVAL 1 MONTH"))).alias("month")
-    )
-    out = spine.join(counts, ["project", "month"], "left")
-    return out.select(
+    following = F.lead("month").over(Window.partitionBy("project").orderBy("month"))
+    until = F.coalesce(F.add_months(following, -1), F.col("month"))
+    months = F.sequence(F.col("month"), F.col("_until"), F.expr("INTERVAL 1 MONTH"))
+    filled = counts.withColumn("_until", until).withColumn("_month", F.explode(months))
+    return filled.select(
         "project",
-        "month",
-        *[F.coalesce(F.col(c), F.lit(0).cast("bigint")).alias(c) for c in ("fixed_issues", "assigned", "contributors")],
+        F.col("_month").alias("month"),
+        *[
+            F.when(F.col("_month") == F.col("month"), F.col(c)).otherwise(F.lit(0).cast("bigint")).alias(c)
+            for c in ("fixed_issues", "assigned", "contributors")
+        ],
     )
 
 

@@ -50,27 +50,23 @@ def duplicate_fetch_report(union: DataFrame, sources: DataFrame) -> DataFrame:
     """Per source: rows, exact copies, and older versions of the same issue.
 
     Rows are first grouped on all eleven columns (NULLs equal), which is the
-    distinct-row count and folds copies map-side; the issue count works from
-    those distinct rows.
+    distinct-row count and folds copies map-side, then per issue, then per
+    source.
     """
     distinct_rows = union.groupBy(*(["source"] + [c for c in RAW_ISSUE_COLUMNS if c != "source"])).agg(
         F.count(F.lit(1)).alias("_copies")
     )
     keyed = F.col("project").isNotNull() & F.col("key").isNotNull()
-    per_row = distinct_rows.groupBy("source").agg(
-        F.sum("_copies").cast("bigint").alias("rows"),
-        F.count(F.lit(1)).alias("distinct_rows"),
-        F.count_if(~keyed).alias("_unkeyed"),
+    per_issue = distinct_rows.groupBy("source", "project", "key").agg(
+        F.sum("_copies").alias("_rows"), F.count(F.lit(1)).alias("_versions")
     )
-    issues = (
-        distinct_rows.where(keyed)
-        .select("source", "project", "key")
-        .distinct()
-        .groupBy("source")
-        .agg(F.count(F.lit(1)).alias("distinct_issues"))
+    per_source = per_issue.groupBy("source").agg(
+        F.sum("_rows").cast("bigint").alias("rows"),
+        F.sum("_versions").cast("bigint").alias("distinct_rows"),
+        F.sum(F.when(~keyed, F.col("_versions"))).cast("bigint").alias("_unkeyed"),
+        F.count_if(keyed).alias("distinct_issues"),
     )
-    names = sources.select(F.col("name").alias("source"))
-    out = names.join(per_row, "source", "left").join(issues, "source", "left")
+    out = sources.select(F.col("name").alias("source")).join(per_source, "source", "left")
     for c in ["rows", "distinct_rows", "_unkeyed", "distinct_issues"]:
         out = out.withColumn(c, F.coalesce(F.col(c), F.lit(0).cast("bigint")))
     return out.select(

@@ -71,7 +71,10 @@ def split_rejects(raw: DataFrame) -> DataFrame:
 
 
 def accepted_rows(raw: DataFrame) -> DataFrame:
-    return raw.where(reject_reason().isNull())
+    # Plain null tests reach the scan. They also make both sides of a join on project read alike,
+    # so that Spark shuffles the issues once.
+    keyed = F.col("project").isNotNull() & F.col("key").isNotNull()
+    return raw.where(keyed & reject_reason().isNull())
 
 
 def rejected_rows(raw: DataFrame) -> DataFrame:
