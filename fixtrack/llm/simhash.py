@@ -19,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fixtrack.llm.components import connected_components
@@ -53,7 +53,7 @@ def _majority(hashes: list[int], counts: list[int]) -> np.ndarray:
 
 
 def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
-    """``doc_id`` and ``fingerprint`` (a long holding the 64 bits) for each row of ``docs``.
+    """``doc_id``, ``text_hash`` and ``fingerprint`` (a long holding the 64 bits) for each row of ``docs``.
 
     Words are separated by ASCII white space and A-Z is lower-cased. A text of
     fewer words than a shingle is one shingle; a null or blank one has the
@@ -62,7 +62,7 @@ def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
 
     def sign(batch: pa.RecordBatch) -> pa.RecordBatch:
         found, hashes, counts = [], [], []
-        for text in batch.column(1).cast(pa.binary()).to_pylist():
+        for text in batch.column(2).cast(pa.binary()).to_pylist():
             new = _shingle_hashes(text or b"", shingle)
             hashes += new
             counts.append(len(new))
@@ -71,9 +71,10 @@ def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
                 hashes, counts = [], []
         found.append(_majority(hashes, counts))
         prints = np.concatenate(found).view(np.int64)
-        return pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints)], ["doc_id", "fingerprint"])
+        return pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(prints)], ["doc_id", "text_hash", "fingerprint"])
 
-    return map_batches(docs.select(F.col("doc_id").cast("long"), "text"), sign, "doc_id long, fingerprint long")
+    texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
+    return map_batches(texts, sign, "doc_id long, text_hash long, fingerprint long")
 
 
 def _blocks(free: int, parts: int) -> list[int]:
@@ -225,14 +226,8 @@ def link_fingerprints(prints: DataFrame, max_bits: int = 3, bucket_rows: int = 1
     )
 
 
-def near_duplicate_groups(
-    docs: DataFrame, shingle: int = 3, max_bits: int = 3, bucket_rows: int = 100_000
-) -> DataFrame:
-    """``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id`` for each row of ``docs``.
-
-    ``component_id`` is the smallest ``doc_id`` reachable over links, the
-    document's own included.
-    """
+def _grouped(docs: DataFrame, shingle: int, max_bits: int, bucket_rows: int) -> DataFrame:
+    """The rows of :func:`fingerprints` with ``component`` (a fingerprint of the group) and ``component_id``."""
     signed = stored(fingerprints(docs, shingle), "fingerprints")
     firsts = signed.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
     members = connected_components(link_fingerprints(signed, max_bits, bucket_rows))
@@ -241,17 +236,46 @@ def near_duplicate_groups(
         "component", F.coalesce("component", "fingerprint")
     )
     least = classes.groupBy("component").agg(F.min("first").alias("component_id"))
-    named = stored(classes.join(least, "component").select("fingerprint", "component_id"), "classes")
-    return signed.join(named, "fingerprint").select(
+    named = stored(classes.join(least, "component").select("fingerprint", "component", "component_id"), "classes")
+    return signed.join(named, "fingerprint")
+
+
+def near_duplicate_groups(
+    docs: DataFrame, shingle: int = 3, max_bits: int = 3, bucket_rows: int = 100_000
+) -> DataFrame:
+    """``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id`` for each row of ``docs``.
+
+    ``component_id`` is the smallest ``doc_id`` reachable over links, the
+    document's own included.
+    """
+    return _grouped(docs, shingle, max_bits, bucket_rows).select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
 
 
-def keep_first_of_groups(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> DataFrame:
-    """The rows of ``docs`` without near copies: the smallest ``doc_id`` of each group stays.
+def keep_first_of_groups(
+    docs: DataFrame, shingle: int = 3, max_bits: int = 3, bucket_rows: int = 100_000
+) -> DataFrame:
+    """One row of ``docs`` for each group of near copies: that of the smallest ``doc_id``.
 
-    Rows without an id stay, since no group can name them.
+    Rows without an id come last. Where several texts have that id, the one
+    with the smallest hash stays; of a repeated row one stays.
     """
-    groups = near_duplicate_groups(docs, shingle, max_bits)
-    copies = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    row = ["doc_id", "text_hash"]
+    grouped = stored(_grouped(docs, shingle, max_bits, bucket_rows), "groups")
+    heads = grouped.where("doc_id <=> component_id")
+    # Only repeated ids, repeated rows and rows without an id give a group more than one head.
+    several = heads.groupBy("component").agg(F.count(F.lit(1)).alias("n"), F.min("text_hash").alias("head"))
+    crowded = stored(heads.join(several.where("n > 1"), "component").select(*row, "head").distinct(), "heads")
+    copies = grouped.where("NOT doc_id <=> component_id").select(*row)
+    copies = copies.union(crowded.where("text_hash <> head").select(*row)).distinct()
+
+    def among(rows: DataFrame) -> Column:
+        return docs["doc_id"].cast("long").eqNullSafe(rows["doc_id"]) & (F.xxhash64(docs["text"]) == rows["text_hash"])
+
+    kept = docs.join(copies, among(copies), "left_anti")
+    repeated = crowded.where("text_hash = head")
+    if repeated.isEmpty():
+        return kept
+    once = kept.join(repeated, among(repeated), "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.join(repeated, among(repeated), "left_anti").union(once)
