@@ -90,11 +90,11 @@ def nearest(
 
     ``rows`` and ``queries`` come from :func:`usable_vectors`, all of one
     length. A row is no answer to a query of the same id. Equal scores go to
-    the smaller ``vec_id``.
+    the smaller ``vec_id``. Repeated rows count once.
     """
     # Of equal vectors only the k + 1 smallest ids can be among the answers.
     equal = Window.partitionBy("vector").orderBy("vec_id")
-    index = rows.withColumn("copy", F.row_number().over(equal)).where(F.col("copy") <= k + 1).drop("copy")
+    index = rows.distinct().withColumn("copy", F.row_number().over(equal)).where(F.col("copy") <= k + 1).drop("copy")
     index = stored(index.withColumn("query", F.lit(False)), "vectors")
     asked = stored(queries.withColumn("query", F.lit(True)), "queries")
     longest = index.agg(F.max(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x)), F.count(F.lit(1))).first()
