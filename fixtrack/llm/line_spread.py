@@ -59,20 +59,18 @@ def remove_widespread_lines(
     do not count towards a line's spread.
     """
     spread = stored(widespread_lines(docs, site, min_sites, margin).select("line"), "boilerplate")
-    docs = docs.drop("n_lines_removed", "_text_hash", "_lines")
-    texts = docs.select(F.xxhash64("text").alias("_text_hash"), F.explode(F.array_distinct(F.split("text", "\n"))).alias("l"))
+    docs = docs.drop("n_lines_removed")
+    texts = docs.select(F.xxhash64("text").alias("text_hash"), F.explode(F.array_distinct(F.split("text", "\n"))).alias("l"))
     # Equal texts hold equal lines, so their hits are gathered once per text.
     hits = (
-        texts.select("_text_hash", _key(F.col("l")).alias("line")).join(spread, "line")
-        .groupBy("_text_hash").agg(F.collect_set("line").alias("_lines"))
+        texts.select("text_hash", _key(F.col("l")).alias("line")).join(spread, "line")
+        .groupBy("text_hash").agg(F.collect_set("line").alias("lines"))
     )
-    split = F.split("text", "\n")
-    kept = F.filter(split, lambda l: (F.trim(l) == "") | ~F.array_contains("_lines", _key(l)))
-    return (
-        docs.withColumn("_text_hash", F.xxhash64("text"))
-        .join(hits, "_text_hash", "left")
-        .withColumn("_kept", F.when(F.col("_lines").isNotNull(), kept))
-        .withColumn("n_lines_removed", F.coalesce(F.size(split) - F.size("_kept"), F.lit(0)))
-        .withColumn("text", F.when(F.col("_lines").isNotNull(), F.array_join("_kept", "\n")).otherwise(F.col("text")))
-        .select(*docs.columns, "n_lines_removed")
+    text, found = docs["text"], hits["lines"]
+    split = F.split(text, "\n")
+    kept = F.when(found.isNotNull(), F.filter(split, lambda l: (F.trim(l) == "") | ~F.array_contains(found, _key(l))))
+    joined = docs.join(hits, F.xxhash64(text) == hits["text_hash"], "left")
+    return joined.select(
+        *[F.coalesce(F.array_join(kept, "\n"), text).alias(c) if c == "text" else docs[c] for c in docs.columns],
+        F.coalesce(F.array_size(split) - F.array_size(kept), F.lit(0)).alias("n_lines_removed"),
     )

@@ -92,8 +92,7 @@ def mix_sources(
     slots = F.broadcast(spark.createDataFrame(rows, "s string, nth int, slot int, share int"))
     shares_of = F.broadcast(spark.createDataFrame([*shares.items()], "s string, share int"))
     # Only ids and sources are ordered; the texts join their places afterwards.
-    keyed = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
-    light = keyed.select("source", "_row").distinct()
+    light = docs.select("source", F.xxhash64("doc_id", "text").alias("_row")).distinct()
     numbered = group_row_number(light, ["source"], [F.col("_row")], "_n")
     block = F.floor((F.col("_n") - 1) / block_rows)
     numbered = numbered.withColumn("_block", block).withColumn("_in", ((F.col("_n") - 1) % block_rows).cast("int"))
@@ -109,5 +108,5 @@ def mix_sources(
         F.coalesce(F.floor(F.col("_block") / F.col("share")) * len(rows) + F.col("slot"), unnamed).alias("mix_block"),
         F.col("_in").alias("mix_row"),
     )
-    same = (F.col("_row") == F.col("_key")) & F.col("source").eqNullSafe(F.col("_source"))
-    return keyed.join(mixed, same).select(*docs.columns, "mix_block", "mix_row")
+    same = (F.xxhash64(docs["doc_id"], docs["text"]) == mixed["_key"]) & docs["source"].eqNullSafe(mixed["_source"])
+    return docs.join(mixed, same).select(docs["*"], mixed["mix_block"], mixed["mix_row"])

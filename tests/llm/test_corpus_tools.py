@@ -69,6 +69,13 @@ def test_near_duplicates_match_all_pairs(docs, spark):
     assert simhash.near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    a, b, c = (" ".join(random.Random(i).choices(WORDS, k=80)) for i in range(3))
+    rows = [(5, a), (5, a), (7, a), (None, a), (5, b), (6, b), (None, c), (None, c), (9, None), (9, ""), (8, " ")]
+    kept = simhash.keep_first_of_groups(spark.createDataFrame(rows, "doc_id int, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(5, a), (5, b), (None, c), (8, " ")], key=str)
+
+
 def test_dense_groups_stay_connected():
     draw = np.random.default_rng(1)
     flips = np.uint64(1) << draw.integers(0, 12, (3000, 4)).astype(np.uint64)
@@ -183,6 +190,7 @@ def test_vectors_found_on_curves_match_brute_force(spark):
     vectors = [*draw.normal(size=(400, 16)), *[np.ones(16)] * 60]
     odd = [(900, None), (901, [0.0] * 16), (902, [float("nan")] * 16), (903, [None] * 16), (None, [1.0] * 16)]
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + odd
+    rows += 3 * rows[400:460]
     table = vector_search.usable_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>"))
     found = vector_search.nearest(table, table.where("vec_id % 20 = 0"), k=10, window_share=0.5, block_rows=64).collect()
     exact = np.array([np.float32(v) for v in vectors], dtype=float)
@@ -223,6 +231,31 @@ def test_odd_texts_get_defined_scores(docs):
     assert {r.score for r in quality_model.score_quality(docs, weights).collect()} == {0.5}
 
 
+def test_operators_keep_other_columns_and_take_empty_tables(docs, spark):
+    names = "line site sites text_hash lines _row _key _source _block fingerprint component first share slot label n"
+    wide = docs.selectExpr("*", *[f"'{name}' AS {name}" for name in names.split()])
+    weights = quality_model.train_quality_model(docs.selectExpr("text", "CAST(doc_id % 2 AS INT) AS quality"))
+    benchmark = spark.createDataFrame([("1", _texts()[60])], "item_id string, text string")
+    for operator in (
+        line_spread.remove_widespread_lines,
+        source_mixing.mix_sources,
+        repeated_text.find_repeats,
+        lambda d: simhash.keep_first_of_groups(d),
+        lambda d: decontamination.find_passages(d, benchmark),
+        lambda d: quality_model.score_quality(d, weights),
+        lambda d: language_profiles.identify_languages(d, language_profiles.learn_profiles(d)),
+    ):
+        result = operator(wide)
+        assert set(wide.columns) <= set(result.columns)
+        rows = result.select("doc_id", *names.split()).distinct().collect()
+        assert {tuple(r)[1:] for r in rows} == {tuple(names.split())}
+        assert operator(wide.limit(0)).count() == 0
+    tokenizer = jobs.tokenizer_file()
+    assert token_counts.context_totals(token_counts.length_histogram(docs.limit(0), tokenizer)).count() == 0
+    none = spark.createDataFrame([], "vec_id long, embedding array<float>")
+    assert vector_search.nearest(vector_search.usable_vectors(none), vector_search.usable_vectors(none)).count() == 0
+
+
 def test_every_stage_takes_odd_and_empty_documents(spark, docs, data_root):
     docs = docs.select("doc_id", "text", "lang", "source", "n_chars")
     for name, stage in corpus_pipeline.STAGES:
