@@ -6,53 +6,60 @@ floor(i / w) on and has to be placed before slot ceil((i + 1) / w); of the
 blocks that may be placed, the one with the earliest deadline comes first. At
 every slot each source is then less than one block away from its target.
 
-Weights are whole shares of a cycle of slots, so the order of one cycle, which
-is small, repeats; every document finds its slot from its number within its
-source alone. A source that runs out leaves its slots empty and the others
-keep their order, so no document is lost.
+The windows follow from the weights as given, in exact integers, so no error
+adds up however long the corpus is. A source that runs out leaves its slots to
+the others' blocks, which keep to their windows, so no document is lost.
+
+One task places the blocks one after the other and holds a few numbers per
+source; documents join their block's slot by source and block number.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from fractions import Fraction
 from heapq import heappop, heappush
+from itertools import islice
+from math import lcm
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fixtrack.operators.ordering import group_row_number
 
 
-def whole_shares(weights: dict[str | None, float], cycle: int) -> dict[str | None, int]:
-    """Shares of ``cycle`` slots nearest to ``weights``, at least one slot each, by largest remainder."""
-    if len(weights) > cycle:
-        raise ValueError(f"{len(weights)} sources need a cycle of at least as many slots")
-    total = sum(weights.values())
-    spare = cycle - len(weights)
-    exact = {s: w / total * spare for s, w in weights.items()}
-    shares = {s: 1 + int(x) for s, x in exact.items()}
-    by_remainder = sorted(exact, key=lambda s: (int(exact[s]) - exact[s], str(s)))
-    for s in by_remainder[: cycle - sum(shares.values())]:
-        shares[s] += 1
-    return shares
-
-
-def cycle_slots(shares: dict[str | None, int]) -> list[str | None]:
-    """The source of each slot of a cycle, by release times and earliest deadlines."""
-    cycle = sum(shares.values())
-    released: dict[int, list[str | None]] = {0: list(shares)}
-    placed = dict.fromkeys(shares, 0)
-    ready: list[tuple[int, str, str | None]] = []
-    slots = []
-    for slot in range(cycle):
-        for s in released.pop(slot, []):
-            deadline = -(-(placed[s] + 1) * cycle // shares[s])
-            heappush(ready, (deadline, str(s), s))
-        s = heappop(ready)[2]
-        slots.append(s)
-        placed[s] += 1
-        if placed[s] < shares[s]:
-            released.setdefault(max(slot + 1, placed[s] * cycle // shares[s]), []).append(s)
-    return slots
+_LAST_SLOT = 1 << 59  # later windows are cut to it, so that every slot fits a long
+
+
+def block_slots(
+    weights: dict[str | None, float], blocks: dict[str | None, int]
+) -> Iterator[tuple[str | None, int, int]]:
+    """Source, number within the source and slot of every block, by release times and earliest deadlines.
+
+    ``blocks`` has the number of blocks of each source. Slots that no block may take stay empty.
+    """
+    exact = {s: Fraction(w) for s, w in weights.items()}
+    unit = lcm(*(w.denominator for w in exact.values()))
+    parts = {s: int(w * unit) for s, w in exact.items()}
+    total = sum(parts.values())
+    sources = sorted((s for s in parts if blocks.get(s)), key=lambda s: (s is not None, s or ""))
+    # Sources stand in the heaps by their number, which also settles equal deadlines.
+    waiting = [(0, i, 0) for i in range(len(sources))]
+    ready: list[tuple[int, int, int]] = []
+    slot = 0
+    while waiting or ready:
+        if not ready:
+            slot = max(slot, waiting[0][0])
+        while waiting and waiting[0][0] <= slot:
+            _, i, nth = heappop(waiting)
+            heappush(ready, (-(-(nth + 1) * total // parts[sources[i]]), i, nth))
+        _, i, nth = heappop(ready)
+        s = sources[i]
+        yield s, nth, slot
+        slot += 1
+        if nth + 1 < blocks[s]:
+            heappush(waiting, (min((nth + 1) * total // parts[s], _LAST_SLOT), i, nth + 1))
 
 
 def target_weights(docs: DataFrame, smoothing: float = 0.5) -> dict[str | None, float]:
@@ -67,7 +74,6 @@ def mix_sources(
     docs: DataFrame,
     weights: dict[str | None, float] | None = None,
     block_rows: int = 16,
-    cycle: int = 10_000,
 ) -> DataFrame:
     """``docs`` with ``mix_block`` and ``mix_row``, whose order interleaves the sources.
 
@@ -81,31 +87,28 @@ def mix_sources(
     weights = target_weights(docs) if weights is None else {s: w for s, w in weights.items() if w > 0}
     if not weights:
         return docs.withColumn("mix_block", F.lit(0).cast("long")).withColumn("mix_row", F.lit(0))
-    shares = whole_shares(weights, max(cycle, len(weights)))
-    placed: dict[str | None, int] = {}
-    rows = []
-    for slot, s in enumerate(cycle_slots(shares)):
-        rows.append((s, placed.get(s, 0), slot, shares[s]))
-        placed[s] = placed.get(s, 0) + 1
-    spark = docs.sparkSession
-    # One row per slot of a cycle.
-    slots = F.broadcast(spark.createDataFrame(rows, "s string, nth int, slot int, share int"))
-    shares_of = F.broadcast(spark.createDataFrame([*shares.items()], "s string, share int"))
     # Only ids and sources are ordered; the texts join their places afterwards.
     light = docs.select("source", F.xxhash64("doc_id", "text").alias("_row")).distinct()
     numbered = group_row_number(light, ["source"], [F.col("_row")], "_n")
     block = F.floor((F.col("_n") - 1) / block_rows)
     numbered = numbered.withColumn("_block", block).withColumn("_in", ((F.col("_n") - 1) % block_rows).cast("int"))
-    numbered = numbered.join(shares_of, F.col("source").eqNullSafe(shares_of["s"]), "left").drop("s")
-    numbered = numbered.withColumn("_nth", (F.col("_block") % F.col("share")).cast("int"))
+    # One row per source.
+    blocks = {s: n + 1 for s, n in numbered.groupBy("source").agg(F.max("_block")).collect()}
+
+    def place(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        placed = block_slots(weights, blocks)
+        while some := [*islice(placed, 1 << 16)]:
+            columns = [pa.array(c, k) for c, k in zip(zip(*some), (pa.string(), pa.int64(), pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, ["s", "nth", "slot"])
+
+    slots = docs.sparkSession.range(1, numPartitions=1).mapInArrow(place, "s string, nth long, slot long")
     placed_rows = numbered.join(
-        slots.select("s", "nth", "slot"), F.col("source").eqNullSafe(F.col("s")) & (F.col("_nth") == F.col("nth")), "left"
+        slots, F.col("source").eqNullSafe(F.col("s")) & (F.col("_block") == F.col("nth")), "left"
     )
-    unnamed = F.lit(1 << 60) + F.col("_block")
     mixed = placed_rows.select(
         F.col("source").alias("_source"),
         F.col("_row").alias("_key"),
-        F.coalesce(F.floor(F.col("_block") / F.col("share")) * len(rows) + F.col("slot"), unnamed).alias("mix_block"),
+        F.coalesce("slot", F.lit(1 << 60) + F.col("_block")).alias("mix_block"),
         F.col("_in").alias("mix_row"),
     )
     same = (F.xxhash64(docs["doc_id"], docs["text"]) == mixed["_key"]) & docs["source"].eqNullSafe(mixed["_source"])

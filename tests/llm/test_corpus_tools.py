@@ -159,13 +159,29 @@ def test_token_files_give_back_every_document(docs, spark, tmp_path):
     assert median.length == sorted(lengths)[(len(lengths) + 1) // 2 - 1]
 
 
-def test_source_slots_stay_within_one_block():
-    shares = source_mixing.whole_shares({"a": 5.0, "b": 3.0, None: 1.0, "c": 0.01}, 200)
-    slots = source_mixing.cycle_slots(shares)
-    assert sum(shares.values()) == len(slots) == 200
-    for source, share in shares.items():
-        placed = np.cumsum([s == source for s in slots])
-        assert np.abs(placed - np.arange(1, 201) * share / 200).max() < 1
+def test_source_slots_stay_within_one_block_of_the_given_weights():
+    many = {f"s{i}": 1.0 for i in range(1000)} | {"big": 500**0.5}
+    for weights in ({"a": 5.0, "b": 3.0, None: 1.0, "c": 0.01}, many):
+        total, slots = sum(weights.values()), 30_000
+        placed = {s: [] for s in weights}
+        for source, nth, slot in source_mixing.block_slots(weights, dict.fromkeys(weights, slots)):
+            if slot == slots:
+                break
+            assert nth == len(placed[source])
+            placed[source].append(slot)
+        assert sorted(sum(placed.values(), [])) == list(range(slots))
+        for source, at in placed.items():
+            count = np.searchsorted(at, np.arange(slots), side="right")
+            assert np.abs(count - np.arange(1, slots + 1) * weights[source] / total).max() < 1
+
+
+def test_sources_that_run_out_leave_the_others_in_their_windows():
+    weights, blocks = {"a": 1.0, "b": 2.0**-30, None: 2.0, "none": 1.0}, {"a": 3, "b": 3, None: 500}
+    placed = [*source_mixing.block_slots(weights, blocks)]
+    assert len({slot for *_, slot in placed}) == len(placed) == 506
+    for source, nth, slot in placed:
+        pace = sum(weights.values()) / weights[source]
+        assert int(nth * pace) <= slot <= (nth + 1) * pace
 
 
 def test_mixing_keeps_every_document(docs):
