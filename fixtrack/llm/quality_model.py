@@ -59,8 +59,8 @@ class Features:
     value: np.ndarray
 
 
-def _hash_tokens(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each token of the bytes starts, and its hash.
+def _hash_tokens(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where each token of the bytes starts, its hash, and which of the tokens are words.
 
     Running sums of byte times factor**place give the hash of any range as one
     difference; dividing by factor**start makes it independent of the place.
@@ -71,17 +71,24 @@ def _hash_tokens(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     stops = edge[1:][kind[edge[:-1]] > 0]
     sums = np.append(np.uint64(0), np.cumsum((raw + np.uint64(1)) * _UP[: len(raw)], dtype=np.uint64))
     hashes = _mixed((sums[stops] - sums[starts]) * _DOWN[starts])
-    words = np.flatnonzero(kind[starts] == 1)
+    return starts, hashes, np.flatnonzero(kind[starts] == 1)
+
+
+def _mark_repeats(hashes: np.ndarray, words: np.ndarray) -> None:
     repeated = words[1:][hashes[words[1:]] == hashes[words[:-1]]]
     hashes[repeated] = _REPEAT
-    return starts, hashes
+
+
+def _pairs(hashes: np.ndarray) -> np.ndarray:
+    return _mixed(hashes[:-1] + np.uint64(3) * hashes[1:])
 
 
 def _few_features(texts: list[bytes]) -> Features:
     sizes = np.fromiter(map(len, texts), dtype=np.int64, count=len(texts)) + 1
-    starts, hashes = _hash_tokens(np.frombuffer(b"\n".join([*texts, b""]), dtype=np.uint8))
+    starts, hashes, words = _hash_tokens(np.frombuffer(b"\n".join([*texts, b""]), dtype=np.uint8))
+    _mark_repeats(hashes, words)
     owner = np.searchsorted(np.cumsum(sizes), starts, side="right")
-    pairs = _mixed(hashes[:-1] + np.uint64(3) * hashes[1:])[owner[:-1] == owner[1:]]
+    pairs = _pairs(hashes)[owner[:-1] == owner[1:]]
     pair_owner = owner[:-1][owner[:-1] == owner[1:]]
     feature = np.concatenate([hashes, pairs]) >> np.uint64(64 - FEATURE_BITS)
     keys = (np.concatenate([owner, pair_owner]) << FEATURE_BITS) + feature.astype(np.int64)
@@ -93,6 +100,53 @@ def _few_features(texts: list[bytes]) -> Features:
     return Features(ends, keys & ((1 << FEATURE_BITS) - 1), value / length[owner])
 
 
+def _token_blocks(raw: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Hashes of the tokens of a long text, and which are words, a bounded number of bytes at a time."""
+    at = 0
+    while at < len(raw):
+        block = raw[at : at + _BYTES_AT_ONCE]
+        kind = _KIND[block]
+        edge = np.flatnonzero(np.diff(kind))
+        if at + len(block) == len(raw) or len(edge):
+            # The last run of a block may go on, so it opens the next one.
+            block = block if at + len(block) == len(raw) else block[: edge[-1] + 1]
+            yield _hash_tokens(block)[1:]
+            at += len(block)
+            continue
+        # One run fills the block: sum it up to its end, wherever that is.
+        start, total = at, 0
+        while len(block):
+            part = np.sum((block + np.uint64(1)) * _UP[: len(block)], dtype=np.uint64)
+            total += int(part) * pow(_FACTOR, at - start, 1 << 64)
+            at += len(block)
+            block = raw[at : at + _BYTES_AT_ONCE]
+            other = np.flatnonzero(_KIND[block] != kind[0])
+            block = block[: other[0]] if len(other) else block
+        if kind[0]:
+            yield _mixed(np.array([total % (1 << 64)], np.uint64)), np.flatnonzero(kind[:1] == 1)
+
+
+def _long_features(text: bytes) -> Features:
+    """The features of one long text, counted block by block."""
+    counts = np.zeros(1 << FEATURE_BITS)
+    last_word, last = np.zeros(0, np.uint64), np.zeros(0, np.uint64)
+    for hashes, words in _token_blocks(np.frombuffer(text, dtype=np.uint8)):
+        if not len(hashes):
+            continue
+        # The word and the token before the block stand in front of it, for the repeat and the pair across the cut.
+        hashes, words = np.append(last_word, hashes), words + len(last_word)
+        words = np.append(np.arange(len(last_word)), words)
+        next_word = hashes[words[-1:]]
+        _mark_repeats(hashes, words)
+        hashes, last_word = hashes[len(last_word) :], next_word
+        for found in (hashes, _pairs(np.append(last, hashes))):
+            counts += np.bincount((found >> np.uint64(64 - FEATURE_BITS)).astype(np.int64), minlength=len(counts))
+        last = hashes[-1:]
+    index = np.flatnonzero(counts)
+    value = counts[index]
+    return Features(np.array([0, len(index)]), index, value / np.sqrt(np.sum(value**2)))
+
+
 def features(texts: list[bytes | None]) -> Iterator[Features]:
     """Feature rows of ``texts`` in order, for a bounded number of bytes at a time."""
     group, size = [], 0
@@ -101,6 +155,9 @@ def features(texts: list[bytes | None]) -> Iterator[Features]:
         if group and size + len(text) > _BYTES_AT_ONCE:
             yield _few_features(group)
             group, size = [], 0
+        if len(text) > _BYTES_AT_ONCE:
+            yield _long_features(text)
+            continue
         group.append(text)
         size += len(text) + 1
     if group:

@@ -236,6 +236,21 @@ def test_languages_and_quality_hold_on_unseen_documents(spark, data_root):
     assert np.mean([r.predicted == labels[r.doc_id] for r in scored]) > 0.9
 
 
+def test_long_texts_have_the_features_of_their_tokens(monkeypatch):
+    draw = random.Random(5)
+    texts = [" ".join(draw.choices([*WORDS, "!?", "go go", "x" * 90, "-" * 70, " " * 80], k=n)).encode() for n in (40, 300)]
+    texts += [b"a" * 200, b" " * 200, b"b" * 64 + b" " + b"b" * 64]
+    whole = [next(quality_model.features([text])) for text in texts]
+    monkeypatch.setattr(quality_model, "_BYTES_AT_ONCE", 32)
+    for text, one in zip(texts, whole):
+        (blocks,) = quality_model.features([text])
+        assert blocks.index.tolist() == one.index.tolist() and blocks.ends.tolist() == one.ends.tolist()
+        assert np.allclose(blocks.value, one.value)
+    monkeypatch.undo()
+    sizes = [len(f.index) for f in quality_model.features([b"one two " * (9 << 17), b"z" * (9 << 20), b"one"])]
+    assert sizes == [4, 1, 1]
+
+
 def test_odd_texts_get_defined_scores(docs):
     empty = language_profiles.identify_languages(docs, language_profiles.learn_profiles(docs.limit(0)))
     assert {(r.lang_pred, r.score) for r in empty.collect()} == {("und", 0.0)}
