@@ -7,6 +7,10 @@ into blocks of equal size. A query compares itself with the blocks around its
 own place on every curve, and the best of all curves are merged and ranked by
 the exact inner product of the original vectors.
 
+Rows whose lengths differ by less than a factor of two form a band with curves
+of its own, and a query searches every band. A few long vectors so cannot
+squeeze all others into a small part of the curves.
+
 ``window_share``, the share of all rows that a query meets on one curve,
 decides recall. Vectors without structure in many dimensions need a large one.
 """
@@ -17,11 +21,11 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fixtrack.llm.tables import map_batches, stored
-from fixtrack.operators.ordering import group_row_number
+from fixtrack.operators.ordering import running_total_before
 
 _DIRECTIONS = 6
 _BITS = 8
@@ -78,6 +82,17 @@ def usable_vectors(rows: DataFrame) -> DataFrame:
     )
 
 
+def _square(vector: str) -> Column:
+    """The squared length, within what has a finite logarithm."""
+    total = F.aggregate(vector, F.lit(0.0), lambda s, x: s + x * x)
+    return F.greatest(F.least(total, F.lit(1e300)), F.lit(1e-300))
+
+
+def window_blocks(rows: int, window_share: float, block_rows: int, least_rows: int) -> tuple[int, int]:
+    """Rows per block, and how many blocks a query looks at to either side of its own."""
+    return block_rows, max(1, math.ceil(window_share * (rows // block_rows) / 2))
+
+
 def nearest(
     rows: DataFrame,
     queries: DataFrame,
@@ -95,10 +110,23 @@ def nearest(
     # Of equal vectors only the k + 1 smallest ids can be among the answers.
     equal = Window.partitionBy("vector").orderBy("vec_id")
     index = rows.distinct().withColumn("copy", F.row_number().over(equal)).where(F.col("copy") <= k + 1).drop("copy")
-    index = stored(index.withColumn("query", F.lit(False)), "vectors")
-    asked = stored(queries.withColumn("query", F.lit(True)), "queries")
-    longest = index.agg(F.max(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x)), F.count(F.lit(1))).first()
-    norm, total = math.sqrt(longest[0] or 1.0), longest[1]
+    band = F.floor(F.log2(_square("vector")) / 2).cast("int")
+    index = stored(index.withColumn("query", F.lit(False)).withColumn("band", band), "vectors")
+    asked = queries.withColumn("query", F.lit(True)).withColumn("band", F.lit(None).cast("int"))
+    asked = stored(asked, "queries")
+    asking = asked.count()
+    # One row per power of two among the lengths.
+    bands = index.groupBy("band").agg(F.max(_square("vector")), F.count(F.lit(1))).orderBy("band").collect()
+    norms = {b: math.sqrt(square) for b, square, _ in bands}
+    total, plans = 0, []
+    for b, _, count in bands:
+        size, reach = window_blocks(count, window_share, block_rows, 10 * k)
+        last = (count - 1) // size
+        met = min(1.0, 2 * (2 * reach + 1) / (last + 1))
+        plans.append((b, total, size, reach, last, max(1, math.ceil(asking * met / block_rows))))
+        total += count
+    plan = "band int, before long, size int, reach int, last int, slices int"
+    plans = F.broadcast(rows.sparkSession.createDataFrame(plans, plan))
 
     def number(batch: pa.RecordBatch) -> pa.RecordBatch:
         if not len(batch):
@@ -106,9 +134,10 @@ def nearest(
         vectors = np.array(batch.column(1).to_pylist())
         length = np.linalg.norm(vectors, axis=1, keepdims=True)
         query = batch.column(2).to_numpy(zero_copy_only=False)
-        # One more axis brings all rows to one length, so the largest inner product is the nearest.
-        scale = np.where(query[:, None], length, norm)
-        rest = np.where(query, 0, np.sqrt(np.maximum(0, 1 - (length[:, 0] / norm) ** 2)))
+        bands = batch.column(3).to_pylist()
+        # One more axis brings all rows of a band to one length, so the largest inner product is the nearest.
+        scale = np.array([norms.get(b, x) for b, x in zip(bands, length[:, 0])])[:, None]
+        rest = np.where(query, 0, np.sqrt(np.maximum(0, 1 - (length[:, 0] / scale[:, 0]) ** 2)))
         unit = np.column_stack([vectors / scale, rest])
         places = [curve_numbers(unit, c) for c in range(curves)]
         return pa.RecordBatch.from_arrays(
@@ -117,33 +146,39 @@ def nearest(
                 pa.array(np.concatenate(places)),
                 pa.array(np.tile(batch.column(0).to_numpy(), curves)),
                 pa.array(np.tile(query, curves)),
+                pa.array(bands * curves, pa.int32()),
             ],
             schema=_NUMBERED,
         )
 
-    numbered = map_batches(index.union(asked), number, "curve int, place long, vec_id long, query boolean")
-    ranked = group_row_number(numbered, ["curve"], [F.col("place"), F.col("vec_id"), F.col("query")], "rank")
-    ranked = ranked.withColumn("block", F.floor(F.col("rank") / block_rows).cast("int"))
-    asking = asked.count()
-    last = (total + asking) // block_rows
-    reach = max(1, math.ceil(window_share * last / 2))
+    numbered = map_batches(
+        index.union(asked), number, "curve int, place long, vec_id long, query boolean, band int"
+    )
+    every = F.array(*[F.lit(b) for b in norms]).cast("array<int>")
+    numbered = numbered.withColumn("band", F.explode(F.when(F.col("query"), every).otherwise(F.array("band"))))
+    numbered = numbered.withColumn("counted", (~F.col("query")).cast("int"))
+    order = [F.col(c) for c in ("curve", "band", "place", "vec_id", "query")]
+    ranked = running_total_before(numbered, order, "counted", "rank").join(plans, "band")
+    # Only rows count, so a query finds its place among them however many queries there are.
+    rank = F.col("rank") - F.col("curve") * F.lit(total) - F.col("before")
+    ranked = ranked.withColumn("block", F.least(F.floor(rank / F.col("size")).cast("int"), F.col("last")))
     # Blocks at an end of the curve look further to the other side.
-    first = F.least(F.greatest(F.col("block") - reach, F.lit(0)), F.lit(max(0, last - 2 * reach)))
-    blocks = F.sequence(first, F.least(first + 2 * reach, F.lit(last)))
-    slices = max(1, math.ceil(asking * min(1.0, 2 * window_share) / block_rows))
+    width = 2 * F.col("reach")
+    first = F.greatest(F.least(F.col("block") - F.col("reach"), F.col("last") - width), F.lit(0))
+    blocks = F.sequence(first, F.least(first + width, F.col("last")))
     # Each block of rows meets the queries in slices, so a group stays small at any size.
     held = (
         ranked.where("NOT query")
-        .select(F.col("curve").alias("c"), F.col("block").alias("b"), F.col("vec_id").alias("id"))
-        .join(index.select(F.col("vec_id").alias("id"), F.col("vector").alias("v")), "id")
-        .select("c", "b", F.explode(F.sequence(F.lit(0), F.lit(slices - 1))).alias("s"), "id", "v")
+        .select(F.col("curve").alias("c"), F.col("band").alias("n"), F.col("block").alias("b"), "slices", F.col("vec_id").alias("id"))
+        .join(index.select(F.col("vec_id").alias("id"), F.col("vector").alias("v"), F.col("band").alias("n")), ["id", "n"])
+        .select("c", "n", "b", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("s"), "id", "v")
     )
     seeking = (
         ranked.where("query")
-        .select("curve", F.explode(blocks).alias("near"), "vec_id")
-        .join(asked.drop("query"), "vec_id")
-        .withColumn("slice", F.pmod(F.xxhash64("vec_id"), F.lit(slices)).cast("int"))
-        .select("curve", "near", "slice", "vec_id", "vector")
+        .select("curve", "band", F.explode(blocks).alias("near"), "slices", "vec_id")
+        .join(asked.drop("query", "band"), "vec_id")
+        .withColumn("slice", F.pmod(F.xxhash64("vec_id"), F.col("slices")).cast("int"))
+        .select("curve", "band", "near", "slice", "vec_id", "vector")
     )
 
     def compare(seeking: pa.Table, held: pa.Table) -> pa.Table:
@@ -164,8 +199,8 @@ def nearest(
         return pa.table([np.concatenate(x) for x in zip(*out)], schema=_FOUND)
 
     found = (
-        seeking.groupBy("curve", "near", "slice")
-        .cogroup(held.groupBy("c", "b", "s"))
+        seeking.groupBy("curve", "band", "near", "slice")
+        .cogroup(held.groupBy("c", "n", "b", "s"))
         .applyInArrow(compare, "query_id long, vec_id long, score double")
     )
     merged = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
@@ -178,6 +213,6 @@ def nearest(
 
 
 _NUMBERED = pa.schema(
-    [("curve", pa.int32()), ("place", pa.int64()), ("vec_id", pa.int64()), ("query", pa.bool_())]
+    [("curve", pa.int32()), ("place", pa.int64()), ("vec_id", pa.int64()), ("query", pa.bool_()), ("band", pa.int32())]
 )
 _FOUND = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())])

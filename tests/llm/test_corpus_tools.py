@@ -220,6 +220,22 @@ def test_vectors_found_on_curves_match_brute_force(spark):
     assert hits >= 0.9 * 10 * len(range(0, len(vectors), 20))
 
 
+def test_long_vectors_do_not_hide_the_neighbours_of_others(spark):
+    draw = np.random.default_rng(4)
+    vectors = np.tile(draw.normal(size=(200, 64)), (20, 1)) + 0.1 * draw.normal(size=(4000, 64))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    vectors[7] *= 100
+    vectors[8] /= 100
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    table = vector_search.usable_vectors(rows)
+    found = vector_search.nearest(table, table.where("vec_id % 40 = 0"), k=10, window_share=0.05, block_rows=64).collect()
+    scores = vectors[::40] @ vectors.T
+    scores[np.arange(100), np.arange(0, 4000, 40)] = -np.inf
+    best = {(40 * q, int(i)) for q, row in enumerate(np.argsort(-scores, axis=1)[:, :10]) for i in row}
+    hits = len(best & {(r.query_id, r.vec_id) for r in found})
+    assert len(found) == len(best) and hits >= 0.9 * len(best)
+
+
 def test_curve_steps_go_to_neighbours():
     cells = np.array(np.meshgrid(*[np.arange(8)] * 3)).reshape(3, -1).T
     places = vector_search.hilbert_numbers(cells, 3)
