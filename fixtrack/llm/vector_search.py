@@ -89,8 +89,15 @@ def _square(vector: str) -> Column:
 
 
 def window_blocks(rows: int, window_share: float, block_rows: int, least_rows: int) -> tuple[int, int]:
-    """Rows per block, and how many blocks a query looks at to either side of its own."""
-    return block_rows, max(1, math.ceil(window_share * (rows // block_rows) / 2))
+    """Rows per block, and how many blocks a query looks at to either side of its own.
+
+    Together they hold ``window_share`` of the rows at any table size, but ``least_rows`` at least.
+    """
+    window = max(1, least_rows, math.ceil(window_share * rows))
+    if window >= rows:
+        return min(rows, block_rows), math.ceil(rows / block_rows)
+    reach = max(2, math.ceil((window / block_rows - 1) / 2))
+    return math.ceil(window / (2 * reach + 1)), reach
 
 
 def nearest(
@@ -105,12 +112,14 @@ def nearest(
 
     ``rows`` and ``queries`` come from :func:`usable_vectors`, all of one
     length. A row is no answer to a query of the same id. Equal scores go to
-    the smaller ``vec_id``. Repeated rows count once.
+    the smaller ``vec_id``. Repeated rows count once. A block has ``block_rows``
+    rows at most.
     """
     # Of equal vectors only the k + 1 smallest ids can be among the answers.
     equal = Window.partitionBy("vector").orderBy("vec_id")
     index = rows.distinct().withColumn("copy", F.row_number().over(equal)).where(F.col("copy") <= k + 1).drop("copy")
-    band = F.floor(F.log2(_square("vector")) / 2).cast("int")
+    # Rounded, so that lengths around 1 share a band.
+    band = F.round(F.log2(_square("vector")) / 2).cast("int")
     index = stored(index.withColumn("query", F.lit(False)).withColumn("band", band), "vectors")
     asked = queries.withColumn("query", F.lit(True)).withColumn("band", F.lit(None).cast("int"))
     asked = stored(asked, "queries")

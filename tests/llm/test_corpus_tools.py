@@ -236,6 +236,15 @@ def test_long_vectors_do_not_hide_the_neighbours_of_others(spark):
     assert len(found) == len(best) and hits >= 0.9 * len(best)
 
 
+def test_windows_hold_the_same_share_at_every_size():
+    for rows in (1_000, 10_000, 50_000, 1_000_000, 10**9):
+        size, reach = vector_search.window_blocks(rows, 0.2, 4096, 200)
+        assert size <= 4096 and 0.2 <= (2 * reach + 1) * size / rows < 0.21
+    for rows in (1, 150, 9_000):
+        size, reach = vector_search.window_blocks(rows, 0.2, 4096, 10_000)
+        assert reach * size >= rows
+
+
 def test_curve_steps_go_to_neighbours():
     cells = np.array(np.meshgrid(*[np.arange(8)] * 3)).reshape(3, -1).T
     places = vector_search.hilbert_numbers(cells, 3)
