@@ -17,17 +17,23 @@ from pyspark.sql import functions as F
 from fixtrack.llm.tables import stored
 
 _SKETCH_BITS = 10  # 2**10 registers: a standard error of about 3 percent
+_WHITE = "".join(c for c in map(chr, range(0x3001)) if c.isspace())
+
+
+def _bare(line: Column) -> Column:
+    """``line`` without outer white space of any kind; a plain trim takes off spaces only."""
+    return F.trim(line, F.lit(_WHITE))
 
 
 def _key(line: Column) -> Column:
-    return F.xxhash64(F.trim(line))
+    return F.xxhash64(_bare(line))
 
 
 def _lines(docs: DataFrame, site: str) -> DataFrame:
     """``site`` and ``line`` (the hash) of each non-blank line of a known site."""
     line = F.explode(F.array_distinct(F.split("text", "\n")))
     found = docs.where(F.col(site).isNotNull()).select(F.col(site).cast("string").alias("site"), line.alias("line"))
-    return found.where(F.trim("line") != "").select("site", _key(F.col("line")).alias("line"))
+    return found.where(_bare(F.col("line")) != "").select("site", _key(F.col("line")).alias("line"))
 
 
 def widespread_lines(docs: DataFrame, site: str = "source", min_sites: int = 5, margin: float = 0.2) -> DataFrame:
@@ -68,7 +74,7 @@ def remove_widespread_lines(
     )
     text, found = docs["text"], hits["lines"]
     split = F.split(text, "\n")
-    kept = F.when(found.isNotNull(), F.filter(split, lambda l: (F.trim(l) == "") | ~F.array_contains(found, _key(l))))
+    kept = F.when(found.isNotNull(), F.filter(split, lambda l: (_bare(l) == "") | ~F.array_contains(found, _key(l))))
     joined = docs.join(hits, F.xxhash64(text) == hits["text_hash"], "left")
     return joined.select(
         *[F.coalesce(F.array_join(kept, "\n"), text).alias(c) if c == "text" else docs[c] for c in docs.columns],

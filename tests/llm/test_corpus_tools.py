@@ -201,6 +201,14 @@ def test_shared_lines_go_by_exact_site_counts(spark):
         assert spread <= {3, 4} and r.n_lines_removed in ((0,) if spread or r.text is None else (1, 2))
 
 
+def test_lines_are_compared_without_any_outer_white_space(spark):
+    ends = ["", "\r", "\t", " \r", "\u00a0", "\u3000"]
+    rows = [(i, f"own {i}\n\tmenu{end}\n\r\nlast", f"s{i}") for i, end in enumerate(ends)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = _by_id(line_spread.remove_widespread_lines(docs, min_sites=5))
+    assert {i: (r.text, r.n_lines_removed) for i, r in found.items()} == {i: (f"own {i}\n\r", 2) for i in range(6)}
+
+
 def test_vectors_found_on_curves_match_brute_force(spark):
     draw = np.random.default_rng(3)
     vectors = [*draw.normal(size=(400, 16)), *[np.ones(16)] * 60]
