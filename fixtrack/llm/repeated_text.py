@@ -7,7 +7,9 @@ Equal strings have to meet in one task. Each string picks the substring of 16
 bytes with the smallest hash inside it as its anchor, so equal strings pick
 equal anchors. Neighbouring strings mostly share one, and travel together as a
 piece of text. Anchors that occur once cannot repeat; a bitmap of repeated
-anchors, of fixed size, keeps nearly all of them out of the shuffle.
+anchors, of fixed size, keeps nearly all of them out of the shuffle. Pieces of
+an anchor too frequent for one task are split into their strings, which meet
+by a hash of their own bytes instead.
 
 Within a task the strings are compared from their ends by backward extension,
 as on a Burrows-Wheeler transform: rows sorted by the text after them give the
@@ -21,6 +23,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +36,7 @@ from fixtrack.llm.tables import map_batches
 _GRAM = 16
 _BYTES_AT_ONCE = 1 << 21
 _PIECES_AT_ONCE = 1 << 17
+_HOT_PIECES = _PIECES_AT_ONCE // 4  # pieces that are compared in one go
 _PLACE_BITS = np.uint64(28)
 _FACTOR = 0x9E3779B97F4A7C15  # odd, so it has an inverse among 64-bit integers
 
@@ -98,8 +102,11 @@ def _keyed(docs: DataFrame) -> DataFrame:
     return docs.select(doc_id.alias("_id"), F.xxhash64("text").alias("_tie"), F.col("text").cast("binary").alias("_raw"))
 
 
-def _repeated_anchors(docs: DataFrame, length: int, filter_bits: int) -> np.ndarray:
-    """A bitmap with a bit set for every anchor that occurs more than once."""
+def _repeated_anchors(docs: DataFrame, length: int, filter_bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """A bitmap with a bit set for every anchor that occurs more than once, and a sparse one of the hot anchors.
+
+    The sparse one has the numbers of its words, in order, and the words.
+    """
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -109,13 +116,15 @@ def _repeated_anchors(docs: DataFrame, length: int, filter_bits: int) -> np.ndar
     found = docs.select(F.col("text").cast("binary")).mapInArrow(anchors, "anchor long")
     repeated = found.groupBy("anchor").count().where("count > 1")
     slot = F.pmod("anchor", F.lit(1 << filter_bits))
+    bit = F.expr(f"shiftleft(1L, cast(pmod(anchor, {1 << filter_bits}) % 32 as int))")
     words = repeated.groupBy(F.floor(slot / 32).alias("word")).agg(
-        F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(anchor, {1 << filter_bits}) % 32 as int))")).alias("bits")
+        F.bit_or(bit).alias("bits"), F.bit_or(F.when(F.col("count") > _HOT_PIECES, bit).otherwise(F.lit(0))).alias("hot")
     )
     bitmap = np.zeros(1 << (filter_bits - 5), dtype=np.uint32)
     found = words.toArrow()  # at most one row per word of the bitmap
     bitmap[found["word"].to_numpy()] = found["bits"].to_numpy()
-    return bitmap
+    hot = found.filter(pc.greater(found["hot"], 0)).sort_by("word")
+    return bitmap, np.stack([hot["word"].to_numpy(), hot["hot"].to_numpy()])
 
 
 _PIECE = "anchor long, place int, _id long, _tie long, start int, stop int, piece binary"
@@ -123,17 +132,39 @@ _PIECE_NAMES = [part.split()[0] for part in _PIECE.split(", ")]
 _PIECE_KINDS = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary()]
 
 
-def _piece_rows(rows: list[tuple]) -> pa.RecordBatch:
-    """Arrow rows of pieces; of equal ones only the first in corpus order keeps its text."""
+def _without_copies(rows: list[tuple]) -> list[tuple]:
+    """``rows`` in corpus order; of equal pieces only the first keeps its text."""
     rows.sort(key=lambda r: r[2:5])
     firsts: dict[bytes, tuple] = {}
-    known = [firsts.setdefault(r[6], r[2:5]) != r[2:5] for r in rows]
     # What is known to repeat is no longer compared, so it need not go where its anchor goes.
-    anchors = [r[3] ^ r[4] if k else r[0] for r, k in zip(rows, known)]
-    columns = [anchors, *list(zip(*rows))[1:]]
-    arrays = [pa.array(c, k) for c, k in zip(columns[:6], _PIECE_KINDS)]
-    arrays.append(pa.array(columns[6], pa.binary(), mask=np.array(known, dtype=bool)))
-    return pa.RecordBatch.from_arrays(arrays, _PIECE_NAMES)
+    return [
+        (r[3] ^ r[4], *r[1:6], None) if firsts.setdefault(r[6], r[2:5]) != r[2:5] else r for r in rows
+    ]
+
+
+def _strings(row: tuple, length: int) -> Iterator[tuple]:
+    """Each string of a piece as a piece of its own, with a hash of its bytes for an anchor."""
+    _, place, doc, tie, start, _, piece = row
+    for i in range(len(piece) - length + 1):
+        string = piece[i : i + length]
+        own = int.from_bytes(hashlib.blake2b(string, digest_size=8).digest(), "little", signed=True)
+        yield own, place - i, doc, tie, start + i, start + i + length, string
+
+
+def _piece_rows(rows: list[tuple], hot: set[int], length: int) -> Iterator[pa.RecordBatch]:
+    """Arrow rows of pieces without copies; those of ``hot`` anchors are split into strings."""
+    rows = _without_copies(rows)
+    split = [r for r in rows if r[6] is not None and r[0] in hot] if hot else []
+    if split:
+        rows = [r for r in rows if r[6] is None or r[0] not in hot]
+    some = _PIECES_AT_ONCE // length
+    parts = (
+        _without_copies([s for r in split[at : at + some] for s in _strings(r, length)])
+        for at in range(0, len(split), some)
+    )
+    for part in chain([rows], parts):
+        if part:
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*part), _PIECE_KINDS)], _PIECE_NAMES)
 
 
 def _candidates(docs: DataFrame, length: int, filter_bits: int) -> DataFrame:
@@ -145,20 +176,24 @@ def _candidates(docs: DataFrame, length: int, filter_bits: int) -> DataFrame:
     bitmap = docs.sparkSession.sparkContext.broadcast(_repeated_anchors(docs, length, filter_bits))
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits, rows = bitmap.value, []
+        (bits, (hot_words, hot_bits)), rows, hot = bitmap.value, [], set()
         for batch in batches:
             ids, ties = batch.column(0).to_pylist(), batch.column(1).to_pylist()
             for at, group in _groups(batch.column(2).to_pylist()):
                 text, start, stop, anchor, place = _pieces(group, length)
                 slot = anchor % (1 << filter_bits)
                 hit = bits[slot >> 5] >> (slot & 31).astype(np.uint32) & 1 > 0
+                if len(hot_words):
+                    at_word = np.minimum(np.searchsorted(hot_words, slot >> 5), len(hot_words) - 1)
+                    often = (hot_words[at_word] == slot >> 5) & (hot_bits[at_word] >> (slot & 31) & 1 > 0)
+                    hot.update(anchor[often].tolist())
                 for i, a, b, h, p in zip(*(x[hit].tolist() for x in (text, start, stop, anchor, place))):
                     rows.append((h, p - a, ids[at + i], ties[at + i], a, b, group[i][a:b]))
                 if len(rows) > _PIECES_AT_ONCE:
-                    yield _piece_rows(rows)
-                    rows = []
+                    yield from _piece_rows(rows, hot, length)
+                    rows, hot = [], set()
         if rows:
-            yield _piece_rows(rows)
+            yield from _piece_rows(rows, hot, length)
 
     return _keyed(docs).mapInArrow(pick, _PIECE)
 
@@ -243,7 +278,7 @@ def _repeats(length: int):
         anchor = table["anchor"].to_numpy()
         begin = 0
         while begin < len(anchor):
-            end = min(begin + _PIECES_AT_ONCE // 4, len(anchor))
+            end = min(begin + _HOT_PIECES, len(anchor))
             end = int(np.searchsorted(anchor, anchor[end - 1], side="right"))
             yield from _later_copies(table.slice(begin, end - begin), length)
             begin = end

@@ -120,7 +120,9 @@ def test_benchmark_passages_match_all_windows(docs, spark):
     assert all(r.text == texts[i] for i, r in _by_id(kept).items() if not found[i].n_hit)
 
 
-def test_repeated_text_matches_every_window(docs):
+@pytest.mark.parametrize("hot_pieces", [1 << 15, 2])
+def test_repeated_text_matches_every_window(docs, monkeypatch, hot_pieces):
+    monkeypatch.setattr(repeated_text, "_HOT_PIECES", hot_pieces)
     found = _by_id(repeated_text.describe_cuts(repeated_text.find_repeats(docs, length=40, filter_bits=10)))
     seen = set()
     for i, text in enumerate(_texts()):
@@ -136,6 +138,16 @@ def test_repeated_text_matches_every_window(docs):
         assert tuple(found[i])[1:] == row
 
 
+def test_a_passage_in_very_many_documents_does_not_meet_in_one_task(spark, monkeypatch):
+    monkeypatch.setattr(repeated_text, "_HOT_PIECES", 50, raising=False)
+    draw = random.Random(8)
+    noise = lambda: "".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=150))
+    passage = noise()
+    docs = spark.createDataFrame([(i, noise() + passage + noise()) for i in range(600)], "doc_id long, text string")
+    pieces = repeated_text._candidates(docs.repartition(4), 100, 20).where("piece IS NOT NULL")
+    assert pieces.groupBy("anchor").count().agg({"count": "max"}).first()[0] <= 50
+
+
 def test_token_files_give_back_every_document(docs, spark, tmp_path):
     from tokenizers import Tokenizer
 
