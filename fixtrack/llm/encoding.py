@@ -21,6 +21,9 @@ _PIECES = re.compile(
 )
 
 
+_LONGEST_KEPT = 64
+
+
 def _differs(c: str) -> bool:
     return "\x1c" <= c <= "\x1f" or (c.isnumeric() and not c.isdecimal() and not c.isalpha())
 
@@ -37,19 +40,31 @@ def _byte_letters() -> dict[int, str]:
 
 
 class _Pieces(dict):
-    """Piece to its ids as little-endian unsigned 32-bit integers, filled on first use."""
+    """Piece to its ids as little-endian unsigned 32-bit integers, filled on first use.
+
+    When it is full, its entries move to an older generation, from which those
+    in use come back; so common pieces stay and memory is bounded. Long pieces
+    are not kept.
+    """
 
     def __init__(self, model, limit: int):
         super().__init__()
         self._tokenize, self._limit, self._letters = model.tokenize, limit, _byte_letters()
+        self._older: dict[str, bytes] = {}
 
     def __missing__(self, piece: str) -> bytes:
+        ids = self._older.get(piece)
+        if ids is None:
+            plain = piece.isascii() and piece.isprintable()
+            letters = piece.replace(" ", "Ġ") if plain else piece.encode().decode("latin-1").translate(self._letters)
+            tokens = [t.id for t in self._tokenize(letters)]
+            ids = struct.pack(f"<{len(tokens)}I", *tokens)
+        if len(piece) > _LONGEST_KEPT:
+            return ids
         if len(self) >= self._limit:
+            self._older = dict(self)
             self.clear()
-        plain = piece.isascii() and piece.isprintable()
-        letters = piece.replace(" ", "Ġ") if plain else piece.encode().decode("latin-1").translate(self._letters)
-        tokens = [t.id for t in self._tokenize(letters)]
-        ids = self[piece] = struct.pack(f"<{len(tokens)}I", *tokens)
+        self[piece] = ids
         return ids
 
 
@@ -58,7 +73,7 @@ class TextEncoder:
 
     _opened: dict[str, TextEncoder] = {}
 
-    def __init__(self, path: str, kept_pieces: int = 1_000_000):
+    def __init__(self, path: str, kept_pieces: int = 200_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 

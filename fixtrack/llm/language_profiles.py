@@ -24,7 +24,8 @@ from pyspark.sql import types as T
 from fixtrack.llm.tables import map_batches
 
 UNKNOWN = "und"
-_CHARS_AT_ONCE = 1 << 21
+_CHARS_AT_ONCE = 1 << 18
+_GRAMS_AT_ONCE = 1 << 12
 _NGRAM = 3
 
 
@@ -39,66 +40,107 @@ def _letters() -> np.ndarray:
     return table
 
 
-@cache
-def _letter_vector(letter: int, dimensions: int) -> np.ndarray:
-    bits = np.random.default_rng([letter, dimensions]).integers(0, 2, dimensions)
-    return (2 * bits - 1).astype(np.float32)
+def _letter_vectors(letters: np.ndarray, dimensions: int) -> np.ndarray:
+    """A row of +1 and -1 for each letter, the hashed bits of its code point."""
+    x = letters.astype(np.uint64)[:, None] << np.uint64(32) | np.arange(-(-dimensions // 64), dtype=np.uint64)
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 0x9E3779B97F4A7C15)):
+        x = (x ^ (x >> np.uint64(shift))) * np.uint64(factor)
+    bits = np.unpackbits((x ^ (x >> np.uint64(29))).view(np.uint8), axis=1)[:, :dimensions]
+    return 2 * bits.astype(np.int8) - 1
+
+
+def _symbols(text: str) -> np.ndarray:
+    return _letters()[np.frombuffer(text.encode("utf-32-le", "replace"), dtype=np.uint32)]
+
+
+def _runs(symbols: np.ndarray) -> np.ndarray:
+    return np.stack([symbols[:-2], symbols[1:-1], symbols[2:]], axis=1)
+
+
+def _add_up(letters: np.ndarray, owner: np.ndarray, texts: int, dimensions: int) -> np.ndarray:
+    """For each text, the sum of its n-grams' bound vectors.
+
+    ``letters`` has a row per n-gram, ``owner`` the text it belongs to. A bounded
+    number of different n-grams is bound at a time.
+    """
+    alphabet, codes = _ranked(letters)
+    n = len(alphabet)
+    grams = (codes[:, 0] * n + codes[:, 1]) * n + codes[:, 2]
+    grams, places = np.unique(grams, return_inverse=True)
+    keys, counts = np.unique(places * texts + owner, return_counts=True)
+    places, owner = keys // texts, keys % texts
+    total = np.zeros((texts, dimensions), dtype=np.float32)
+    for lo in range(0, len(grams), _GRAMS_AT_ONCE):
+        some = grams[lo : lo + _GRAMS_AT_ONCE]
+        used, at = np.unique(np.stack([some // n**2, some // n % n, some % n]), return_inverse=True)
+        vectors = _letter_vectors(alphabet[used], dimensions)
+        first, second, third = at.reshape(_NGRAM, -1)
+        bound = np.roll(vectors, 2, axis=1)[first] * np.roll(vectors, 1, axis=1)[second] * vectors[third]
+        here = slice(*np.searchsorted(places, (lo, lo + len(some))))
+        weights = np.zeros((texts, len(some)), dtype=np.float32)
+        weights[owner[here], places[here] - lo] = counts[here]
+        total += weights @ bound.astype(np.float32)
+    return total
 
 
 def _bundle(texts: list[str], dimensions: int) -> np.ndarray:
-    """The bundled n-gram vectors of ``texts``, scaled to length 1 (0 where there is no letter)."""
-    joined = " \0 ".join(["", *texts, ""])
-    points = np.frombuffer(joined.encode("utf-32-le", "replace"), dtype=np.uint32)
-    symbols = _letters()[points]
+    """The bundled n-gram vectors of ``texts``."""
+    symbols = _symbols(" \0 ".join(["", *texts, ""]))
     # The added zero characters divide the texts; texts themselves may hold more of them.
     sizes = np.fromiter(map(len, texts), dtype=np.int64, count=len(texts)) + 3
-    owner = np.repeat(np.arange(len(texts) + 1), np.append(sizes, len(points) - sizes.sum()))
+    owner = np.repeat(np.arange(len(texts) + 1), np.append(sizes, len(symbols) - sizes.sum()))
     keep = (symbols != 0) | (np.append(1, symbols[:-1]) != 0)
     symbols, owner = symbols[keep], owner[keep]
-    alphabet, symbols = _ranked(symbols)
-    n = len(alphabet)
-    grams = (symbols[:-2] * n + symbols[1:-1]) * n + symbols[2:]
     # An n-gram belongs to the text of its first letter; none may reach into the next text.
     a, b, c = symbols[:-2] > 0, symbols[1:-1] > 0, symbols[2:] > 0
     text = np.where(a, owner[:-2], np.where(b, owner[1:-1], owner[2:]))
     inside = (a | b | c) & ~(a & c & (owner[:-2] != owner[2:]))
-    keys, counts = np.unique((text * n**_NGRAM + grams)[inside], return_counts=True)
-    owner, (grams, places) = keys // n**_NGRAM, np.unique(keys % n**_NGRAM, return_inverse=True)
-    vectors = np.stack([_letter_vector(int(c), dimensions) for c in alphabet])
-    bound = (
-        np.roll(vectors, 2, axis=1)[grams // n**2]
-        * np.roll(vectors, 1, axis=1)[grams // n % n]
-        * vectors[grams % n]
-    )
-    weights = np.zeros((len(texts) + 1, len(grams)), dtype=np.float32)
-    weights[owner, places] = counts
-    bundled = weights[: len(texts)] @ bound
-    return bundled / np.maximum(np.linalg.norm(bundled, axis=1, keepdims=True), 1e-9)
+    return _add_up(_runs(symbols)[inside], text[inside], len(texts), dimensions)
+
+
+def _long_bundle(text: str, dimensions: int) -> np.ndarray:
+    """As :func:`_bundle` for one long text, a bounded number of characters at a time."""
+    total = np.zeros((1, dimensions))
+    before = np.zeros(1, dtype=np.uint32)  # the last symbols kept; a text opens with a space
+    for at in range(0, len(text), _CHARS_AT_ONCE):
+        end = " " if at + _CHARS_AT_ONCE >= len(text) else ""
+        symbols = np.append(before, _symbols(text[at : at + _CHARS_AT_ONCE] + end))
+        keep = (symbols != 0) | (np.append(1, symbols[:-1]) != 0)
+        keep[: len(before)] = True
+        symbols = symbols[keep]
+        letters = _runs(symbols)
+        total += _add_up(letters, np.zeros(len(letters), dtype=np.int64), 1, dimensions)
+        before = symbols[1 - _NGRAM :]
+    return total.astype(np.float32)
 
 
 def _ranked(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The symbols that occur (0 always first) and each symbol's rank among them."""
+    """The symbols that occur and each symbol's rank among them."""
     present = np.zeros(sys.maxunicode + 1, dtype=bool)
     present[symbols] = True
-    present[0] = True
     alphabet = np.flatnonzero(present)
-    rank = np.zeros(len(present), dtype=np.int64)
+    rank = np.zeros(len(present), dtype=np.int32)
     rank[alphabet] = np.arange(len(alphabet))
-    return alphabet, rank[symbols]
+    return alphabet, rank[symbols].astype(np.int64)
 
 
 def _vectors(texts: list[str | None], dimensions: int) -> np.ndarray:
-    """Text vectors, computed for a bounded number of characters at a time."""
+    """Text vectors of length 1 (0 where there is no letter)."""
     out, group, size = [np.zeros((0, dimensions), np.float32)], [], 0
     for text in texts:
-        group.append(text or "")
-        size += len(group[-1])
-        if size > _CHARS_AT_ONCE or len(group) >= 1000:
+        text = text or ""
+        if group and size + len(text) > _CHARS_AT_ONCE:
             out.append(_bundle(group, dimensions))
             group, size = [], 0
+        if len(text) > _CHARS_AT_ONCE:
+            out.append(_long_bundle(text, dimensions))
+        else:
+            group.append(text)
+            size += len(text) + 256  # a text takes memory even when it is empty
     if group:
         out.append(_bundle(group, dimensions))
-    return np.concatenate(out)
+    bundled = np.concatenate(out)
+    return bundled / np.maximum(np.linalg.norm(bundled, axis=1, keepdims=True), 1e-9)
 
 
 def learn_profiles(

@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 from fixtrack.llm.tables import map_batches
 
 FEATURE_BITS = 18
-_BYTES_AT_ONCE = 1 << 21
+_BYTES_AT_ONCE = 1 << 20
 _FACTOR = 0x9E3779B97F4A7C15  # odd, so it has an inverse among 64-bit integers
 _INVERSE = pow(_FACTOR, -1, 1 << 64)
 _REPEAT = np.uint64(0xD1B54A32D192ED03)
@@ -42,7 +42,7 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
-_UP, _DOWN = _powers(_FACTOR, 4 * _BYTES_AT_ONCE), _powers(_INVERSE, 4 * _BYTES_AT_ONCE)
+_UP, _DOWN = _powers(_FACTOR, _BYTES_AT_ONCE + 1), _powers(_INVERSE, _BYTES_AT_ONCE + 1)
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -74,9 +74,12 @@ def _hash_tokens(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return starts, hashes, np.flatnonzero(kind[starts] == 1)
 
 
-def _mark_repeats(hashes: np.ndarray, words: np.ndarray) -> None:
-    repeated = words[1:][hashes[words[1:]] == hashes[words[:-1]]]
-    hashes[repeated] = _REPEAT
+def _mark_repeats(hashes: np.ndarray, words: np.ndarray, owner: np.ndarray | None = None) -> None:
+    """Gives words equal to the one before them, within the same ``owner``, the common mark."""
+    repeated = hashes[words[1:]] == hashes[words[:-1]]
+    if owner is not None:
+        repeated &= owner[words[1:]] == owner[words[:-1]]
+    hashes[words[1:][repeated]] = _REPEAT
 
 
 def _pairs(hashes: np.ndarray) -> np.ndarray:
@@ -86,8 +89,8 @@ def _pairs(hashes: np.ndarray) -> np.ndarray:
 def _few_features(texts: list[bytes]) -> Features:
     sizes = np.fromiter(map(len, texts), dtype=np.int64, count=len(texts)) + 1
     starts, hashes, words = _hash_tokens(np.frombuffer(b"\n".join([*texts, b""]), dtype=np.uint8))
-    _mark_repeats(hashes, words)
     owner = np.searchsorted(np.cumsum(sizes), starts, side="right")
+    _mark_repeats(hashes, words, owner)
     pairs = _pairs(hashes)[owner[:-1] == owner[1:]]
     pair_owner = owner[:-1][owner[:-1] == owner[1:]]
     feature = np.concatenate([hashes, pairs]) >> np.uint64(64 - FEATURE_BITS)
