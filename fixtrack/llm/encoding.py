@@ -19,8 +19,6 @@ import numpy as np
 _PIECES = re.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+"
 )
-
-
 _LONGEST_KEPT = 64
 
 
@@ -69,17 +67,21 @@ class _Pieces(dict):
 
 
 class TextEncoder:
-    """Encodes texts with a tokenizer file; ``kept_pieces`` bounds the memory."""
+    """Encodes texts with a tokenizer file; ``kept_pieces`` bounds the memory.
+
+    Without ``special_ids`` the names of special tokens inside a text are ordinary text.
+    """
 
     _opened: dict[str, TextEncoder] = {}
 
-    def __init__(self, path: str, kept_pieces: int = 200_000):
+    def __init__(self, path: str, kept_pieces: int = 300_000, special_ids: bool = True):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self._library = Tokenizer.from_file(path)
         self._pieces = _Pieces(self._library.model, kept_pieces)
-        self._special = [t.content for t in self._library.get_added_tokens_decoder().values()]
+        self._library.encode_special_tokens = not special_ids
+        self._special = [t.content for t in self._library.get_added_tokens_decoder().values()] if special_ids else []
         odd = "".join(re.escape(c) for c in map(chr, range(0x10000)) if _differs(c))
         self._odd = re.compile(f"[{odd}\U00010000-\U0010ffff]")
 
@@ -98,3 +100,11 @@ class TextEncoder:
             ids = self._library.encode(text, add_special_tokens=False).ids
             return np.array(ids, dtype="<u4").tobytes()
         return b"".join(map(self._pieces.__getitem__, _PIECES.findall(text)))
+
+    def token_bytes(self) -> list[bytes]:
+        """The bytes that each id stands for."""
+        letters = {c: b for b, c in _byte_letters().items()}
+        table = [b""] * self._library.get_vocab_size()
+        for token, i in self._library.get_vocab().items():
+            table[i] = bytes(letters.get(c, ord(c)) for c in token)
+        return table

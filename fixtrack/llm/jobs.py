@@ -20,11 +20,14 @@ from fixtrack.llm import (
     quality_model,
     repeated_text,
     simhash,
+    source_audit,
     source_mixing,
+    token_alignment,
     token_counts,
     token_files,
     vector_search,
 )
+from fixtrack.llm.tables import stored
 from fixtrack.sources.storage import new_run_folder
 
 
@@ -116,3 +119,17 @@ def remove_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What remains of every document without the 100-byte strings that occur earlier in the corpus."""
     found = repeated_text.find_repeats(_table(spark, folder, "documents").select("doc_id", "text"), length=100)
     return repeated_text.describe_cuts(found)
+
+
+def align_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer line up in every document."""
+    files = tokenizer_file(), tokenizer_file("piece_bpe_32k.model")
+    aligned = token_alignment.align_tokens(_table(spark, folder, "documents"), *files)
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    aligned = stored(aligned.withColumn("groups_sha256", digest).drop("groups"), "aligned-tokens")
+    return token_alignment.rate_links(aligned, *files)
+
+
+def audit_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language diverge in their words, and by which words."""
+    return source_audit.audit_sources(_table(spark, folder, "documents"), min_docs=10, top=10)
