@@ -19,6 +19,7 @@ from fixtrack.llm import (
     line_spread,
     quality_model,
     repeated_text,
+    secret_scan,
     simhash,
     source_audit,
     source_mixing,
@@ -133,3 +134,22 @@ def align_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
 def audit_sources(spark: SparkSession, folder: str) -> DataFrame:
     """How far the sources of each language diverge in their words, and by which words."""
     return source_audit.audit_sources(_table(spark, folder, "documents"), min_docs=10, top=10)
+
+
+def scan_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """The secrets of every document: how many of each known form, and where all of them lie."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    found = secret_scan.find_secrets(docs, secret_scan.learn_secrets(docs))
+
+    def written(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    kinds = F.transform("secrets", lambda s: s["kind"])
+    counts = [
+        (F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}")
+        for kind in ("assign", "access", "hex")
+    ]
+    known = F.filter("secrets", lambda s: s["kind"] != "model")
+    return found.select(
+        "doc_id", *counts, F.sha2(written(known), 256).alias("base_sha256"), written(F.col("secrets")).alias("spans")
+    )
