@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import re
 import struct
+from collections.abc import Callable
 
 import numpy as np
 
@@ -37,33 +38,30 @@ def _byte_letters() -> dict[int, str]:
     return {b: chr(256 + i) for i, b in enumerate(rest)}
 
 
-class _Pieces(dict):
-    """Piece to its ids as little-endian unsigned 32-bit integers, filled on first use.
+class Remembered(dict):
+    """Texts and what ``make`` gives for them, filled on first use.
 
     When it is full, its entries move to an older generation, from which those
-    in use come back; so common pieces stay and memory is bounded. Long pieces
-    are not kept.
+    in use come back; so common texts stay and memory is bounded. Long ones are
+    not kept.
     """
 
-    def __init__(self, model, limit: int):
+    def __init__(self, make: Callable, limit: int):
         super().__init__()
-        self._tokenize, self._limit, self._letters = model.tokenize, limit, _byte_letters()
-        self._older: dict[str, bytes] = {}
-
-    def __missing__(self, piece: str) -> bytes:
-        ids = self._older.get(piece)
-        if ids is None:
-            plain = piece.isascii() and piece.isprintable()
-            letters = piece.replace(" ", "Ġ") if plain else piece.encode().decode("latin-1").translate(self._letters)
-            tokens = [t.id for t in self._tokenize(letters)]
-            ids = struct.pack(f"<{len(tokens)}I", *tokens)
-        if len(piece) > _LONGEST_KEPT:
-            return ids
+        self._make, self._limit = make, limit
+        self._older: dict = {}
+
+    def __missing__(self, text: str):
+        found = self._older.get(text, self)
+        if found is self:
+            found = self._make(text)
+        if len(text) > _LONGEST_KEPT:
+            return found
         if len(self) >= self._limit:
             self._older = dict(self)
             self.clear()
-        self[piece] = ids
-        return ids
+        self[text] = found
+        return found
 
 
 class TextEncoder:
@@ -79,12 +77,20 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self._library = Tokenizer.from_file(path)
-        self._pieces = _Pieces(self._library.model, kept_pieces)
+        self._tokenize, self._letters = self._library.model.tokenize, _byte_letters()
+        self._pieces = Remembered(self._merge, kept_pieces)
         self._library.encode_special_tokens = not special_ids
         self._special = [t.content for t in self._library.get_added_tokens_decoder().values()] if special_ids else []
         odd = "".join(re.escape(c) for c in map(chr, range(0x10000)) if _differs(c))
         self._odd = re.compile(f"[{odd}\U00010000-\U0010ffff]")
 
+    def _merge(self, piece: str) -> bytes:
+        """The ids of one piece as little-endian unsigned 32-bit integers."""
+        plain = piece.isascii() and piece.isprintable()
+        letters = piece.replace(" ", "Ġ") if plain else piece.encode().decode("latin-1").translate(self._letters)
+        tokens = [t.id for t in self._tokenize(letters)]
+        return struct.pack(f"<{len(tokens)}I", *tokens)
+
     @classmethod
     def open(cls, path: str) -> TextEncoder:
         """The encoder of this Python process, so that tasks on one worker share the pieces seen."""

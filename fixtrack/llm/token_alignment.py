@@ -10,9 +10,9 @@ vocabulary over to the other.
 
 Tokenizer A is a byte-level BPE file of the ``tokenizers`` library, B a
 ``sentencepiece`` model with byte fallback, none of whose pieces holds a space
-after another character. B puts a space before each text, so A gets one too. A
-text is aligned piece by piece, cut at spaces between words, where tokens of
-both end; so memory depends on the longest stretch without such a space.
+after another character. B puts a space before each text, so A gets one too.
+Tokens of both end before a single space between two words, so each word is
+aligned on its own, and one that has come up lately not again.
 
 Null and empty texts have no tokens; neither has a text that one of the
 tokenizers does not give back byte for byte.
@@ -21,6 +21,7 @@ tokenizers does not give back byte for byte.
 from __future__ import annotations
 
 import re
+import struct
 from collections.abc import Iterator
 from itertools import accumulate, count
 
@@ -30,7 +31,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fixtrack.llm.encoding import TextEncoder
+from fixtrack.llm.encoding import Remembered, TextEncoder
 from fixtrack.llm.tables import stored
 
 _CHARS_AT_ONCE = 1 << 18
@@ -39,14 +40,14 @@ _WORD_GAP = re.compile(r"(?<=\S) (?=\S)")
 _ALIGNED = "slice long, doc_id long, n_a long, n_b long, n_groups long, groups string, links binary"
 
 
-def _chunks(text: str) -> Iterator[str]:
-    """``text`` after a space, cut before single spaces between words."""
+def _stretches(text: str) -> Iterator[str]:
+    """``text`` cut at single spaces between words, which are left out, into parts of bounded length."""
     at = 0
     while at < len(text):
         gap = _WORD_GAP.search(text, at + _CHARS_AT_ONCE)
         end = gap.start() if gap else len(text)
-        yield text[at:end] if at else " " + text[:end]
-        at = end
+        yield text[at:end]
+        at = end + 1
 
 
 class TokenAligner:
@@ -54,14 +55,15 @@ class TokenAligner:
 
     _opened: dict[tuple[str, str], TokenAligner] = {}
 
-    def __init__(self, file_a: str, file_b: str):
+    def __init__(self, file_a: str, file_b: str, kept_words: int = 200_000):
         from sentencepiece import SentencePieceProcessor
 
-        self._a = TextEncoder(file_a, special_ids=False)
+        self._a = TextEncoder(file_a, kept_pieces=20_000, special_ids=False)
         self._b = SentencePieceProcessor(model_file=file_b)
         self._bytes_a = self._a.token_bytes()
         self._bytes_b = [self._piece_bytes(i) for i in range(self._b.get_piece_size())]
-        self._sizes_a, self._sizes_b = ([*map(len, table)] for table in (self._bytes_a, self._bytes_b))
+        self.ids_b = len(self._bytes_b)
+        self._words = Remembered(self._align_word, kept_words)
 
     @classmethod
     def open(cls, file_a: str, file_b: str) -> TokenAligner:
@@ -70,44 +72,41 @@ class TokenAligner:
             cls._opened = {(file_a, file_b): cls(file_a, file_b)}
         return cls._opened[file_a, file_b]
 
-    @property
-    def ids_b(self) -> int:
-        return len(self._bytes_b)
-
     def _piece_bytes(self, i: int) -> bytes:
         piece = self._b.id_to_piece(i)
         return bytes([int(piece[3:5], 16)]) if self._b.is_byte(i) else piece.replace("▁", " ").encode()
 
-    def align(self, text: str | None) -> tuple[int, int, int, str, np.ndarray]:
-        """Tokens of A and B, groups, the groups as text, and a number per link (see :func:`link_number`)."""
-        n_a = n_b = 0
-        groups: list[str] = []
-        links = [np.zeros(0, dtype=np.int64)]
-        for chunk in _chunks(text or ""):
-            a = np.frombuffer(self._a.encode(chunk), dtype="<u4").tolist()
-            b = self._b.encode(chunk[1:])
-            raw = chunk.encode()
-            if b"".join(map(self._bytes_a.__getitem__, a)) != raw or b"".join(map(self._bytes_b.__getitem__, b)) != raw:
-                return 0, 0, 0, "", links[0]
-            n_a, n_b = n_a + len(a), n_b + len(b)
-            links.append(self._slice(a, b, groups))
-        return n_a, n_b, sum(map(len, links)), ";".join(groups), np.concatenate(links)
-
-    def _slice(self, a: list[int], b: list[int], groups: list[str]) -> np.ndarray:
-        """Adds the text of each group of the ids ``a`` and ``b``; returns the links."""
-        at_a = dict(zip(accumulate(map(self._sizes_a.__getitem__, a)), count(1)))
-        at_b = dict(zip(accumulate(map(self._sizes_b.__getitem__, b)), count(1)))
-        ends = sorted(at_a.keys() & at_b.keys())
-        stop_a, stop_b = [*map(at_a.__getitem__, ends)], [*map(at_b.__getitem__, ends)]
-        i = j = 0
-        for k, m in zip(stop_a, stop_b):
-            if k - i == 1 and m - j == 1:
-                groups.append(f"{a[i]}|{b[j]}")
-            else:
-                groups.append(f"{','.join(map(str, a[i:k]))}|{','.join(map(str, b[j:m]))}")
+    def align(self, text: str | None) -> tuple[int, int, int, str, bytes]:
+        """Tokens of A and B, groups, the groups as text, and the links' numbers as 64-bit integers."""
+        found = []
+        for part in _stretches(text or ""):
+            words = [*map(self._words.__getitem__, _WORD_GAP.split(part))]
+            if None in words:
+                return 0, 0, 0, "", b""
+            n_a, n_b, groups, links = zip(*words)
+            found.append((sum(n_a), sum(n_b), ";".join(groups), b"".join(links)))
+        if not found:
+            return 0, 0, 0, "", b""
+        n_a, n_b, groups, links = zip(*found)
+        links = b"".join(links)
+        return sum(n_a), sum(n_b), len(links) // 8, ";".join(groups), links
+
+    def _align_word(self, word: str) -> tuple[int, int, str, bytes] | None:
+        """The tokens, groups and links of a word after a space; None if a tokenizer loses some of its bytes."""
+        a, b = memoryview(self._a.encode(" " + word)).cast("I").tolist(), self._b.encode(word)
+        parts_a, parts_b = [*map(self._bytes_a.__getitem__, a)], [*map(self._bytes_b.__getitem__, b)]
+        if b"".join(parts_a) != (raw := (" " + word).encode()) or b"".join(parts_b) != raw:
+            return None
+        at_a = dict(zip(accumulate(map(len, parts_a)), count(1)))
+        at_b = dict(zip(accumulate(map(len, parts_b)), count(1)))
+        names_a, names_b = [*map(str, a)], [*map(str, b)]
+        groups, links, i, j = [], [], 0, 0
+        for end in sorted(at_a.keys() & at_b.keys()):
+            k, m = at_a[end], at_b[end]
+            groups.append(",".join(names_a[i:k]) + "|" + ",".join(names_b[j:m]))
+            links.append(a[k - 1] * self.ids_b + b[m - 1])
             i, j = k, m
-        last_a, last_b = (np.array(ids, np.int64)[np.array(stops, np.int64) - 1] for ids, stops in ((a, stop_a), (b, stop_b)))
-        return last_a * self.ids_b + last_b
+        return len(a), len(b), ";".join(groups), struct.pack(f"<{len(links)}q", *links)
 
 
 def align_tokens(docs: DataFrame, file_a: str, file_b: str) -> DataFrame:
@@ -132,8 +131,7 @@ def align_tokens(docs: DataFrame, file_a: str, file_b: str) -> DataFrame:
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 text = text.as_py()
-                *found, links = aligner.align(text)
-                rows.append((number, doc_id, *found, links.tobytes()))
+                rows.append((number, doc_id, *aligner.align(text)))
                 size += len(text or "") + 64
                 if size > _SLICE_BYTES:
                     yield batch_of(rows)

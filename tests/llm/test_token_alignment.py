@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import struct
 from collections import Counter
 
 import pytest
@@ -67,7 +68,7 @@ def test_alignment_matches_a_plain_restatement(spark, monkeypatch, chars):
     for text, (n_a, n_b, groups, links) in zip(texts, plain):
         found = aligner.align(text)
         assert found[:4] == (n_a, n_b, len(links), groups), text
-        assert found[4].tolist() == [a * aligner.ids_b + b for a, b in links]
+        assert [*struct.unpack(f"<{len(links)}q", found[4])] == [a * aligner.ids_b + b for a, b in links]
     if chars < 100:
         return
     docs = spark.createDataFrame([*enumerate(texts), (5, texts[5])], "doc_id int, text string").repartition(3)
