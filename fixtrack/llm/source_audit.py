@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from fixtrack.llm.tables import stored
 
 _TERM_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
-_SLICE_BYTES = 16 << 20
+_SLICE_BYTES = 32 << 20
 _SLICE_DOCS = 1 << 16
 _BYTES_AT_ONCE = 1 << 22
 _CELLS_AT_ONCE = 1 << 20
@@ -140,26 +140,28 @@ def _count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield counted(held)
 
 
-def keep_frequent_terms(index: DataFrame, min_docs: int = 10, first_length: int = 4) -> DataFrame:
+def keep_frequent_terms(index: DataFrame, min_docs: int = 10, first_length: int = 8) -> DataFrame:
     """The rows of :func:`index_terms` whose term occurs in ``min_docs`` documents of its language or more.
 
-    Prefixes grow from ``first_length`` bytes, to twice the length each time. A slice that
+    Prefixes grow from ``first_length`` bytes, to four times the length each time. A slice that
     the reader cuts in two may count a document of a prefix twice. That can keep a prefix
     too long, but not a term: complete terms have one row per slice.
     """
     length = first_length
     while True:
+        longest = index.agg(F.max(F.octet_length("term"))).first()[0] or 0
         prefix = F.substring("term", 1, length)
         counts = index.select("slice", "lang", prefix.alias("prefix"), "docs").mapInArrow(
             _count_documents, "lang int, prefix binary, n long"
         )
         frequent = counts.groupBy("lang", "prefix").agg(F.sum("n").alias("n")).where(F.col("n") >= min_docs)
-        found = index.withColumn("prefix", prefix).join(frequent.select("lang", "prefix"), ["lang", "prefix"], "left_semi")
-        index = stored(found.select(*index.columns).sortWithinPartitions("slice"), f"terms-{length}")
-        longest = index.agg(F.max(F.octet_length("term"))).first()[0] or 0
+        # Stored first, so that Spark knows its size and sends it to the index, if it is small, and not the reverse.
+        frequent = stored(frequent.select("lang", "prefix"), "prefixes")
+        kept = index.withColumn("prefix", prefix).join(frequent, ["lang", "prefix"], "left_semi").select(*index.columns)
         if longest <= length:
-            return index
-        length *= 2
+            return kept
+        index = stored(kept.sortWithinPartitions("slice"), "frequent-prefixes")
+        length *= 4
 
 
 def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
