@@ -32,16 +32,13 @@ from fixtrack.sources.storage import (
     read_marker,
     write_marker,
 )
-from fixtrack.sources.tables import CONTRIBUTOR_SCHEMA, FACT_SCHEMA, RAW_ISSUE_SCHEMA, Tables
-
-# The stored fixed-issue table keeps the full timestamps of each version so
-# that a later load can tell which version of an issue is the latest.
-STORED_ISSUE_SCHEMA = T.StructType(
-    FACT_SCHEMA.fields
-    + [
-        T.StructField("updated_at", T.TimestampNTZType()),
-        T.StructField("fetched_at", T.TimestampNTZType()),
-    ]
+from fixtrack.sources.tables import (
+    CONTRIBUTOR_SCHEMA,
+    FACT_SCHEMA,
+    ISSUE_KEYS,
+    RAW_ISSUE_SCHEMA,
+    STORED_ISSUE_SCHEMA,
+    Tables,
 )
 
 SNAPSHOT_SCHEMA = T.StructType(
@@ -55,8 +52,6 @@ STAGED_EXTRACT_SCHEMA = T.StructType(
     + [T.StructField("reject_reason", T.StringType()), T.StructField("source", T.StringType())]
 )
 
-ISSUE_KEYS = ["project", "key"]
-
 
 def issue_version_order() -> list[Column]:
     """The surviving version of an issue sorts first."""

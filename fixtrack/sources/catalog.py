@@ -11,39 +11,55 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fixtrack.sources.storage import BucketedTable, VersionedTable
-from fixtrack.sources.tables import CONTRIBUTOR_SCHEMA, FACT_SCHEMA
+from fixtrack.sources.tables import CONTRIBUTOR_SCHEMA, FACT_SCHEMA, ISSUE_KEYS, STORED_ISSUE_SCHEMA
 
 # The two stored tables and their declared schemas.
 STORED_TABLES = {"fixed_issues": FACT_SCHEMA, "contributors": CONTRIBUTOR_SCHEMA}
 
+# Marks what create_tables declared, and so may replace.
+_DECLARED = "fixtrack.declared"
+
+
+def _withdraw(spark: SparkSession, names: Sequence[str]) -> None:
+    """Drops earlier declarations of ``names``; if one of them is anything else, nothing is dropped."""
+    taken = [name for name in names if spark.catalog.tableExists(name)]
+    for name in taken:
+        if not spark.sql(f"SHOW TBLPROPERTIES {name}").where(F.col("key") == _DECLARED).count():
+            raise ValueError(f"{name} exists and was not declared over a store; choose another prefix")
+    for name in taken:
+        kind = "VIEW" if spark.catalog.getTable(name).tableType == "VIEW" else "TABLE"
+        spark.sql(f"DROP {kind} {name}")
+
 
 def create_tables(spark: SparkSession, location: str, prefix: str = "fixtrack") -> dict[str, str]:
     """Declare ``<prefix>_fixed_issues`` and ``<prefix>_contributors`` over ``location``.
 
     ``location`` is a store, of which the current rows are declared, or a
-    folder with plain Parquet files under ``location/<table>``. Names that are
-    already declared are pointed at ``location``; call this again after a load
-    to see its rows. Returns the catalog name of each table.
+    folder with plain Parquet files under ``location/<table>``. Names that this
+    function declared before are pointed at ``location``; call it again after a
+    load to see its rows. Any other table or view of such a name stays, and
+    ``ValueError`` is raised before anything is declared. Returns the catalog name
+    of each table.
     """
     names = {}
+    _withdraw(spark, [f"{prefix}_{table}" for table in STORED_TABLES])
     for table, schema in STORED_TABLES.items():
         name, path = f"{prefix}_{table}", f"{location.rstrip('/')}/{table}"
-        if spark.catalog.tableExists(name):
-            kind = "VIEW" if spark.catalog.getTable(name).tableType == "VIEW" else "TABLE"
-            spark.sql(f"DROP {kind} {name}")
-        buckets = BucketedTable(spark, path, schema, []).manifest()
+        buckets = BucketedTable(spark, path, STORED_ISSUE_SCHEMA, ISSUE_KEYS).merge().folders
         if buckets:
             # The files of earlier loads lie in other partitions, which the filter prunes.
             held = ", ".join(f"'{folder}/{bucket}'" for bucket, folder in sorted(buckets.items()))
             spark.sql(
-                f"CREATE VIEW {name} AS SELECT {', '.join(schema.fieldNames())} FROM parquet.`{path}` "
-                f"WHERE concat('write=', write, '/', bucket) IN ({held})"
+                f"CREATE VIEW {name} TBLPROPERTIES ('{_DECLARED}' = 'true') AS "
+                f"SELECT {', '.join(schema.fieldNames())} FROM parquet.`{path}` WHERE concat('write=', write, '/', bucket) IN ({held})"
             )
         else:
             current = VersionedTable(spark, path, schema).latest_folder() or path
             spark.catalog.createTable(name, path=current, source="parquet", schema=schema)
+            spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{_DECLARED}' = 'true')")
         names[table] = name
     return names
 

@@ -15,6 +15,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Sequence
+from dataclasses import dataclass, field, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -158,14 +160,50 @@ def append(spark: SparkSession, df: DataFrame, folder: str) -> None:
     df.write.mode("append").parquet(folder)
 
 
-class BucketedTable:
-    """A keyed Parquet table split into hash buckets of its key.
+@dataclass
+class Manifest:
+    """What makes up a keyed table: a folder per bucket, and changes since, in order."""
+
+    buckets: int
+    rows: int = 0
+    folders: dict[int, str] = field(default_factory=dict)
+    changes: dict[str, int] = field(default_factory=dict)  # folder to its number of rows
+    last: tuple[str, str] | None = None  # the last named change and its folder
+
+    def text(self) -> str:
+        lines = [f"buckets {self.buckets}", f"rows {self.rows}"]
+        lines += [f"bucket {b} {folder}" for b, folder in sorted(self.folders.items())]
+        lines += [f"changes {folder} {n}" for folder, n in self.changes.items()]
+        return "\n".join([*lines, *([" ".join(["last", *self.last])] if self.last else []), "complete"])
+
+    @classmethod
+    def parse(cls, text: str) -> Manifest:
+        found = cls(0)
+        for kind, *values in (line.split(" ") for line in text.split("\n")[:-1]):
+            if kind in ("buckets", "rows"):
+                setattr(found, kind, int(values[0]))
+            elif kind == "bucket":
+                found.folders[int(values[0])] = values[1]
+            elif kind == "changes":
+                found.changes[values[0]] = int(values[1])
+            else:
+                found.last = (values[0], values[1])
+        return found
+
 
-    An upsert reads only the buckets its new rows fall into and writes them
-    merged, once, into a folder of its own. A small manifest then names the
-    folder that holds each bucket. Until the new manifest is complete readers
-    keep using the one before, so an upsert stopped at any point leaves the
-    table as it was and can simply be run again.
+class BucketedTable:
+    """A keyed Parquet table that takes small changes without being rewritten.
+
+    The rows lie in hash buckets of their key. A change reads only the buckets
+    its keys fall into and writes only the rows that differ, into a folder
+    beside the buckets; readers put the two together. Once the changes exceed
+    ``merge_share`` of the table they are merged into the buckets, so a row is
+    rewritten only a few times however many loads there are.
+
+    A small manifest names the folders that count. Until a new one is complete
+    readers keep using the one before, so a change stopped at any point leaves
+    the table as it was and can simply be run again. The manifest also keeps the
+    number of buckets, which a table holds on to for good. A key may hold nulls.
     """
 
     BUCKET = "bucket"
@@ -177,73 +215,171 @@ class BucketedTable:
         schema: T.StructType,
         keys: Sequence[str],
         buckets: int = 64,
+        merge_share: float = 0.1,
     ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
         self.keys = list(keys)
-        self.buckets = buckets
+        self.merge_share = merge_share
+        self._new_buckets = buckets
+        self._stored = T.StructType([*schema.fields, T.StructField(self.BUCKET, T.IntegerType())])
+        self._changed = T.StructType([
+            *self._stored.fields,
+            T.StructField("removed", T.BooleanType()),
+            T.StructField("before", schema),
+            T.StructField("change", T.LongType()),
+        ])
 
     @property
     def columns(self) -> list[str]:
         return [f.name for f in self.schema.fields]
 
-    def bucket_of(self) -> Column:
-        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
-
-    def manifest(self) -> dict[int, str]:
-        """The folder that holds each bucket, by the latest complete manifest."""
+    def manifest(self) -> Manifest:
+        """The latest complete manifest."""
         for name in reversed(children(self.spark, f"{self.root}/_manifests")):
-            lines = (read_marker(self.spark, f"{self.root}/_manifests/{name}") or "").split("\n")
-            if lines[-1] == "complete":
-                return {int(b): folder for b, folder in (line.split(" ") for line in lines[:-1])}
-        return {}
+            text = read_marker(self.spark, f"{self.root}/_manifests/{name}") or ""
+            if text.endswith("complete"):
+                return Manifest.parse(text)
+        return Manifest(self._new_buckets)
 
-    def _switch(self, manifest: dict[int, str]) -> None:
+    def _next_number(self) -> int:
         taken = children(self.spark, f"{self.root}/_manifests")
-        number = int(taken[-1]) + 1 if taken else 1
-        text = "\n".join([*(f"{b} {folder}" for b, folder in sorted(manifest.items())), "complete"])
-        write_marker(self.spark, f"{self.root}/_manifests/{number:08d}", text)
-
-    def read_with_buckets(self, buckets: Sequence[int] | None = None) -> DataFrame:
-        """The stored rows with their bucket; only the files of ``buckets``, if given, are read."""
-        stored = T.StructType(self.schema.fields + [T.StructField(self.BUCKET, T.IntegerType())])
-        manifest = self.manifest()
-        held = [b for b in manifest if buckets is None or b in set(buckets)]
-        if not held:
-            return self.spark.createDataFrame([], stored)
-        paths = [f"{self.root}/{manifest[b]}/{self.BUCKET}={b}" for b in held]
-        rows = self.spark.read.schema(stored).option("basePath", self.root).parquet(*paths)
-        return rows.select(*stored.fieldNames())
+        return int(taken[-1]) + 1 if taken else 1
+
+    def _switch(self, manifest: Manifest) -> None:
+        write_marker(self.spark, f"{self.root}/_manifests/{self._next_number():08d}", manifest.text())
+
+    def _with_bucket(self, rows: DataFrame, manifest: Manifest) -> DataFrame:
+        number = F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(manifest.buckets)).cast("int")
+        return rows.withColumn(self.BUCKET, number)
+
+    def _same_key(self, a: DataFrame, b: DataFrame) -> Column:
+        return reduce(Column.__and__, (a[k].eqNullSafe(b[k]) for k in self.keys))
+
+    def _read(self, manifest: Manifest, buckets: Sequence[int] | None = None) -> DataFrame:
+        """The current rows with their bucket; only the files of ``buckets``, if given, are read."""
+        wanted = manifest.folders if buckets is None else set(buckets)
+        paths = [f"{self.root}/{folder}/{self.BUCKET}={b}" for b, folder in manifest.folders.items() if b in wanted]
+        rows = self.spark.createDataFrame([], self._stored)
+        if paths:
+            rows = self.spark.read.schema(self._stored).option("basePath", self.root).parquet(*paths)
+            rows = rows.select(*self._stored.fieldNames())
+        if not manifest.changes:
+            return rows
+        changes = self._read_changes(*manifest.changes)
+        if buckets is not None:
+            changes = changes.where(F.col(self.BUCKET).isin([*buckets]))
+        latest = merge_latest(changes, self.keys, [F.col("change").desc()])
+        kept = rows.join(latest.select(*self.keys), self._same_key(rows, latest), "left_anti")
+        return kept.unionByName(latest.where(~F.col("removed")).select(*self._stored.fieldNames()))
 
     def read(self) -> DataFrame:
-        return self.read_with_buckets().select(*self.columns)
-
-    def _merge(self, old: DataFrame, new: DataFrame, order: Sequence[Column]) -> DataFrame:
-        """Stored rows of the touched buckets merged with the new rows.
-
-        Stored rows whose key has no new row pass through as they are; only
-        the contested keys go through the ordering. One left join flags them:
-        adaptive execution broadcasts the batch's keys when the batch is
-        small, so the stored rows are then read without a shuffle.
+        return self._read(self.manifest()).select(*self.columns)
+
+    def matching(self, keys: DataFrame) -> DataFrame:
+        """The current rows whose key is in ``keys``; only their buckets are read."""
+        return self._matching(keys, self.manifest()).select(*self.columns)
+
+    def _matching(self, keys: DataFrame, manifest: Manifest) -> DataFrame:
+        wanted = self._with_bucket(keys.select(*self.keys), manifest)
+        # At most one small integer per bucket.
+        rows = self._read(manifest, [b for (b,) in wanted.select(self.BUCKET).distinct().collect()])
+        return rows.join(wanted, self._same_key(rows, wanted), "left_semi")
+
+    def _read_changes(self, *folders: str) -> DataFrame:
+        rows = self.spark.read.schema(self._changed).parquet(*[f"{self.root}/{folder}" for folder in folders])
+        # Files of the buckets, which hold a table's first change, lack the columns of changes.
+        return rows.select(*self._stored.fieldNames(), F.coalesce("removed", F.lit(False)).alias("removed"), "before", "change")
+
+    def applied(self, name: str) -> DataFrame | None:
+        """What the change ``name`` did, if it was the last one; else None."""
+        last = self.manifest().last
+        return self._read_changes(last[1]) if last and last[0] == name else None
+
+    def upsert(self, new_rows: DataFrame, order: Sequence[Column], name: str | None = None) -> DataFrame:
+        """Merges ``new_rows`` on the keys; of each key the first row in ``order`` survives.
+
+        Rows that do not win over the stored ones change nothing. Returns the rows
+        that changed: the table's columns as they are now, ``removed``, and ``before``,
+        the row as it was, null for a new one. A ``name`` makes the change safe to
+        repeat: if it was the last one made, it is not made again.
+        """
+        if name and (done := self.applied(name)) is not None:
+            return done
+        manifest = self.manifest()
+        new = self._with_bucket(new_rows.select(*self.columns), manifest).withColumn("_old", F.lit(False))
+        old = self._matching(new_rows, manifest).withColumn("_old", F.lit(True))
+        every = Window.partitionBy(*self.keys)
+        before = F.max(F.when(F.col("_old"), F.struct(*self.columns))).over(every)
+        rows = old.unionByName(new).withColumn("before", before).withColumn("removed", F.lit(False))
+        winners = merge_latest(rows, self.keys, [*order, F.col("_old").desc()]).where(~F.col("_old"))
+        return self._apply(winners, manifest, name)
+
+    def put(self, rows: DataFrame, name: str | None = None) -> DataFrame:
+        """Replaces what is stored under the keys of ``rows``, one row per key; returns the changes as :meth:`upsert` does.
+
+        Where ``rows`` has a column ``removed`` that is true, the stored row is deleted.
         """
-        keys = [self.BUCKET, *self.keys]
-        hits = new.select(*keys).distinct().withColumn("_hit", F.lit(True))
-        flagged = old.join(hits, keys, "left")
-        untouched = flagged.where(F.col("_hit").isNull()).drop("_hit")
-        contested = flagged.where(F.col("_hit")).drop("_hit").unionByName(new)
-        return untouched.unionByName(merge_latest(contested, keys, order))
-
-    def upsert(self, new_rows: DataFrame, order: Sequence[Column]) -> None:
-        """Merge ``new_rows`` on the keys; the first row per key in ``order`` survives."""
-        new = new_rows.select(*self.columns).withColumn(self.BUCKET, self.bucket_of())
-        # At most ``buckets`` small integers.
-        touched = [r[0] for r in new.select(self.BUCKET).distinct().collect()]
-        if not touched:
-            return
+        if name and (done := self.applied(name)) is not None:
+            return done
+        manifest = self.manifest()
+        if "removed" not in rows.columns:
+            rows = rows.withColumn("removed", F.lit(False))
+        new = self._with_bucket(rows.select(*self.columns, "removed"), manifest)
+        old = self._matching(rows, manifest)
+        was = old.select(*self.keys, F.struct(*self.columns).alias("before"))
+        changed = new.join(was, self._same_key(new, was), "left").select(new["*"], "before")
+        return self._apply(changed.where(~F.col("removed") | F.col("before").isNotNull()), manifest, name)
+
+    def _apply(self, changed: DataFrame, manifest: Manifest, name: str | None) -> DataFrame:
+        if not manifest.folders and not manifest.changes:
+            return self._start(changed.where(~F.col("removed")), manifest, name)
+        folder = f"_changes/c{uuid.uuid4().hex}"
+        numbered = changed.withColumn("change", F.lit(self._next_number()).cast("long"))
+        numbered.select(*self._changed.fieldNames()).write.parquet(f"{self.root}/{folder}")
+        changes = self._read_changes(folder)
+        n = changes.count()
+        last = (name, folder) if name else manifest.last
+        if not n and last == manifest.last:
+            return changes
+        manifest = replace(manifest, changes=manifest.changes | ({folder: n} if n else {}), last=last)
+        if sum(manifest.changes.values()) > self.merge_share * manifest.rows:
+            manifest = self._merged(manifest)
+        self._switch(manifest)
+        return changes
+
+    def _start(self, rows: DataFrame, manifest: Manifest, name: str | None) -> DataFrame:
+        """Writes the first rows of the table, which are its first change too, straight into the buckets."""
+        folder, filled = self._write_buckets(rows)
+        if filled:
+            first = replace(manifest, folders=dict.fromkeys(filled, folder), last=(name, folder) if name else None)
+            self._switch(replace(first, rows=self._read(first).count()))
+            return self._read_changes(folder)
+        return self.spark.createDataFrame([], self._changed)
+
+    def _write_buckets(self, rows: DataFrame) -> tuple[str, list[int]]:
+        """Writes ``rows`` by bucket into a new folder; returns it and the buckets it holds."""
         folder = f"write=w{uuid.uuid4().hex}"
-        merged = self._merge(self.read_with_buckets(touched), new, order)
         # Rebalancing keeps each bucket's rows together in few files, while
         # adaptive execution splits a bucket too large for one task.
-        merged.hint("rebalance", self.BUCKET).write.partitionBy(self.BUCKET).parquet(f"{self.root}/{folder}")
-        self._switch(self.manifest() | dict.fromkeys(touched, folder))
+        rows = rows.select(*self._stored.fieldNames()).hint("rebalance", self.BUCKET)
+        rows.write.partitionBy(self.BUCKET).parquet(f"{self.root}/{folder}")
+        names = children(self.spark, f"{self.root}/{folder}")
+        return folder, [int(name.split("=")[1]) for name in names if name.startswith(f"{self.BUCKET}=")]
+
+    def _merged(self, manifest: Manifest) -> Manifest:
+        """Writes the buckets that have changes anew, and names them instead of the changes."""
+        touched = [b for (b,) in self._read_changes(*manifest.changes).select(self.BUCKET).distinct().collect()]
+        folder, filled = self._write_buckets(self._read(manifest, touched))
+        folders = {b: f for b, f in manifest.folders.items() if b not in touched} | dict.fromkeys(filled, folder)
+        merged = replace(manifest, folders=folders, changes={})
+        return replace(merged, rows=self._read(merged).count())
+
+    def merge(self) -> Manifest:
+        """Merges all changes into the buckets now, so that the table is plain files; returns the manifest."""
+        manifest = self.manifest()
+        if manifest.changes:
+            manifest = self._merged(manifest)
+            self._switch(manifest)
+        return manifest

@@ -95,6 +95,18 @@ FACT_SCHEMA = T.StructType(
     ]
 )
 
+# The stored fixed-issue table keeps the full timestamps of each version so
+# that a later load can tell which version of an issue is the latest.
+STORED_ISSUE_SCHEMA = T.StructType(
+    FACT_SCHEMA.fields
+    + [
+        T.StructField("updated_at", T.TimestampNTZType()),
+        T.StructField("fetched_at", T.TimestampNTZType()),
+    ]
+)
+
+ISSUE_KEYS = ["project", "key"]
+
 CONTRIBUTOR_SCHEMA = T.StructType(
     [
         T.StructField("username", T.StringType()),

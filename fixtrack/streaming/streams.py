@@ -27,12 +27,13 @@ from fixtrack.plans.storage_jobs import (
     stage_extract,
 )
 from fixtrack.sources import extracts, staging
-from fixtrack.sources.storage import VersionedTable, exists, is_folder
+from fixtrack.sources.storage import BucketedTable, exists, is_folder
 from fixtrack.sources.tables import CONTRIBUTOR_SCHEMA, RAW_ISSUE_SCHEMA, Tables
 
 TOTALS_SCHEMA = T.StructType(
     [
         T.StructField("project", T.StringType()),
+        T.StructField("issues", T.LongType()),
         T.StructField("total_issues", T.LongType()),
         T.StructField("unique_contributors", T.LongType()),
     ]
@@ -46,6 +47,8 @@ COUNTS_SCHEMA = T.StructType(
     ]
 )
 
+ASSIGNEE_SCHEMA = T.StructType([f for f in COUNTS_SCHEMA.fields if f.name != "project"])
+
 LATENESS_SCHEMA = T.StructType(
     [
         T.StructField("project", T.StringType()),
@@ -102,7 +105,8 @@ def _fetch_stream_of(spark: SparkSession, folder: str, landing: str | None, file
 def _upsert_batch(s: Store, batch: DataFrame, sources: DataFrame, since, batch_id: int) -> DataFrame:
     """Fold one batch of fetches into the stored fixed-issue table.
 
-    Returns the batch's accepted rows as stored issue versions.
+    Returns the issues that changed, as :meth:`BucketedTable.upsert` does. The
+    stream's progress lies in the same store, so a batch number names its change.
     """
     q = issues.qualifying_rows(batch, sources, since)
     staged = stage_extract(q, s.path(f"_batches/extract/batch={batch_id}"))
@@ -110,8 +114,7 @@ def _upsert_batch(s: Store, batch: DataFrame, sources: DataFrame, since, batch_i
         s.path(f"rejected_issues/batch={batch_id}")
     )
     versions = issue_versions(staged.where(F.col("reject_reason").isNull()))
-    s.fixed_issues.upsert(versions, issue_version_order())
-    return versions
+    return s.fixed_issues.upsert(versions, issue_version_order(), f"batch-{batch_id}")
 
 
 def stream_issue_upserts(
@@ -139,8 +142,20 @@ def stream_issue_upserts(
     return s.fixed_issues.read().select(*FACT_COLUMNS)
 
 
-def _assignee_counts(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("project", "assignee").agg(F.count(F.lit(1)).alias("n"))
+def _count_changes(changes: DataFrame, keys: list[str]) -> DataFrame:
+    """By how much the issues per ``keys`` have changed, where they have."""
+    now = changes.where(~F.col("removed")).select(*keys, F.lit(1).alias("n"))
+    was = changes.where(F.col("before").isNotNull()).select(*[f"before.{k}" for k in keys], F.lit(-1).alias("n"))
+    return now.unionByName(was).groupBy(*keys).agg(F.sum("n").alias("n")).where(F.col("n") != 0)
+
+
+def _add_counts(table: BucketedTable, delta: DataFrame, values: list[str], kept: str, name: str) -> DataFrame:
+    """Adds ``delta`` to the stored ``values`` per key; a row whose ``kept`` falls to 0 leaves. Returns the changes."""
+    if (done := table.applied(name)) is not None:
+        return done
+    rows = table.matching(delta).unionByName(delta.select(*table.columns))
+    sums = rows.groupBy(*table.keys).agg(*[F.sum(v).cast("long").alias(v) for v in values])
+    return table.put(sums.withColumn("removed", F.col(kept) == 0), name)
 
 
 def stream_project_totals(
@@ -153,65 +168,36 @@ def stream_project_totals(
 ) -> DataFrame:
     """Per-project totals kept current while fetches stream in.
 
-    The stored counts per (project, assignee) change by the difference
-    between the batch's issues as stored after and before its upsert, so a
-    later version of an issue moves its count. The issues before the upsert
-    are saved once per batch, which keeps a replayed batch from applying its
-    change twice.
+    Each batch's upsert says which issues changed and what they were before. That
+    moves the stored counts per (project, assignee), and their changes move the
+    totals per project, so a batch reads and writes only what it concerns. Every
+    step is named by its batch: a replayed batch repeats none of them.
     """
     t = Tables(spark, folder)
     s = open_store(spark, store, "stream-totals")
     sources = t.issue_sources
-    counts = VersionedTable(spark, s.path("project_assignee_counts"), COUNTS_SCHEMA)
-    totals = VersionedTable(spark, s.path("project_totals"), TOTALS_SCHEMA)
-    table = s.fixed_issues
+    counts = BucketedTable(spark, s.path("project_assignee_counts"), COUNTS_SCHEMA, ["project", "assignee"])
+    totals = BucketedTable(spark, s.path("project_totals"), TOTALS_SCHEMA, ["project"], buckets=8)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if s.done(f"batch={batch_id}", "totals"):
+        name = f"batch-{batch_id}"
+        if s.done(name, "totals"):
             return
-        q = issues.qualifying_rows(batch, sources, since)
-        # At most one small integer per bucket.
-        touched = [b for (b,) in q.select(table.bucket_of()).distinct().collect()]
-        before_path = s.path(f"_batches/before/batch={batch_id}")
-        if not s.done(f"batch={batch_id}", "before"):
-            rows = table.read_with_buckets(touched).join(q.select(*table.keys), table.keys, "left_semi")
-            rows.select("project", "key", "assignee").write.mode("overwrite").parquet(before_path)
-            s.mark(f"batch={batch_id}", "before")
-        before = spark.read.schema("project string, key string, assignee string").parquet(before_path)
-        _upsert_batch(s, batch, sources, since, batch_id)
-        after = table.read_with_buckets(touched).join(q.select(*table.keys), table.keys, "left_semi")
-        delta = (
-            _assignee_counts(after)
-            .unionByName(_assignee_counts(before).withColumn("n", -F.col("n")))
-            .groupBy("project", "assignee")
-            .agg(F.sum("n").alias("n"))
-        )
-        # Version b + 1 of the counts belongs to batch b, so a replayed batch
-        # starts again from the counts of the batches before it.
-        prior = [v for v in counts.versions() if v <= batch_id]
-        base = counts.read(prior[-1]) if prior else spark.createDataFrame([], COUNTS_SCHEMA)
-        merged = (
-            base
-            .unionByName(delta)
-            .groupBy("project", "assignee")
-            .agg(F.sum("n").cast("bigint").alias("n"))
-            .where(F.col("n") != 0)
-        )
-        version = counts.write(merged, batch_id + 1)
-        current = counts.read(version)
-        totals.write(
-            current.groupBy("project").agg(
-                F.coalesce(F.sum(F.when(F.col("assignee").isNotNull(), F.col("n"))), F.lit(0))
-                .cast("bigint")
-                .alias("total_issues"),
-                F.count("assignee").alias("unique_contributors"),
-            ),
-            batch_id + 1,
+        changes = _upsert_batch(s, batch, sources, since, batch_id)
+        moved = _add_counts(counts, _count_changes(changes, ["project", "assignee"]), ["n"], "n", name)
+        now = F.when(F.col("removed"), 0).otherwise(F.col("n"))
+        was = F.coalesce(F.col("before.n"), F.lit(0))
+        person = F.col("assignee").isNotNull()
+        delta = moved.groupBy("project").agg(
+            F.sum(now - was).alias("issues"),
+            F.sum(F.when(person, now - was).otherwise(0)).alias("total_issues"),
+            F.sum(F.when(person, F.signum(now) - F.signum(was)).otherwise(0)).cast("long").alias("unique_contributors"),
         )
-        s.mark(f"batch={batch_id}", "totals")
+        _add_counts(totals, delta, ["issues", "total_issues", "unique_contributors"], "issues", name)
+        s.mark(name, "totals")
 
     _run(_fetch_stream_of(spark, folder, landing, files_per_batch), handle, s.path("_checkpoints/project_totals"))
-    return totals.read()
+    return totals.read().drop("issues")
 
 
 def stream_daily_fixes(
@@ -265,53 +251,39 @@ def stream_contributor_lookup(
     Every username ever looked up is stored with whether the directory knew
     it, so no name is looked up twice, also across restarts. The contributor
     table is the found profiles of the current assignees of the stored
-    fixed issues, with organizations from the rules.
+    fixed issues, with organizations from the rules. Whose issues a batch changes
+    is kept as a count per assignee, so no batch reads the issues of others.
     """
     t = Tables(spark, folder)
     s = open_store(spark, store, "stream-lookup")
     sources, directory, rules = t.issue_sources, t.directory_users, t.org_rules
-    lookups_path = s.path("lookups")
-    people = VersionedTable(spark, s.path("contributors"), CONTRIBUTOR_SCHEMA)
-
-    def looked_up(exclude_batch: int) -> DataFrame:
-        schema = T.StructType(LOOKUP_SCHEMA.fields + [T.StructField("batch", T.LongType())])
-        if not exists(spark, lookups_path):
-            return spark.createDataFrame([], schema)
-        return spark.read.schema(schema).parquet(lookups_path).where(F.col("batch") != exclude_batch)
+    lookups = BucketedTable(spark, s.path("lookups"), LOOKUP_SCHEMA, ["name"])
+    counts = BucketedTable(spark, s.path("assignee_counts"), ASSIGNEE_SCHEMA, ["assignee"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        versions = _upsert_batch(s, batch, sources, since, batch_id)
-        seen = looked_up(batch_id).select("name")
-        new_names = (
-            versions.where(F.col("assignee").isNotNull())
-            .select(F.col("assignee").alias("name"))
-            .distinct()
-            .join(seen, "name", "left_anti")
-        )
-        found = directory.select("name", "fullname", "email")
-        profiles = new_names.join(found.withColumn("found", F.lit(True)), "name", "left").select(
-            "name", F.coalesce("found", F.lit(False)).alias("found"), "fullname", "email"
-        )
-        profiles.write.mode("overwrite").parquet(f"{lookups_path}/batch={batch_id}")
-        current = s.fixed_issues.read().where(F.col("assignee").isNotNull()).select(
-            F.col("assignee").alias("name")
-        ).distinct()
-        known = looked_up(-1).where(F.col("found")).join(current, "name", "left_semi").select(
-            "name", "fullname", "email"
-        )
-        people.write(
-            contributors.attribute_organizations(contributors.normalize_users(known), rules).select(
-                *CONTRIBUTOR_SCHEMA.fieldNames()
-            )
-        )
+        name = f"batch-{batch_id}"
+        changes = _upsert_batch(s, batch, sources, since, batch_id)
+        delta = _count_changes(changes.where("assignee IS NOT NULL OR before.assignee IS NOT NULL"), ["assignee"])
+        moved = _add_counts(counts, delta.where("assignee IS NOT NULL"), ["n"], "n", name)
+        # Everyone the batch names, also those it takes issues from within the same batch.
+        wanted = moved.where(~F.col("removed")).select(F.col("assignee").alias("name"))
+        new_names = wanted.join(lookups.matching(wanted).select("name"), "name", "left_anti")
+        found = directory.select("name", "fullname", "email").withColumn("found", F.lit(True))
+        profiles = new_names.join(found, "name", "left").withColumn("found", F.coalesce("found", F.lit(False)))
+        lookups.put(profiles.select(*lookups.columns), name)
 
     _run(_fetch_stream_of(spark, folder, landing, files_per_batch), handle, s.path("_checkpoints/lookup"))
-    return people.read()
+    current = counts.read().select(F.col("assignee").alias("name"))
+    known = lookups.read().where("found").join(current, "name", "left_semi").select("name", "fullname", "email")
+    people = contributors.attribute_organizations(contributors.normalize_users(known), rules)
+    s.contributors.write(people.select(*CONTRIBUTOR_SCHEMA.fieldNames()))
+    return s.contributors.read()
 
 
 def unknown_usernames(spark: SparkSession, store: str) -> DataFrame:
     """Usernames the stream looked up and the directory did not know."""
-    return spark.read.parquet(f"{store.rstrip('/')}/lookups").where(~F.col("found")).select("name")
+    lookups = BucketedTable(spark, f"{store.rstrip('/')}/lookups", LOOKUP_SCHEMA, ["name"])
+    return lookups.read().where(~F.col("found")).select("name")
 
 
 def stream_staged_files(
@@ -325,8 +297,8 @@ def stream_staged_files(
     ``landing`` holds one folder ``file_name=<name>`` per staged file with
     the columns ``line_id`` and ``line``. Good rows and quarantined lines of
     each batch go to that batch's partition. A file may land in several parts;
-    lines loaded by an earlier batch are skipped, so a file landing again under
-    the same name adds nothing.
+    lines loaded by an earlier batch are skipped and repeated ones of a batch load
+    once, so a file landing again under the same name adds nothing.
     """
     s = open_store(spark, store, "stream-staged")
     loaded_path = s.path("loaded_lines")
@@ -339,7 +311,8 @@ def stream_staged_files(
         return spark.read.schema(schema).parquet(loaded_path).where(F.col("batch") != batch_id)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.join(loaded_before(batch_id).select(*line_key), line_key, "left_anti")
+        once = batch.dropDuplicates(line_key)
+        fresh = once.join(loaded_before(batch_id).select(*line_key), line_key, "left_anti")
         parsed_path = s.path(f"_batches/parsed/batch={batch_id}")
         staging.parse_staged_lines(fresh).write.mode("overwrite").parquet(parsed_path)
         parsed = spark.read.parquet(parsed_path)
