@@ -48,6 +48,35 @@ def nest_rollup(df: DataFrame, keys: Sequence[str], names: Sequence[str]) -> Dat
     return _fold(df.groupBy(*keys).agg(F.count(F.lit(1)).alias(names[-1])), keys, names)
 
 
+def nest_entries(df: DataFrame, keys: Sequence[str], leaf: str | None = None) -> DataFrame:
+    """Entries nested under any number of ``keys``, outermost first, in the form drill-down charts take.
+
+    An entry has its ``key`` as text and the entries below as ``values``. At the last level
+    ``value`` counts the rows; with ``leaf``, ``values`` holds its sorted distinct values there.
+    Entries are sorted by key in code-point order, NULL last.
+    """
+    if not keys:
+        raise ValueError("at least one key is needed")
+    names = [f"_{i}" for i in range(len(keys))]
+    rows = df.select(*[F.col(k).cast("string").alias(n) for k, n in zip(keys, names)], *([leaf] if leaf else []))
+    last = F.array_sort(F.collect_set(leaf)).alias("values") if leaf else F.count(F.lit(1)).alias("value")
+    groups, below = rows.groupBy(*names).agg(last), "values" if leaf else "value"
+    for depth in range(len(keys) - 1, 0, -1):
+        entries = F.collect_list(F.struct(F.col(names[depth]).alias("key"), below))
+        groups = groups.groupBy(*names[:depth]).agg(_sorted_entries(entries, "key", ["key", below]).alias("values"))
+        below = "values"
+    return groups.select(F.col(names[0]).alias("key"), below)
+
+
+def flatten_entries(nested: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The last-level entries of :func:`nest_entries`, one column for each of ``keys``."""
+    rows = nested.withColumnRenamed("key", keys[0])
+    for depth, key in enumerate(keys[1:], 1):
+        rows = rows.select(*keys[:depth], F.explode("values").alias("_entry")).select(*keys[:depth], "_entry.*")
+        rows = rows.withColumnRenamed("key", key)
+    return rows
+
+
 def flatten(nested: DataFrame, entries: Sequence[str]) -> DataFrame:
     """One row per innermost entry, one column per level.
 

@@ -120,3 +120,40 @@ def fit_scale(df: DataFrame, value: str, **options) -> Scale:
     if low is None:
         raise ValueError(f"{value} has no values to fit a scale to")
     return Scale((low, high), **options)
+
+
+@dataclass(frozen=True, eq=False)
+class GroupScale(Scale):
+    """A scale whose domain consists of columns, so that every group of rows has an axis of its own.
+
+    The domain of a log scale has to be positive.
+    """
+
+    domain: tuple[Column, ...]
+
+    def __post_init__(self):
+        if self.kind not in KINDS:
+            raise ValueError(f"kind must be one of {KINDS}")
+        if len(self.domain) < 2 or len(self.domain) != len(self.range):
+            raise ValueError("domain and range need the same number of points, two at least")
+
+    @property
+    def _sign(self) -> int:
+        return 1
+
+    def _points(self) -> tuple[list[Column], list[Column]]:
+        return [self._bend(d.cast("double")) for d in self.domain], [F.lit(float(r)) for r in self.range]
+
+    def rounded(self) -> GroupScale:
+        """As :meth:`Scale.rounded`, for each row's own domain."""
+        low, high = self.domain[0].cast("double"), self.domain[-1].cast("double")
+        if self.kind == "log":
+            places = F.floor(F.log(float(self.base), low) + 1e-12), F.ceil(F.log(float(self.base), high) - 1e-12)
+            low, high = (F.pow(F.lit(float(self.base)), place) for place in places)
+        else:
+            exponent = F.round(F.log10(high - low)) - 1
+            # Whole powers of ten, so that the ends come out as short decimals.
+            up, down = F.pow(F.lit(10.0), F.greatest(exponent, F.lit(0))), F.pow(F.lit(10.0), F.greatest(-exponent, F.lit(0)))
+            rounded = [f(end / up * down) * up / down for f, end in ((F.floor, low), (F.ceil, high))]
+            low, high = (F.when(high > low, new).otherwise(end) for new, end in zip(rounded, (low, high)))
+        return replace(self, domain=(low, *self.domain[1:-1], high))

@@ -97,6 +97,17 @@ def read_marker(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to the shared folder and read back.
+
+    Cuts the lineage: later steps reread the files instead of computing the
+    rows again, and they survive the loss of any executor.
+    """
+    folder = new_run_folder(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def committed(spark: SparkSession, folder: str) -> bool:
     """True when a Spark write into ``folder`` finished."""
     return exists(spark, f"{folder}/{_SUCCESS}")
@@ -319,7 +330,8 @@ class BucketedTable:
     def put(self, rows: DataFrame, name: str | None = None) -> DataFrame:
         """Replaces what is stored under the keys of ``rows``, one row per key; returns the changes as :meth:`upsert` does.
 
-        Where ``rows`` has a column ``removed`` that is true, the stored row is deleted.
+        Where ``rows`` has a column ``removed`` that is true, the stored row is deleted. Rows
+        that are stored as they are change nothing.
         """
         if name and (done := self.applied(name)) is not None:
             return done
@@ -330,7 +342,8 @@ class BucketedTable:
         old = self._matching(rows, manifest)
         was = old.select(*self.keys, F.struct(*self.columns).alias("before"))
         changed = new.join(was, self._same_key(new, was), "left").select(new["*"], "before")
-        return self._apply(changed.where(~F.col("removed") | F.col("before").isNotNull()), manifest, name)
+        same = F.when(F.col("removed"), F.col("before").isNull()).otherwise(F.struct(*self.columns).eqNullSafe(F.col("before")))
+        return self._apply(changed.where(~same), manifest, name)
 
     def _apply(self, changed: DataFrame, manifest: Manifest, name: str | None) -> DataFrame:
         if not manifest.folders and not manifest.changes:

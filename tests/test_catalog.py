@@ -3,6 +3,7 @@
 import datetime
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from fixtrack.plans import report_jobs, storage_jobs
@@ -67,3 +68,16 @@ def test_catalog_report_equals_the_dataframe_report(spark, data_root, store):
     folder = f"{data_root}/odd"
     got = storage_jobs.catalog_organization_report(spark, folder, store, since=None)
     assert rows(got) == rows(report_jobs.totals_by_organization(spark, folder, since=None))
+
+
+def test_a_table_of_someone_else_is_never_replaced(spark, store):
+    _write_store(spark, store)
+    prefix = f"t_{uuid.uuid4().hex[:8]}"
+    create_tables(spark, store, prefix)
+    spark.sql(f"DROP TABLE {prefix}_contributors")
+    spark.range(3).write.saveAsTable(f"{prefix}_contributors")
+    with pytest.raises(ValueError):
+        create_tables(spark, store, prefix)
+    assert spark.table(f"{prefix}_contributors").count() == 3
+    assert spark.table(f"{prefix}_fixed_issues").count() == 5
+    spark.sql(f"DROP TABLE {prefix}_contributors")

@@ -102,6 +102,14 @@ def test_parts_of_a_staged_file_all_load_and_reload_nothing(spark, store, tmp_pa
     assert sorted(r.key for r in loaded.collect()) == ["P-1", "P-2"]
 
 
+def test_two_copies_of_a_staged_file_in_one_batch_load_once(spark, store, tmp_path):
+    schema = "line_id long, line string, file_name string"
+    line = [(1, "P\t1\tP-1\tann\tbob\t2011-01-01\t2011-01-02", "20110103x.dat")]
+    for _ in range(2):
+        spark.createDataFrame(line, schema).coalesce(1).write.mode("append").parquet(str(tmp_path / "landing"))
+    assert streams.stream_staged_files(spark, str(tmp_path / "landing"), store).count() == 1
+
+
 def test_a_day_written_again_keeps_no_file_of_an_emptied_source(spark, odd, store, tmp_path):
     name = storage_jobs.write_staging(spark, odd, store).first().file_name
     day = datetime.datetime.strptime(name[:8], "%Y%m%d").date()
