@@ -28,8 +28,7 @@ from fixtrack.llm import (
     token_files,
     vector_search,
 )
-from fixtrack.llm.tables import stored
-from fixtrack.sources.storage import new_run_folder
+from fixtrack.sources.storage import new_run_folder, stored
 
 
 def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:

@@ -8,19 +8,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from fixtrack.sources.storage import new_run_folder
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once to the shared folder and read back.
-
-    Cuts the lineage: later steps reread the files instead of computing the
-    rows again, and they survive the loss of any executor.
-    """
-    folder = new_run_folder(df.sparkSession, name)
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
-
 
 def map_batches(
     df: DataFrame, change: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str | StructType
