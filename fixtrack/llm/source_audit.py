@@ -35,6 +35,7 @@ _SLICE_BYTES = 32 << 20
 _SLICE_DOCS = 1 << 16
 _BYTES_AT_ONCE = 1 << 22
 _CELLS_AT_ONCE = 1 << 20
+_SENT_PREFIXES = 1_000_000  # more are joined by shuffling
 _INDEX = "slice long, lang int, term binary, docs binary, sources binary, counts binary"
 SCALE = 1_000_000_000
 
@@ -68,7 +69,7 @@ class _Slice:
             code = np.concatenate([codes for *_, codes, _ in mine])
             doc, source = (np.repeat([found[k] for found in mine], sizes) for k in (2, 1))
             n = np.concatenate([counts for *_, counts in mine])
-            postings = np.unique(code << 16 | doc)
+            postings = _distinct(code << 16 | doc)
             ends = np.flatnonzero(np.diff(postings >> 16, append=-1)) + 1
             pairs, place = np.unique(code << 32 | source, return_inverse=True)
             sums = np.bincount(place, n).astype("<i8")
@@ -84,6 +85,12 @@ class _Slice:
             yield pa.RecordBatch.from_arrays(columns, ["slice", "lang", "term", "docs", "sources", "counts"])
 
 
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values in order; sorting beats the hashing of ``np.unique`` many times over here."""
+    values = np.sort(values)
+    return values[np.diff(values, prepend=-1) != 0]
+
+
 def _cut(values: np.ndarray, ends: np.ndarray) -> pa.Array:
     """One binary value for the numbers up to each of ``ends``."""
     offsets = np.append(0, ends * values.itemsize).astype(np.int32)
@@ -121,7 +128,9 @@ def _count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         prefixes = table["prefix"].combine_chunks().dictionary_encode()
         docs, sizes = _numbers(table["docs"], "<u2")
         key = table["lang"].to_numpy().astype(np.int64) * len(prefixes.dictionary) + prefixes.indices.to_numpy()
-        keys, counts = np.unique(np.unique(np.repeat(key, sizes) << 16 | docs) >> 16, return_counts=True)
+        keys = _distinct(np.repeat(key, sizes) << 16 | docs) >> 16
+        ends = np.flatnonzero(np.diff(keys, append=-1)) + 1
+        keys, counts = keys[ends - 1], np.diff(ends, prepend=0)
         lang, prefix = np.divmod(keys, len(prefixes.dictionary))
         columns = [pa.array(lang.astype(np.int32)), prefixes.dictionary.take(pa.array(prefix)), pa.array(counts)]
         return pa.RecordBatch.from_arrays(columns, ["lang", "prefix", "n"])
@@ -155,12 +164,14 @@ def keep_frequent_terms(index: DataFrame, min_docs: int = 10, first_length: int
             _count_documents, "lang int, prefix binary, n long"
         )
         frequent = counts.groupBy("lang", "prefix").agg(F.sum("n").alias("n")).where(F.col("n") >= min_docs)
-        # Stored first, so that Spark knows its size and sends it to the index, if it is small, and not the reverse.
         frequent = stored(frequent.select("lang", "prefix"), "prefixes")
-        kept = index.withColumn("prefix", prefix).join(frequent, ["lang", "prefix"], "left_semi").select(*index.columns)
+        small = frequent.count() <= _SENT_PREFIXES
+        sent = F.broadcast(frequent) if small else frequent
+        kept = index.withColumn("prefix", prefix).join(sent, ["lang", "prefix"], "left_semi").select(*index.columns)
         if longest <= length:
             return kept
-        index = stored(kept.sortWithinPartitions("slice"), "frequent-prefixes")
+        # A join by shuffling takes the rows of a slice apart.
+        index = stored(kept if small else kept.sortWithinPartitions("slice"), "frequent-prefixes")
         length *= 4
 
 
