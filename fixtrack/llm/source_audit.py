@@ -156,22 +156,21 @@ def keep_frequent_terms(index: DataFrame, min_docs: int = 10, first_length: int
     the reader cuts in two may count a document of a prefix twice. That can keep a prefix
     too long, but not a term: complete terms have one row per slice.
     """
-    length = first_length
+    length, rows = first_length, index
     while True:
-        longest = index.agg(F.max(F.octet_length("term"))).first()[0] or 0
-        prefix = F.substring("term", 1, length)
-        counts = index.select("slice", "lang", prefix.alias("prefix"), "docs").mapInArrow(
-            _count_documents, "lang int, prefix binary, n long"
-        )
+        prefix = F.substring("term", 1, length).alias("prefix")
+        counts = rows.select("slice", "lang", prefix, "docs").mapInArrow(_count_documents, "lang int, prefix binary, n long")
         frequent = counts.groupBy("lang", "prefix").agg(F.sum("n").alias("n")).where(F.col("n") >= min_docs)
         frequent = stored(frequent.select("lang", "prefix"), "prefixes")
         small = frequent.count() <= _SENT_PREFIXES
-        sent = F.broadcast(frequent) if small else frequent
-        kept = index.withColumn("prefix", prefix).join(sent, ["lang", "prefix"], "left_semi").select(*index.columns)
-        if longest <= length:
-            return kept
-        # A join by shuffling takes the rows of a slice apart.
-        index = stored(kept if small else kept.sortWithinPartitions("slice"), "frequent-prefixes")
+        # A frequent prefix lies below frequent shorter ones, so the last set does the work of all.
+        rows = index.select("*", prefix).join(F.broadcast(frequent) if small else frequent, ["lang", "prefix"], "left_semi")
+        rows = rows.select(*index.columns)
+        if frequent.where(F.octet_length("prefix") == length).isEmpty():
+            return rows  # every prefix is a complete term
+        if not small:
+            # The join takes the rows of a slice apart.
+            index = rows = stored(rows.sortWithinPartitions("slice"), "frequent-prefixes")
         length *= 4
 
 
