@@ -36,6 +36,7 @@ from fixtrack.sources.storage import stored
 
 _CHARS_AT_ONCE = 1 << 18
 _SLICE_BYTES = 8 << 20
+_BATCH_BYTES = 1 << 20
 _WORD_GAP = re.compile(r"(?<=\S) (?=\S)")
 _ALIGNED = "slice long, doc_id long, n_a long, n_b long, n_groups long, groups string, links binary"
 
@@ -55,7 +56,7 @@ class TokenAligner:
 
     _opened: dict[tuple[str, str], TokenAligner] = {}
 
-    def __init__(self, file_a: str, file_b: str, kept_words: int = 200_000):
+    def __init__(self, file_a: str, file_b: str, kept_words: int = 100_000):
         from sentencepiece import SentencePieceProcessor
 
         self._a = TextEncoder(file_a, kept_pieces=20_000, special_ids=False)
@@ -121,7 +122,7 @@ def align_tokens(docs: DataFrame, file_a: str, file_b: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = TokenAligner.open(file_a, file_b)
-        number, size, rows = TaskContext.get().partitionId() << 32, 0, []
+        number, size, held, rows = TaskContext.get().partitionId() << 32, 0, 0, []
 
         def batch_of(rows: list[tuple]) -> pa.RecordBatch:
             kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.binary())
@@ -132,10 +133,12 @@ def align_tokens(docs: DataFrame, file_a: str, file_b: str) -> DataFrame:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 text = text.as_py()
                 rows.append((number, doc_id, *aligner.align(text)))
-                size += len(text or "") + 64
-                if size > _SLICE_BYTES:
+                held += len(text or "") + 64
+                if held > _BATCH_BYTES:
                     yield batch_of(rows)
-                    number, size, rows = number + 1, 0, []
+                    size, held, rows = size + held, 0, []
+                    if size > _SLICE_BYTES:
+                        number, size = number + 1, 0
         if rows:
             yield batch_of(rows)
 
