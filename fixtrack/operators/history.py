@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fixtrack.functions.columns import DEFAULT_SINCE, FIXED_RESOLUTION, FIXED_STATUSES, day_of
 from fixtrack.operators.issues import accepted_rows, from_configured_sources, parse_id, qualifying_rows, version_order
-from fixtrack.sources.storage import merge_latest
+from fixtrack.sources.storage import merge_latest, stored
 
 KEYS = ["project", "key"]
 STATE = ["status", "resolution", "assignee"]
@@ -102,3 +102,29 @@ def contributor_retention(fixed: DataFrame) -> DataFrame:
     return grid.join(counts, ["cohort", "quarters_later"], "left").select(
         "cohort", "quarters_later", "cohort_size", found.alias("active"), (found / F.col("cohort_size")).alias("share")
     )
+
+
+def backlog_by_month(raw: DataFrame, sources: DataFrame) -> DataFrame:
+    """Issues reported, finished, reopened and left open, per project and month, months without changes included.
+
+    An issue is open from when it was reported, the earliest time any of its rows names, until a period that is done.
+    """
+    rows = from_configured_sources(raw, sources).where("project IS NOT NULL AND key IS NOT NULL")
+    reports = rows.groupBy(*KEYS).agg(F.min(F.least("created", "updated")).alias("at")).select("project", "at", F.lit("reported").alias("event"))
+    changes = periods(gather_versions(delivered_versions(raw, sources)))
+    done = F.coalesce(F.col("status").isin(*FIXED_STATUSES), F.lit(False))
+    before = F.lag(done, 1, False).over(Window.partitionBy(*KEYS).orderBy("valid_from"))
+    event = F.when(done & ~before, "finished").when(~done & before, "reopened")
+    turns = changes.select("project", F.col("valid_from").alias("at"), event.alias("event"))
+    counts = reports.unionByName(turns).groupBy("project", F.trunc("at", "month").alias("month")).agg(
+        *[F.count_if(F.col("event") == e).alias(e) for e in ("reported", "finished", "reopened")]
+    )
+    # One row per project and month from here on. Each month with a change has a row, counted or not.
+    counts = stored(counts, "backlog-months")
+    last = counts.agg(F.max("month").alias("last")).scalar()
+    months = F.explode(F.sequence("first", last, F.expr("INTERVAL 1 MONTH"))).alias("month")
+    grid = counts.groupBy("project").agg(F.min("month").alias("first")).select("project", months)
+    filled = grid.join(counts, ["project", "month"], "left").na.fill(0)
+    so_far = Window.partitionBy("project").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    left = F.sum(F.col("reported") + F.col("reopened") - F.col("finished")).over(so_far)
+    return filled.select("project", "month", "reported", "finished", "reopened", left.alias("open_at_end"))

@@ -187,3 +187,28 @@ SELECT l.name_key, l.log_entries, coalesce(p.contributors, 0) AS contributors,
        coalesce(p.contributors, 0) >= 1 AS matched
 FROM log l LEFT JOIN people p ON l.name_key = p.name_key"""
 )
+
+
+def credit_organization_at_fix(spark: SparkSession, folder: str) -> DataFrame:
+    """Each known contributor's fixed issues, credited to the organization they worked for at the time."""
+    t = tables(spark, folder)
+    facts = fixed(t)
+    return contribution_log.organization_at_fix(facts, derived_contributors(t, facts), t.directory_users, t.fix_log)
+
+
+CREDIT_ORGANIZATION_AT_FIX_SQL = with_inputs("""
+, keyed AS (SELECT lower(regexp_replace(fullname, '^\\s+|\\s+$', '', 'g')) AS name_key, name FROM directory_users),
+log AS (
+    SELECT lower(regexp_replace(full_name, '^\\s+|\\s+$', '', 'g')) AS name_key, fixed_on, organization FROM fix_log
+    WHERE regexp_replace(organization, '^\\s+|\\s+$', '', 'g') <> ''),
+unique_names AS (SELECT name_key, min(name) AS username FROM keyed WHERE name_key <> '' GROUP BY name_key HAVING count(*) = 1),
+credited AS (
+    SELECT f.project, f.key, arg_max(l.organization, (l.fixed_on, -rank_of_text)) AS organization
+    FROM fixed f JOIN unique_names u ON u.username = f.assignee
+    JOIN (SELECT *, dense_rank() OVER (ORDER BY organization) AS rank_of_text FROM log) l
+      ON l.name_key = u.name_key AND l.fixed_on <= f.updated
+    GROUP BY f.project, f.key)
+SELECT f.project, f.key, f.assignee, f.updated, coalesce(c.organization, p.organization) AS organization,
+       CASE WHEN c.organization IS NOT NULL THEN 'log' WHEN p.organization IS NOT NULL THEN 'rules' ELSE 'none' END AS basis
+FROM fixed f JOIN contributors p ON p.username = f.assignee LEFT JOIN credited c ON c.project = f.project AND c.key = f.key
+""")

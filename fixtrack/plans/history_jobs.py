@@ -62,7 +62,7 @@ def retire_reopened_issues(
     return s.fixed_issues.read().select(*FACT_COLUMNS)
 
 
-RETIRE_REOPENED_ISSUES_SQL = with_inputs("""
+_STANDING_SQL = """
 SELECT f.* FROM fixed f
 JOIN (SELECT project, key, max(updated) AS updated_at FROM accepted GROUP BY project, key) v USING (project, key)
 JOIN (SELECT project, key, updated AS updated_at, max(fetched_at) AS fetched_at FROM accepted GROUP BY ALL) w
@@ -72,6 +72,15 @@ WHERE NOT EXISTS (
     WHERE r.project = f.project AND r.key = f.key AND r.source IN (SELECT name FROM issue_sources)
       AND NOT (r.status IN ('Closed', 'Resolved') AND coalesce(r.resolution, '') = 'Fixed')
       AND (r.updated > updated_at OR (r.updated = updated_at AND r.fetched_at > w.fetched_at)))
+"""
+RETIRE_REOPENED_ISSUES_SQL = with_inputs(_STANDING_SQL)
+
+# The top five contributors of each project, counting only the issues that remain.
+TOP_STANDING_CONTRIBUTORS_SQL = with_inputs(f""", standing AS ({_STANDING_SQL})
+SELECT project, full_name, organization, count(*) AS fixed_issues
+FROM standing f JOIN contributors c ON f.assignee = c.username
+GROUP BY project, full_name, organization
+QUALIFY row_number() OVER (PARTITION BY project ORDER BY fixed_issues DESC, full_name NULLS LAST, organization NULLS LAST) <= 5
 """)
 
 
@@ -127,6 +136,37 @@ GROUP BY project, month
 """)
 
 
+def backlog_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each project keeps up: issues reported, finished, reopened and left open per month."""
+    t = tables(spark, folder)
+    return history.backlog_by_month(t.tracker_issues, t.issue_sources)
+
+
+BACKLOG_BY_MONTH_SQL = f"""
+WITH history AS ({ISSUE_HISTORY_SQL}),
+turns AS (
+    SELECT project, valid_from, coalesce(status IN ('Closed', 'Resolved'), false) AS done,
+           lag(done, 1, false) OVER (PARTITION BY project, key ORDER BY valid_from) AS was_done
+    FROM history),
+reports AS (
+    SELECT project, date_trunc('month', min(least(created, updated))) AS month FROM tracker_issues
+    WHERE source IN (SELECT name FROM issue_sources) AND project IS NOT NULL AND key IS NOT NULL GROUP BY project, key),
+events AS (
+    SELECT project, month, 1 AS reported, 0 AS finished, 0 AS reopened FROM reports
+    UNION ALL
+    SELECT project, date_trunc('month', valid_from), 0, CAST(done AS INT), CAST(NOT done AS INT) FROM turns WHERE done <> was_done),
+grid AS (
+    SELECT project, unnest(generate_series(min(month), (SELECT date_trunc('month', max(valid_from)) FROM history), INTERVAL 1 MONTH)) AS month
+    FROM reports GROUP BY project),
+months AS (
+    SELECT project, month, coalesce(sum(reported), 0) AS reported, coalesce(sum(finished), 0) AS finished, coalesce(sum(reopened), 0) AS reopened
+    FROM grid LEFT JOIN events USING (project, month) GROUP BY project, month)
+SELECT project, CAST(month AS DATE) AS month, reported, finished, reopened,
+       sum(reported + reopened - finished) OVER (PARTITION BY project ORDER BY month) AS open_at_end
+FROM months
+"""
+
+
 def contributor_retention(spark: SparkSession, folder: str) -> DataFrame:
     """How many contributors still fix issues in the quarters after that of their first fix."""
     return history.contributor_retention(fixed(tables(spark, folder)))

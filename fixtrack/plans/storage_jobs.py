@@ -147,6 +147,14 @@ def _write_outcome(store: Store, run: str, staged: DataFrame, sources: DataFrame
     _audit(staged, sources).write.mode("overwrite").parquet(store.path(f"load_audit/run={run}"))
 
 
+def load_fixed_issues(t: Tables, s: Store, since: datetime.date = DEFAULT_SINCE, run: str = "ingest") -> DataFrame:
+    """Extract, clean and upsert the fixed issues; returns what changed, as :meth:`BucketedTable.upsert` does."""
+    staged = stage_extract(issues.qualifying_rows(t.tracker_issues, t.issue_sources, since), s.scratch("extract"))
+    _write_outcome(s, run, staged, t.issue_sources)
+    accepted = staged.where(F.col("reject_reason").isNull())
+    return s.fixed_issues.upsert(issue_versions(accepted), issue_version_order())
+
+
 def ingest_fixed_issues(
     spark: SparkSession,
     folder: str,
@@ -159,12 +167,8 @@ def ingest_fixed_issues(
     Rejected rows and per-source counts are stored next to the table. A
     rerun over the same input leaves the table unchanged.
     """
-    t = Tables(spark, folder)
     s = open_store(spark, store, "ingest")
-    staged = stage_extract(issues.qualifying_rows(t.tracker_issues, t.issue_sources, since), s.scratch("extract"))
-    _write_outcome(s, run, staged, t.issue_sources)
-    accepted = staged.where(F.col("reject_reason").isNull())
-    s.fixed_issues.upsert(issue_versions(accepted), issue_version_order())
+    load_fixed_issues(Tables(spark, folder), s, since, run)
     return s.fixed_issues.read().select(*FACT_COLUMNS)
 
 

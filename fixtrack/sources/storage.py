@@ -215,6 +215,9 @@ class BucketedTable:
     readers keep using the one before, so a change stopped at any point leaves
     the table as it was and can simply be run again. The manifest also keeps the
     number of buckets, which a table holds on to for good. A key may hold nulls.
+
+    The buckets can go by some of the keys only (``bucket_keys``). All rows that share
+    those are then found together, so :meth:`matching` can be asked by them alone.
     """
 
     BUCKET = "bucket"
@@ -227,11 +230,13 @@ class BucketedTable:
         keys: Sequence[str],
         buckets: int = 64,
         merge_share: float = 0.1,
+        bucket_keys: Sequence[str] | None = None,
     ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
         self.keys = list(keys)
+        self.bucket_keys = list(bucket_keys or keys)
         self.merge_share = merge_share
         self._new_buckets = buckets
         self._stored = T.StructType([*schema.fields, T.StructField(self.BUCKET, T.IntegerType())])
@@ -254,6 +259,10 @@ class BucketedTable:
                 return Manifest.parse(text)
         return Manifest(self._new_buckets)
 
+    def version(self) -> int:
+        """A number that grows with every change; 0 for a new table."""
+        return self._next_number() - 1
+
     def _next_number(self) -> int:
         taken = children(self.spark, f"{self.root}/_manifests")
         return int(taken[-1]) + 1 if taken else 1
@@ -262,11 +271,11 @@ class BucketedTable:
         write_marker(self.spark, f"{self.root}/_manifests/{self._next_number():08d}", manifest.text())
 
     def _with_bucket(self, rows: DataFrame, manifest: Manifest) -> DataFrame:
-        number = F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(manifest.buckets)).cast("int")
+        number = F.pmod(F.xxhash64(*[F.col(k) for k in self.bucket_keys]), F.lit(manifest.buckets)).cast("int")
         return rows.withColumn(self.BUCKET, number)
 
     def _same_key(self, a: DataFrame, b: DataFrame) -> Column:
-        return reduce(Column.__and__, (a[k].eqNullSafe(b[k]) for k in self.keys))
+        return reduce(Column.__and__, (a[k].eqNullSafe(b[k]) for k in self.keys if k in b.columns))
 
     def _read(self, manifest: Manifest, buckets: Sequence[int] | None = None) -> DataFrame:
         """The current rows with their bucket; only the files of ``buckets``, if given, are read."""
@@ -289,11 +298,11 @@ class BucketedTable:
         return self._read(self.manifest()).select(*self.columns)
 
     def matching(self, keys: DataFrame) -> DataFrame:
-        """The current rows whose key is in ``keys``; only their buckets are read."""
+        """The current rows whose key is in ``keys``, which hold all keys or those of the buckets; only their buckets are read."""
         return self._matching(keys, self.manifest()).select(*self.columns)
 
     def _matching(self, keys: DataFrame, manifest: Manifest) -> DataFrame:
-        wanted = self._with_bucket(keys.select(*self.keys), manifest)
+        wanted = self._with_bucket(keys.select(*[k for k in self.keys if k in keys.columns]), manifest)
         # At most one small integer per bucket.
         rows = self._read(manifest, [b for (b,) in wanted.select(self.BUCKET).distinct().collect()])
         return rows.join(wanted, self._same_key(rows, wanted), "left_semi")

@@ -11,12 +11,12 @@ from __future__ import annotations
 
 import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fixtrack.functions.columns import DEFAULT_SINCE
-from fixtrack.operators import audits, contributors, issues
+from fixtrack.operators import audits, contributors, history, issues, reports
 from fixtrack.operators.issues import FACT_COLUMNS
 from fixtrack.plans.storage_jobs import (
     Store,
@@ -26,9 +26,9 @@ from fixtrack.plans.storage_jobs import (
     read_staged_issues,
     stage_extract,
 )
-from fixtrack.sources import extracts, staging
-from fixtrack.sources.storage import BucketedTable, exists, is_folder
-from fixtrack.sources.tables import CONTRIBUTOR_SCHEMA, RAW_ISSUE_SCHEMA, Tables
+from fixtrack.sources import extracts, feed, staging
+from fixtrack.sources.storage import BucketedTable, exists, is_folder, merge_latest, stored
+from fixtrack.sources.tables import CONTRIBUTOR_SCHEMA, ISSUE_KEYS, RAW_ISSUE_SCHEMA, STORED_ISSUE_SCHEMA, Tables
 
 TOTALS_SCHEMA = T.StructType(
     [
@@ -59,6 +59,21 @@ LATENESS_SCHEMA = T.StructType(
     ]
 )
 
+# An issue's latest fixed version, if it has one, and when it was last seen unfixed.
+STANDING_SCHEMA = T.StructType(
+    [
+        *[f for f in STORED_ISSUE_SCHEMA.fields if f.name not in ("created", "updated")],
+        T.StructField("unfixed", T.StructType([T.StructField(c, T.TimestampNTZType()) for c in ("updated", "fetched_at")])),
+    ]
+)
+
+TOP_SCHEMA = T.StructType(
+    [
+        *[T.StructField(c, T.StringType()) for c in ("project", "full_name", "organization")],
+        T.StructField("fixed_issues", T.LongType()),
+    ]
+)
+
 LOOKUP_SCHEMA = T.StructType(
     [
         T.StructField("name", T.StringType()),
@@ -200,6 +215,100 @@ def stream_project_totals(
     return totals.read().drop("issues")
 
 
+def _standing_changes(table: BucketedTable, batch: DataFrame, sources: DataFrame, since, name: str) -> DataFrame:
+    """Folds a batch into what is known of each issue; returns the issues that have begun or ceased to stand as fixed, or changed hands."""
+    if (changes := table.applied(name)) is None:
+        fixed = issue_versions(issues.accepted_rows(issues.qualifying_rows(batch, sources, since)))
+        unfixed = history.unfixed_since(batch, sources).select(*ISSUE_KEYS, "unfixed")
+        new = fixed.unionByName(unfixed, allowMissingColumns=True).select(*table.columns)
+        rows = table.matching(new).unionByName(new)
+        last = F.max("unfixed").over(Window.partitionBy(*ISSUE_KEYS))
+        changes = table.put(merge_latest(rows.withColumn("unfixed", last), ISSUE_KEYS, issue_version_order()), name)
+
+    def holder(row: str) -> Column:
+        field = lambda c: F.col(f"{row}{c}")
+        reopened = F.coalesce(field("unfixed") > F.struct(field("updated_at").alias("updated"), field("fetched_at")), F.lit(False))
+        return F.when(field("updated_at").isNotNull() & ~reopened, F.struct(field("project"), field("assignee")))
+
+    moved = changes.select(holder("").alias("now"), holder("before.").alias("was"))
+    return moved.where(~F.col("now").eqNullSafe(F.col("was")))
+
+
+def stream_top_contributors(
+    spark: SparkSession,
+    folder: str,
+    store: str | None = None,
+    landing: str | None = None,
+    n: int = 5,
+    since: datetime.date = DEFAULT_SINCE,
+    files_per_batch: int | None = None,
+) -> DataFrame:
+    """Each project's top contributors, kept current as fixes arrive, change hands and are reopened.
+
+    An issue counts while its latest fixed version has no later one that is not fixed. A batch moves the
+    counts per (project, assignee) of the issues it changes, and only projects whose counts moved are ranked again,
+    from their counts, which lie together. Names and organizations are those of the directory and the rules at that time.
+    """
+    t = Tables(spark, folder)
+    s = open_store(spark, store, "stream-top")
+    sources, directory, rules = t.issue_sources, t.directory_users, t.org_rules
+    standing = BucketedTable(spark, s.path("standing_issues"), STANDING_SCHEMA, ISSUE_KEYS)
+    person = ["project", "assignee"]
+    counts = BucketedTable(spark, s.path("standing_counts"), COUNTS_SCHEMA, person, bucket_keys=["project"])
+    top = BucketedTable(
+        spark, s.path("top_contributors"), TOP_SCHEMA, ["project", "full_name", "organization"], 8, bucket_keys=["project"]
+    )
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        name = f"batch-{batch_id}"
+        changes = _standing_changes(standing, batch, sources, since, name)
+        gained = changes.where("now.assignee IS NOT NULL").select("now.*", F.lit(1).alias("n"))
+        lost = changes.where("was.assignee IS NOT NULL").select("was.*", F.lit(-1).alias("n"))
+        delta = gained.unionByName(lost).groupBy(*person).agg(F.sum("n").alias("n")).where("n <> 0")
+        projects = _add_counts(counts, delta, ["n"], "n", name).select("project").distinct()
+        held = stored(counts.matching(projects), "counts-of-projects")
+        people = contributors.build_contributors(held, directory, rules)
+        named = held.join(people, F.col("assignee") == F.col("username"))
+        groups = named.groupBy("project", "full_name", "organization").agg(F.sum("n").alias("fixed_issues"))
+        best = stored(reports.top_contributors(groups, n).withColumn("removed", F.lit(False)), "top")
+        before = top.matching(projects)
+        same = [before[c].eqNullSafe(best[c]) for c in top.keys]
+        fallen = before.join(best, same, "left_anti").withColumn("removed", F.lit(True))
+        top.put(best.unionByName(fallen))
+
+    _run(_fetch_stream_of(spark, folder, landing, files_per_batch), handle, s.path("_checkpoints/top_contributors"))
+    return top.read()
+
+
+def stream_tracker_search(
+    spark: SparkSession,
+    folder: str,
+    store: str | None = None,
+    client: feed.SearchClient | None = None,
+    page_size: int = 1000,
+) -> DataFrame:
+    """Everything the searches of the configured sources have delivered so far, fetched page by page.
+
+    Each run asks for what is new since the last run with the same store. ``client`` asks the tracker (see
+    ``fixtrack.sources.feed``); without one the exports answer.
+    """
+    t = Tables(spark, folder)
+    s = open_store(spark, store, "stream-search")
+    # The configured sources: a small configuration table.
+    names = [name for (name,) in t.issue_sources.select("name").distinct().collect()]
+    client = client or feed.serve_export(t.tracker_issues, t.issue_sources)
+    received = s.path("received_issues")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        # A batch that is run again replaces what it had written.
+        batch.write.mode("overwrite").parquet(f"{received}/batch={batch_id}")
+
+    _run(feed.read_feed(spark, client, names, page_size), handle, s.path("_checkpoints/tracker_search"))
+    if not exists(spark, received):
+        return spark.createDataFrame([], feed.FEED_SCHEMA)
+    return spark.read.schema(feed.FEED_SCHEMA).parquet(received).select(*feed.FEED_SCHEMA.fieldNames())
+
+
 def stream_daily_fixes(
     spark: SparkSession,
     folder: str,
