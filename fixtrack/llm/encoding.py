@@ -107,6 +107,10 @@ class TextEncoder:
             return np.array(ids, dtype="<u4").tobytes()
         return b"".join(map(self._pieces.__getitem__, _PIECES.findall(text)))
 
+    def encode_new(self, text: str) -> list[int]:
+        """The ids of a text of which no piece is likely to have been seen."""
+        return self._library.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
     def token_bytes(self) -> list[bytes]:
         """The bytes that each id stands for."""
         letters = {c: b for b, c in _byte_letters().items()}

@@ -23,7 +23,7 @@ from __future__ import annotations
 import re
 import struct
 from collections.abc import Iterator
-from itertools import accumulate, count
+from itertools import accumulate, chain, count
 
 import numpy as np
 import pyarrow as pa
@@ -31,16 +31,21 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fixtrack.llm.encoding import Remembered, TextEncoder
+from fixtrack.llm.encoding import TextEncoder
 from fixtrack.sources.storage import stored
 
 _CHARS_AT_ONCE = 1 << 18
 _SLICE_BYTES = 8 << 20
 _BATCH_BYTES = 1 << 20
+_LONGEST_KEPT = 64
 _WORD_GAP = re.compile(r"(?<=\S) (?=\S)")
 _ALIGNED = "slice long, doc_id long, n_a long, n_b long, n_groups long, groups string, links binary"
 
 
+# The number of tokens of A and of B, the groups as text, and the links' numbers.
+Aligned = tuple[int, int, str, bytes]
+
+
 def _stretches(text: str) -> Iterator[str]:
     """``text`` cut at single spaces between words, which are left out, into parts of bounded length."""
     at = 0
@@ -59,12 +64,14 @@ class TokenAligner:
     def __init__(self, file_a: str, file_b: str, kept_words: int = 100_000):
         from sentencepiece import SentencePieceProcessor
 
-        self._a = TextEncoder(file_a, kept_pieces=20_000, special_ids=False)
+        self._a = TextEncoder(file_a, special_ids=False)
         self._b = SentencePieceProcessor(model_file=file_b)
         self._bytes_a = self._a.token_bytes()
         self._bytes_b = [self._piece_bytes(i) for i in range(self._b.get_piece_size())]
         self.ids_b = len(self._bytes_b)
-        self._words = Remembered(self._align_word, kept_words)
+        self._kept: dict[str, Aligned] = {}
+        self._older: dict[str, Aligned] = {}
+        self._limit = kept_words
 
     @classmethod
     def open(cls, file_a: str, file_b: str) -> TokenAligner:
@@ -81,7 +88,7 @@ class TokenAligner:
         """Tokens of A and B, groups, the groups as text, and the links' numbers as 64-bit integers."""
         found = []
         for part in _stretches(text or ""):
-            words = [*map(self._words.__getitem__, _WORD_GAP.split(part))]
+            words = self._look_up(_WORD_GAP.split(part))
             if None in words:
                 return 0, 0, 0, "", b""
             n_a, n_b, groups, links = zip(*words)
@@ -92,22 +99,54 @@ class TokenAligner:
         links = b"".join(links)
         return sum(n_a), sum(n_b), len(links) // 8, ";".join(groups), links
 
-    def _align_word(self, word: str) -> tuple[int, int, str, bytes] | None:
-        """The tokens, groups and links of a word after a space; None if a tokenizer loses some of its bytes."""
-        a, b = memoryview(self._a.encode(" " + word)).cast("I").tolist(), self._b.encode(word)
+    def _look_up(self, words: list[str]) -> list[Aligned | None]:
+        """What :meth:`_align_words` gives for each word, kept for words that come up again.
+
+        Once enough words are kept, they become the older ones, from which those in use come back.
+        """
+        found = {word: self._kept.get(word) or self._older.get(word) for word in set(words)}
+        new = [word for word, known in found.items() if known is None]
+        found.update(zip(new, self._align_words(new)))
+        if len(self._kept) > self._limit:
+            self._kept, self._older = {}, self._kept
+        self._kept.update((word, known) for word, known in found.items() if known and len(word) <= _LONGEST_KEPT)
+        return [*map(found.__getitem__, words)]
+
+    def _align_words(self, words: list[str]) -> list[Aligned | None]:
+        """The tokens, groups and links of each word after a space; None if a tokenizer loses some of its bytes.
+
+        The words are joined to one text. Those with outer white space, which would run into the next, go alone.
+        """
+        joined = [word for word in words if word == word.strip()]
+        if not joined or len(joined) < len(words) > 1:
+            found = dict(zip(joined, self._align_words(joined))) if joined else {}
+            return [found[w] if w in found else self._align_joined([w])[0] for w in words]
+        return self._align_joined(words)
+
+    def _align_joined(self, words: list[str]) -> list[Aligned | None]:
+        spaced = [" " + word for word in words]
+        a, b = self._a.encode_new("".join(spaced)), [*chain.from_iterable(self._b.encode(words, num_threads=1))]
         parts_a, parts_b = [*map(self._bytes_a.__getitem__, a)], [*map(self._bytes_b.__getitem__, b)]
-        if b"".join(parts_a) != (raw := (" " + word).encode()) or b"".join(parts_b) != raw:
-            return None
+        raw = "".join(spaced).encode()
+        if b"".join(parts_a) != raw or b"".join(parts_b) != raw:
+            # Halves lead to the words that are to blame.
+            half = len(words) // 2
+            return self._align_joined(words[:half]) + self._align_joined(words[half:]) if half else [None]
         at_a = dict(zip(accumulate(map(len, parts_a)), count(1)))
         at_b = dict(zip(accumulate(map(len, parts_b)), count(1)))
         names_a, names_b = [*map(str, a)], [*map(str, b)]
-        groups, links, i, j = [], [], 0, 0
+        ends = accumulate(len(word.encode()) for word in spaced)
+        found, word_end, first_a, first_b, i, j = [], next(ends), 0, 0, 0, 0
+        groups, links = [], []
         for end in sorted(at_a.keys() & at_b.keys()):
             k, m = at_a[end], at_b[end]
-            groups.append(",".join(names_a[i:k]) + "|" + ",".join(names_b[j:m]))
+            groups.append(f"{','.join(names_a[i:k])}|{','.join(names_b[j:m])}")
             links.append(a[k - 1] * self.ids_b + b[m - 1])
             i, j = k, m
-        return len(a), len(b), ";".join(groups), struct.pack(f"<{len(links)}q", *links)
+            if end == word_end:
+                found.append((k - first_a, m - first_b, ";".join(groups), struct.pack(f"<{len(links)}q", *links)))
+                word_end, first_a, first_b, groups, links = next(ends, None), k, m, [], []
+        return found
 
 
 def align_tokens(docs: DataFrame, file_a: str, file_b: str) -> DataFrame:
