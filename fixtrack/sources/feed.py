@@ -43,7 +43,10 @@ class SearchClient(Protocol):
 
 
 def read_page(client: SearchClient, source: str, offset: int, limit: int, attempts: int, wait_seconds: float) -> Iterator[tuple]:
-    """All ``limit`` results from ``offset`` on, however many the tracker gives at a time."""
+    """All ``limit`` results from ``offset`` on, however many the tracker gives at a time.
+
+    A request that fails is repeated, ``attempts`` times in all.
+    """
     end = offset + limit
     failures = 0
     while offset < end:
@@ -58,7 +61,7 @@ def read_page(client: SearchClient, source: str, offset: int, limit: int, attemp
             time.sleep(wait_seconds * failures)
             continue
         yield from rows
-        offset += len(rows)
+        offset, failures = offset + len(rows), 0
 
 
 def read_feed(
