@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from fixtrack.functions.columns import FIXED_RESOLUTION, FIXED_STATUSES
 from fixtrack.operators.ordering import running_total_before
+from fixtrack.sources.storage import stored
 from fixtrack.sources.tables import RAW_ISSUE_COLUMNS
 
 # Row caps of one tracker request: saved filters and fixed-issue queries.
@@ -88,13 +89,14 @@ def cap_per_source(
 ) -> DataFrame:
     """Keep the first rows of each source in key order, up to its request cap.
 
-    Only sources holding more rows than their cap are ranked; the others pass
-    through. The order covers every column, so only identical rows tie: they
-    are counted once with their number of copies (combined map-side), each
-    distinct row is placed by a running total of the copies before it over
-    range partitions (see ``running_total_before``), and at most the cap's
-    worth of copies is expanded again. A source holding a third of all rows,
-    or a group of copies that large, is still split over many tasks.
+    A source holding more rows than its cap is cut at one key: rows with smaller
+    keys stay, and of the rows with that key as many as there is room for. The cut
+    comes from the number of rows per key, so only the rows of that key are ranked
+    by their other columns. There only identical rows tie: they are counted once
+    with their number of copies, and at most the cap's worth of copies is expanded
+    again. Both running totals go over range partitions (see ``running_total_before``),
+    and the cuts, one per source, are broadcast; a source holding a third of all
+    rows, or a group of copies that large, is still split over many tasks.
     """
     caps = sources.select(
         F.col("name").alias("source"),
@@ -104,21 +106,32 @@ def cap_per_source(
     )
     sizes = union.groupBy("source").agg(F.count(F.lit(1)).alias("_rows"))
     over = sizes.join(caps, "source").where(F.col("_rows") > F.col("_cap")).select("source", "_cap")
-    tagged = union.join(over, "source", "left")
-    passing = tagged.where(F.col("_cap").isNull()).select(*UNION_COLUMNS)
+    keys = union.join(F.broadcast(over), "source").groupBy("source", "_cap", "key").agg(F.count(F.lit(1)).alias("_n"))
+    cuts = (
+        _with_room(keys, [F.col("key").asc_nulls_last()], "_n")
+        .where((F.col("_room") > 0) & (F.col("_room") <= F.col("_n")))
+        .select("source", F.col("key").alias("_cut"), F.col("_room").alias("_cap"))
+    )
+    tagged = union.join(F.broadcast(stored(cuts, "cuts")), "source", "left")
+    smaller = F.col("key").isNotNull() & (F.col("_cut").isNull() | (F.col("key") < F.col("_cut")))
+    passing = tagged.where(F.col("_cap").isNull() | smaller).select(*UNION_COLUMNS)
     copies = (
-        tagged.where(F.col("_cap").isNotNull())
+        tagged.where(F.col("_cap").isNotNull() & F.col("key").eqNullSafe(F.col("_cut")))
         .groupBy(*UNION_COLUMNS, "_cap")
         .agg(F.count(F.lit(1)).alias("_copies"))
     )
-    placed = running_total_before(copies, [F.col("source").asc(), *cap_order()], "_copies", "_before")
-    starts = placed.groupBy("source").agg(F.min("_before").alias("_start"))
-    room = F.least(F.col("_copies"), F.col("_cap") - (F.col("_before") - F.col("_start")))
     kept = (
-        placed.join(starts, "source")
-        .withColumn("_keep", room.cast("int"))
+        _with_room(copies, cap_order(), "_copies")
+        .withColumn("_keep", F.least("_copies", "_room").cast("int"))
         .where(F.col("_keep") > 0)
         .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_keep"))))
         .select(*UNION_COLUMNS)
     )
     return passing.unionByName(kept)
+
+
+def _with_room(counted: DataFrame, order: list[Column], count: str) -> DataFrame:
+    """Adds ``_room``: how much of its source's ``_cap`` the rows before each row in ``order`` leave."""
+    placed = running_total_before(counted, [F.col("source").asc(), *order], count, "_before")
+    starts = placed.groupBy("source").agg(F.min("_before").alias("_start"))
+    return placed.join(F.broadcast(starts), "source").withColumn("_room", F.col("_cap") - (F.col("_before") - F.col("_start")))

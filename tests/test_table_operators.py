@@ -151,3 +151,21 @@ def test_cap_per_source_with_a_hot_group_of_copies(spark):
     expected = sorted(map(repr, f_rows[:40] + [r for r in rows if r[0] == "q"]))
     got = sorted(repr(tuple(r)) for r in out.collect())
     assert got == expected
+
+
+def test_cap_per_source_moves_no_source_into_one_task(spark):
+    # The cut lies among the rows without a key, which differ in their other columns.
+    ts = datetime.datetime(2011, 1, 1)
+    cols = "source string, project string, id string, key string, assignee string, reporter string, created timestamp_ntz, updated timestamp_ntz, status string, resolution string, fetched_at timestamp_ntz"
+    rows = [("f", "P", str(i), "P-1" if i < 3 else None, None, None, ts, ts, "Open", None, ts) for i in range(9)]
+    union = spark.createDataFrame(rows * 2, cols)
+    sources = spark.createDataFrame([("f", "filter")], "name string, kind string")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        out = cap_per_source(union, sources, filter_cap=11, query_cap=1)
+        # A sort-merge join would gather all rows of a source.
+        assert "SortMergeJoin" not in out._jdf.queryExecution().executedPlan().toString()
+        assert sorted(r["id"] for r in out.collect()) == sorted("00112233445")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
