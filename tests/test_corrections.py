@@ -156,6 +156,14 @@ def test_page_size_and_growth_of_the_export_change_nothing(spark, data_root, sto
     assert rows(streams.stream_tracker_search(spark, folder, store, page_size=333)) == duck_rows(folder, issue_jobs.UNION_SOURCES_SQL)
 
 
+def test_many_pages_are_dealt_out_in_runs():
+    runs = feed.page_runs({"a": (5, 1_000_003), "b": (7, 0), "c": (0, 10)}, page_size=10, cores=2)
+    assert len(runs) == 2502 and runs[-1] == ("c", 0, 10)
+    offsets = [first + i for source, first, rows in runs if source == "a" for i in range(rows)]
+    assert offsets == [*range(5, 1_000_008)]
+    assert feed.page_runs({"a": (0, 25)}, page_size=10, cores=2) == [("a", 0, 10), ("a", 10, 10), ("a", 20, 5)]
+
+
 def test_page_that_never_comes_fails(spark):
     class Empty:
         def page(self, source, offset, limit):
