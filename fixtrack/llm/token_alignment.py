@@ -21,9 +21,7 @@ tokenizers does not give back byte for byte.
 from __future__ import annotations
 
 import re
-import struct
 from collections.abc import Iterator
-from itertools import accumulate, chain, count
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +37,7 @@ _SLICE_BYTES = 8 << 20
 _BATCH_BYTES = 1 << 20
 _LONGEST_KEPT = 64
 _WORD_GAP = re.compile(r"(?<=\S) (?=\S)")
+_WHITE_RUN = re.compile(r"\s\s")
 _ALIGNED = "slice long, doc_id long, n_a long, n_b long, n_groups long, groups string, links binary"
 
 
@@ -56,6 +55,20 @@ def _stretches(text: str) -> Iterator[str]:
         at = end + 1
 
 
+def _words(part: str) -> list[str]:
+    """``part`` cut at every single space between words."""
+    if _WHITE_RUN.search(part) or part != part.strip():
+        return _WORD_GAP.split(part)
+    return part.split(" ")
+
+
+def _steps(ends: np.ndarray) -> np.ndarray:
+    """The size of each of the neighbouring ranges that start at 0 and end at ``ends``."""
+    steps = ends.copy()
+    steps[1:] -= ends[:-1]
+    return steps
+
+
 class TokenAligner:
     """Both tokenizers, with the bytes of each id."""
 
@@ -69,6 +82,10 @@ class TokenAligner:
         self._bytes_a = self._a.token_bytes()
         self._bytes_b = [self._piece_bytes(i) for i in range(self._b.get_piece_size())]
         self.ids_b = len(self._bytes_b)
+        self._lengths_a, self._lengths_b = (np.array([*map(len, ids)]) for ids in (self._bytes_a, self._bytes_b))
+        numbers = range(max(len(self._bytes_a), self.ids_b))
+        self._texts = np.array([f"{i}{mark}" for i in numbers for mark in ",|;"], dtype=object)
+        self._text_lengths = np.array([*map(len, self._texts)])
         self._kept: dict[str, Aligned] = {}
         self._older: dict[str, Aligned] = {}
         self._limit = kept_words
@@ -88,7 +105,7 @@ class TokenAligner:
         """Tokens of A and B, groups, the groups as text, and the links' numbers as 64-bit integers."""
         found = []
         for part in _stretches(text or ""):
-            words = self._look_up(_WORD_GAP.split(part))
+            words = self._look_up(_words(part))
             if None in words:
                 return 0, 0, 0, "", b""
             n_a, n_b, groups, links = zip(*words)
@@ -104,13 +121,21 @@ class TokenAligner:
 
         Once enough words are kept, they become the older ones, from which those in use come back.
         """
-        found = {word: self._kept.get(word) or self._older.get(word) for word in set(words)}
-        new = [word for word, known in found.items() if known is None]
-        found.update(zip(new, self._align_words(new)))
         if len(self._kept) > self._limit:
             self._kept, self._older = {}, self._kept
-        self._kept.update((word, known) for word, known in found.items() if known and len(word) <= _LONGEST_KEPT)
-        return [*map(found.__getitem__, words)]
+        kept, new = self._kept, []
+        for word in set(words).difference(kept):
+            known = self._older.get(word)
+            if known:
+                kept[word] = known
+            else:
+                new.append(word)
+        kept.update(zip(new, self._align_words(new)))
+        found = [*map(kept.__getitem__, words)]
+        for word in new:
+            if len(word) > _LONGEST_KEPT or not kept[word]:
+                del kept[word]
+        return found
 
     def _align_words(self, words: list[str]) -> list[Aligned | None]:
         """The tokens, groups and links of each word after a space; None if a tokenizer loses some of its bytes.
@@ -125,28 +150,41 @@ class TokenAligner:
 
     def _align_joined(self, words: list[str]) -> list[Aligned | None]:
         spaced = [" " + word for word in words]
-        a, b = self._a.encode_new("".join(spaced)), [*chain.from_iterable(self._b.encode(words, num_threads=1))]
+        a, b = self._a.encode_new("".join(spaced)), self._b.encode(" ".join(words))
         parts_a, parts_b = [*map(self._bytes_a.__getitem__, a)], [*map(self._bytes_b.__getitem__, b)]
         raw = "".join(spaced).encode()
         if b"".join(parts_a) != raw or b"".join(parts_b) != raw:
             # Halves lead to the words that are to blame.
             half = len(words) // 2
             return self._align_joined(words[:half]) + self._align_joined(words[half:]) if half else [None]
-        at_a = dict(zip(accumulate(map(len, parts_a)), count(1)))
-        at_b = dict(zip(accumulate(map(len, parts_b)), count(1)))
-        names_a, names_b = [*map(str, a)], [*map(str, b)]
-        ends = accumulate(len(word.encode()) for word in spaced)
-        found, word_end, first_a, first_b, i, j = [], next(ends), 0, 0, 0, 0
-        groups, links = [], []
-        for end in sorted(at_a.keys() & at_b.keys()):
-            k, m = at_a[end], at_b[end]
-            groups.append(f"{','.join(names_a[i:k])}|{','.join(names_b[j:m])}")
-            links.append(a[k - 1] * self.ids_b + b[m - 1])
-            i, j = k, m
-            if end == word_end:
-                found.append((k - first_a, m - first_b, ";".join(groups), struct.pack(f"<{len(links)}q", *links)))
-                word_end, first_a, first_b, groups, links = next(ends, None), k, m, [], []
-        return found
+        a, b = np.array(a), np.array(b)
+        ends_a, ends_b = self._lengths_a[a].cumsum(), self._lengths_b[b].cumsum()
+        # The last token of A and of B in each group; tokens without bytes go with the one before.
+        upto = ends_b.searchsorted(ends_a, "right")
+        common = (ends_b[upto - 1] == ends_a) & (ends_a != np.append(ends_a[1:], -1))
+        to_a = common.nonzero()[0] + 1
+        to_b = upto[to_a - 1]
+        links = (a[to_a - 1] * self.ids_b + b[to_b - 1]).astype("<i8").tobytes()
+        # Each id as text with what follows it, in the order in which the groups are written.
+        texts = np.empty(len(a) + len(b), dtype=np.int64)
+        in_a, in_b = _steps(to_a), _steps(to_b)
+        texts[np.arange(len(a)) + (to_b - in_b).repeat(in_a)] = a
+        texts[np.arange(len(b)) + to_a.repeat(in_b)] = b
+        texts *= 3
+        texts[to_a + to_b - in_b - 1] += 1
+        texts[to_a + to_b - 1] += 2
+        groups = "".join(self._texts[texts].tolist())
+        # Where each word ends among the groups, the tokens and the written groups.
+        at = ends_a[to_a - 1].searchsorted(np.cumsum([len(word.encode()) for word in spaced]))
+        to_a, to_b = to_a[at], to_b[at]
+        to_groups = self._text_lengths[texts].cumsum()[to_a + to_b - 1].tolist()
+        to_links = (8 * (at + 1)).tolist()
+        return [
+            (n, m, groups[g : h - 1], links[i:j])
+            for n, m, g, h, i, j in zip(
+                _steps(to_a).tolist(), _steps(to_b).tolist(), [0, *to_groups], to_groups, [0, *to_links], to_links
+            )
+        ]
 
 
 def align_tokens(docs: DataFrame, file_a: str, file_b: str) -> DataFrame:

@@ -94,3 +94,18 @@ def test_an_empty_table_and_the_digest_of_texts_without_tokens(spark, tmp_path):
     found = {r.doc_id: r for r in jobs.align_tokenizers(spark, str(tmp_path / "two")).collect()}
     assert (found[1].groups_sha256, found[1].n_links, found[1].count_sum) == ("", 0, 0)
     assert found[2].groups_sha256 == hashlib.sha256(b"257|264").hexdigest() and found[2].n_best == 1
+
+
+def test_new_words_of_a_text_reach_a_tokenizer_together(monkeypatch):
+    aligner = token_alignment.TokenAligner(jobs.tokenizer_file(), jobs.tokenizer_file("piece_bpe_32k.model"))
+    model, asked = aligner._b, []
+
+    class Model:
+        def encode(self, text, **options):
+            asked.append(text)
+            return model.encode(text, **options)
+
+    monkeypatch.setattr(aligner, "_b", Model())
+    first = aligner.align("the quick fox and the lazy dog")
+    assert aligner.align("the quick fox and the lazy dog") == first
+    assert [sorted(text.split()) for text in asked] == [sorted({"the", "quick", "fox", "and", "lazy", "dog"})]
