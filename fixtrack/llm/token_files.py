@@ -18,6 +18,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ from fixtrack.llm.encoding import TextEncoder
 from fixtrack.llm.tables import map_batches
 
 _SCHEMA = "part int, doc_id long, start_in_part long, n_tokens long, ids array<int>"
-_BATCH_BYTES = 16 << 20
+_SLICE_BYTES = 4 << 20
 
 
 def write_token_files(
@@ -53,31 +54,27 @@ def write_token_files(
         encoder = TextEncoder.open(tokenizer)
         part, start = TaskContext.get().partitionId(), 0
 
-        def rows(doc_ids: list, found: list[bytes]) -> pa.RecordBatch:
+        def rows(docs: pa.RecordBatch) -> pa.RecordBatch:
             nonlocal start
-            ends = np.cumsum([0, *(len(x) // 4 for x in found)], dtype=np.int64)
-            ids = pa.array(np.frombuffer(b"".join(found), dtype="<i4"))
+            ids = encoder.encode_all(docs.column(1), end)
+            ends = ids.offsets.to_numpy().astype(np.int64)
             columns = [
-                pa.array(np.full(len(found), part, dtype=np.int32)),
-                pa.array(doc_ids, pa.int64()),
+                pa.array(np.full(len(ids), part, dtype=np.int32)),
+                docs.column(0),
                 pa.array(start + ends[:-1]),
                 pa.array(np.diff(ends)),
-                pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), ids),
+                ids,
             ]
             start += int(ends[-1])
             return pa.RecordBatch.from_arrays(columns, ["part", "doc_id", "start_in_part", "n_tokens", "ids"])
 
         for batch in batches:
-            doc_ids, found, size = [], [], 0
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                doc_ids.append(doc_id)
-                found.append(encoder.encode(text.as_py()) + end)
-                size += len(found[-1])
-                if size > _BATCH_BYTES:
-                    yield rows(doc_ids, found)
-                    doc_ids, found, size = [], [], 0
-            if found:
-                yield rows(doc_ids, found)
+            sizes = pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy()
+            slices = np.cumsum(sizes, dtype=np.int64) // _SLICE_BYTES
+            cuts = [0, *(np.flatnonzero(np.diff(slices)) + 1).tolist(), len(sizes)]
+            for a, b in zip(cuts, cuts[1:]):
+                if a < b:
+                    yield rows(batch.slice(a, b - a))
 
     (
         ordered.select(F.col("doc_id").cast("long"), "text")

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from fixtrack.llm import encoding, jobs, language_profiles, quality_model
@@ -62,3 +63,25 @@ def test_the_piece_store_stays_small_and_gives_the_same_ids():
     small, large = (encoding.TextEncoder(jobs.tokenizer_file(), n) for n in (20, 100_000))
     assert [small.encode(t) for t in texts] == [large.encode(t) for t in texts]
     assert len(small._pieces) <= 20 and len(small._pieces._older) <= 20
+
+
+def test_texts_encoded_together_match_the_library_and_look_up_each_piece_once(monkeypatch):
+    draw = random.Random(4)
+    parts = [" ", " ", " ", "\n", "\t", "　", "\x1c", "\0", "'s", "'", "an", "é", "12", "²", "😀", "_", "<|endoftext|>"]
+    texts = ["".join(draw.choices(parts, k=draw.randint(0, 9))) for _ in range(3000)]
+    encoder = encoding.TextEncoder(jobs.tokenizer_file())
+    plain = [[*encoder._library.encode(t, add_special_tokens=False).ids, 7] for t in texts]
+    end = np.array([7], dtype="<u4").tobytes()
+    assert encoder.encode_all(pa.array([*texts, None]), end).to_pylist() == [*plain, [7]]
+    assert encoder.encode_all(pa.array(texts).slice(5, 90), end).to_pylist() == plain[5:95]
+
+    class Counted(encoding.Remembered):
+        asked = 0
+
+        def __getitem__(self, piece):
+            self.asked += 1
+            return super().__getitem__(piece)
+
+    monkeypatch.setattr(encoder, "_pieces", Counted(encoder._merge, 1000))
+    encoder.encode_all(pa.array(["the old cat, the old dog."] * 500))
+    assert encoder._pieces.asked < 600
